@@ -38,8 +38,6 @@ from phrasescope.plans.common import (
 )
 from phrasescope.sources.stopwords import StopWords, keep_by_list
 
-RANK_ORDER = (F.desc("score"), F.asc("id"))
-
 
 def _score_pages(
     spark: SparkSession, tables_dir: str, background: Background, stop: StopWords, options: ModelOptions
