@@ -32,17 +32,32 @@ from phrasescope.sources.stopwords import StopWords
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
+# Phrase scores are summed as fixed-point decimals with this many fractional
+# digits: the sum is then exact and independent of the order rows arrive in, so
+# two documents with the same phrases always get bit-identical mean scores and
+# rank ties break by key, deterministically.
+EXACT_SUM_TYPE = "decimal(38,18)"
+
+
+def exact_sum(col: str) -> F.Column:
+    """Order-independent sum of a double column (exact at 1e-18), as a double."""
+    return F.sum(F.col(col).cast(EXACT_SUM_TYPE)).cast("double")
+
 
 @dataclass
 class Background:
-    """Counted background corpus: ``unigrams (word, n)`` and ``bigrams (w1, w2, n)``.
+    """Counted background corpus: ``unigrams (keys..., word, n)`` and ``bigrams (keys..., w1, w2, n)``.
 
-    ``small`` says the tables may be broadcast: their size is bounded.
+    With no ``keys`` one background is shared by every document; with keys, each
+    document is scored against the background rows of the same key (for
+    example a user session's own background text). ``small`` says the tables
+    may be broadcast: their size is bounded.
     """
 
     unigrams: DataFrame
     bigrams: DataFrame
     small: bool
+    keys: tuple[str, ...] = ()
 
     @classmethod
     def from_corpus(
@@ -52,34 +67,54 @@ class Background:
         tokens_col: str = "tokens",
         max_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
         known_small: bool = False,
+        keys: Sequence[str] = (),
     ) -> "Background":
         """Count a background corpus (one row per text or per line of ``tokens``).
 
         Unless ``known_small``, the number of distinct background bigrams and
         words is checked against ``max_rows`` to decide whether to broadcast.
+        A keyed background grows with the data and is never broadcast.
         """
-        rows = token_rows(corpus, [], tokens_col)
-        uni = unigram_occurrences(rows, [], stop).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        bi = bigram_occurrences(rows, [], stop).groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"))
-        small = known_small
-        if not small and max_rows is not None:
+        keys = tuple(keys)
+        rows = token_rows(corpus, list(keys), tokens_col)
+        uni = unigram_occurrences(rows, keys, stop).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
+        bi = bigram_occurrences(rows, keys, stop).groupBy(*keys, "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
+        small = known_small and not keys
+        if not small and not keys and max_rows is not None:
             small = uni.limit(max_rows + 1).count() <= max_rows and bi.limit(max_rows + 1).count() <= max_rows
-        return cls(uni, bi, small)
+        return cls(uni, bi, small, keys)
 
     def bigram_side(self) -> DataFrame:
-        t = self.bigrams.select("w1", "w2", F.col("n").alias("bg_count"))
+        t = self.bigrams.select(*self.keys, "w1", "w2", F.col("n").alias("bg_count"))
         return F.broadcast(t) if self.small else t
 
     def unigram_side(self) -> DataFrame:
-        t = self.unigrams.select("word", F.lit(True).alias("in_bg1"))
+        t = self.unigrams.select(*self.keys, "word", F.lit(True).alias("in_bg1"))
         return F.broadcast(t) if self.small else t
 
     def scalars(self) -> DataFrame:
-        """One row: ``b2`` distinct bigrams, ``n2_bg`` bigram total, ``b1`` distinct words."""
-        b = self.bigrams.agg(
+        """Per key (one row without keys): ``b2`` distinct bigrams, ``n2_bg`` bigram total, ``b1`` distinct words."""
+        k = list(self.keys)
+        b = self.bigrams.groupBy(*k).agg(
             F.count(F.lit(1)).alias("b2"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n2_bg")
         )
-        return b.crossJoin(self.unigrams.agg(F.count(F.lit(1)).alias("b1")))
+        u = self.unigrams.groupBy(*k).agg(F.count(F.lit(1)).alias("b1"))
+        if not k:
+            return b.crossJoin(u)
+        return u.join(b, k, "left")
+
+    def attach_scalars(self, per_key: DataFrame) -> DataFrame:
+        """Add ``b2, n2_bg, b1`` to per-document rows (zeros for a key without background)."""
+        if not self.keys:
+            # Background scalars: a single row.
+            return per_key.crossJoin(F.broadcast(self.scalars()))
+        joined = per_key.join(self.scalars(), list(self.keys), "left")
+        return joined.select(
+            *[c for c in joined.columns if c not in ("b2", "n2_bg", "b1")],
+            F.coalesce("b2", F.lit(0)).alias("b2"),
+            F.coalesce("n2_bg", F.lit(0)).cast("long").alias("n2_bg"),
+            F.coalesce("b1", F.lit(0)).alias("b1"),
+        )
 
 
 @dataclass
@@ -115,19 +150,19 @@ def score_documents(
     fg_bi = bigram_occurrences(rows, keys, stop).groupBy(*keys, "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
     fg_uni = unigram_occurrences(rows, keys, stop).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
 
-    fb = fg_bi.join(background.bigram_side(), ["w1", "w2"], "left")
+    bg_keys = list(background.keys)
+    fb = fg_bi.join(background.bigram_side(), [*bg_keys, "w1", "w2"], "left")
     tot_bi = fb.groupBy(*keys).agg(
         F.sum("n").cast("long").alias("n2_fg"),
         F.count(F.when(F.col("bg_count").isNull(), 1)).alias("new2"),
     )
-    fu = fg_uni.join(background.unigram_side(), ["word"], "left")
+    fu = fg_uni.join(background.unigram_side(), [*bg_keys, "word"], "left")
     tot_uni = fu.groupBy(*keys).agg(
         F.sum("n").cast("long").alias("n1_fg"),
         F.count(F.lit(1)).alias("m1"),
         F.count(F.when(F.col("in_bg1").isNull(), 1)).alias("new1"),
     )
-    # Background scalars: a single row.
-    per = tot_uni.join(tot_bi, keys, "left").crossJoin(F.broadcast(background.scalars()))
+    per = background.attach_scalars(tot_uni.join(tot_bi, keys, "left"))
     if options.unigram_vocab_from_bigrams:
         v1 = F.col("m1") + F.col("b2")
     else:
@@ -144,17 +179,21 @@ def score_documents(
     if options.raw_substring_match:
         if match_texts is None:
             raise ValueError("substring matching needs the match texts")
-        matched = substring_matches(
-            match_texts,
-            keys,
-            match_text_col,
-            own_phrases=fg_bi,
-            shared_phrases=background.bigrams,
-            shared_is_small=background.small,
-        )
+        if bg_keys:
+            own = fg_bi.select(*keys, "w1", "w2").unionByName(background.bigrams.select(*keys, "w1", "w2"))
+            matched = substring_matches(match_texts, keys, match_text_col, own_phrases=own)
+        else:
+            matched = substring_matches(
+                match_texts,
+                keys,
+                match_text_col,
+                own_phrases=fg_bi,
+                shared_phrases=background.bigrams,
+                shared_is_small=background.small,
+            )
         aligned = (
             matched.join(fg_bi, [*keys, "w1", "w2"], "left")
-            .join(background.bigram_side(), ["w1", "w2"], "left")
+            .join(background.bigram_side(), [*bg_keys, "w1", "w2"], "left")
             .select(
                 *keys,
                 "w1",
@@ -178,8 +217,8 @@ def score_documents(
         *keys, "phrase", "w1", "w2", "fg_count", "bg_count", "phraseness", "informativeness", "score"
     )
     per_doc = phrases.groupBy(*keys).agg(
-        F.avg("score").alias("score"), F.count(F.lit(1)).cast("long").alias("matched")
-    )
+        exact_sum("score").alias("_sum"), F.count(F.lit(1)).cast("long").alias("matched")
+    ).select(*keys, (F.col("_sum") / F.col("matched")).alias("score"), "matched")
     base = (all_keys if all_keys is not None else documents).select(*keys).distinct()
     summary = base.join(per_doc, keys, "left").select(
         *keys,

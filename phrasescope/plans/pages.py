@@ -169,7 +169,7 @@ def score_pages_language_stop_words(
     pages, and the keyword background, use the union of all lists.
     """
     lists = stop_lists(spark, tables_dir)
-    names = lists.select(F.regexp_replace("list_name", "^stop_", "").alias("lang")).distinct()
+    names = lists.select(F.regexp_replace("list_name", "^stop_", "").alias("_lang")).distinct()
     union_stop = stop_words(spark, tables_dir, DEFAULT, list_name=None)
     bg = crawl_keyword_background(spark, tables_dir, union_stop)
 
@@ -180,11 +180,11 @@ def score_pages_language_stop_words(
     # The language names are a handful of list names: a bounded broadcast.
     pages = read_pages(spark, tables_dir, ("lang",)).join(
         F.broadcast(names.withColumn("_known", F.lit(True))),
-        F.lower(F.trim(F.col("lang"))) == names["lang"],
+        F.lower(F.trim(F.col("lang"))) == F.col("_lang"),
         "left",
     )
     pages = pages.select(
-        "id", "tokens", F.when(F.col("_known"), F.lower(F.trim(pages["lang"]))).otherwise(F.lit("*")).alias("stop_list")
+        "id", "tokens", F.when(F.col("_known"), F.col("_lang")).otherwise(F.lit("*")).alias("stop_list")
     )
     stop = _ListStopWords(stop_table, "stop_list")
     scored = score_documents(pages, ["id", "stop_list"], bg, stop, DEFAULT)
@@ -238,3 +238,61 @@ PAGE_RANKING_COMPAT_SQL = (
     + "\n"
     + sql.ranked_select("pages", "id")
 )
+
+
+def _page_ranking_sql(background: str) -> str:
+    """Reference SQL of page ranking against a background given as ``bg_src(text)`` rows."""
+    parts = [
+        sql.stop_cte(),
+        sql.distinct_pages_cte(),
+        background,
+        sql.ngram_ctes("pg", "pages", "id", "text"),
+        sql.ngram_ctes("bg", "bg_src", "", "text"),
+        sql.document_model_ctes("pg", "id"),
+    ]
+    return "WITH " + ",\n".join(parts) + "\n" + sql.ranked_select("pages", "id")
+
+
+PAGE_RANKING_PAGE_BACKGROUND_SQL = _page_ranking_sql(
+    "bg_src AS MATERIALIZED (SELECT text FROM pages WHERE id = (SELECT min(id) FROM crawl_pages "
+    f"WHERE len({sql.tokens('text')}) >= 2))"
+)
+PAGE_RANKING_FILE_BACKGROUND_SQL = _page_ranking_sql(
+    """lines AS MATERIALIZED (SELECT file_id, line_no, any_value(value) AS value FROM article_lines GROUP BY file_id, line_no),
+bg_src AS MATERIALIZED (SELECT value AS text FROM lines WHERE file_id = (SELECT file_id FROM
+  (SELECT file_id, count(*) AS c FROM lines GROUP BY file_id) ORDER BY c DESC, file_id LIMIT 1))"""
+)
+PAGE_RANKING_TYPED_BACKGROUND_SQL = _page_ranking_sql(
+    "bg_src AS MATERIALIZED (SELECT text FROM typed_inputs WHERE input_id = "
+    "(SELECT min(input_id) FROM typed_inputs WHERE side = 'bg' AND text IS NOT NULL))"
+)
+
+PAGE_PHRASES_SQL = PAGE_RANKING_SQL.rsplit("\nSELECT b.id", 1)[0] + (
+    "\nSELECT id, phrase, fg_count, bg_count, phraseness, informativeness, score FROM doc_phrases"
+)
+TOP_PAGE_PHRASES_SQL = PAGE_RANKING_SQL.rsplit("\nSELECT b.id", 1)[0] + """
+SELECT id, rank::INTEGER AS rank, phrase, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC, phrase) AS rank FROM doc_phrases) WHERE rank <= 5"""
+
+_LANG_STOP = f"""stop_lists AS MATERIALIZED (SELECT DISTINCT replace(list_name, 'stop_', '') AS l, w AS word FROM (
+  SELECT list_name, unnest(regexp_split_to_array(lower(replace(line, chr(65279), '')), {sql.WS_RUN})) AS w
+  FROM stop_word_lines) s WHERE w <> ''),
+stop_by AS MATERIALIZED (SELECT l, word FROM stop_lists UNION SELECT '*', word FROM stop_lists),
+stop AS MATERIALIZED (SELECT DISTINCT word FROM stop_lists)"""
+LANGUAGE_STOP_RANKING_SQL = f"""WITH {_LANG_STOP},
+pages AS MATERIALIZED (SELECT id, any_value(text) AS text, any_value(lang) AS lang FROM crawl_pages GROUP BY id),
+pl AS MATERIALIZED (SELECT id, text, CASE WHEN lower(trim(lang)) IN (SELECT l FROM stop_lists) THEN lower(trim(lang))
+  ELSE '*' END AS l FROM pages),
+kw_tok AS MATERIALIZED (SELECT id, {sql.tokens('text')} AS t FROM pages),
+kw_uni AS MATERIALIZED (SELECT t[i] AS word, count(*) AS n FROM kw_tok, generate_series(1, len(t)) g(i)
+  WHERE t[i] NOT IN (SELECT word FROM stop) GROUP BY 1),
+{sql.keyword_background_ctes("kw_uni")},
+pg_tok AS MATERIALIZED (SELECT id, l, {sql.tokens('text')} AS t FROM pl),
+pg_occ AS MATERIALIZED (SELECT id, l, t[i] AS w, t[i + 1] AS nx FROM pg_tok, generate_series(1, len(t)) g(i)),
+pg_uni AS MATERIALIZED (SELECT id, w AS word, count(*)::BIGINT AS n FROM pg_occ o
+  WHERE NOT EXISTS (SELECT 1 FROM stop_by s WHERE s.l = o.l AND s.word = o.w) GROUP BY ALL),
+pg_bi AS MATERIALIZED (SELECT id, w AS w1, nx AS w2, count(*)::BIGINT AS n FROM pg_occ o WHERE nx IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stop_by s WHERE s.l = o.l AND s.word = o.w)
+  AND NOT EXISTS (SELECT 1 FROM stop_by s WHERE s.l = o.l AND s.word = o.nx) GROUP BY ALL),
+{sql.document_model_ctes("pg", "id")}
+{sql.ranked_select("pages", "id")}"""

@@ -238,3 +238,22 @@ CORPUS_PHRASE_PAGE_SCORES_SQL = (
 SELECT pages.id, coalesce(per.score, 0.0) AS score, coalesce(per.matched, 0)::BIGINT AS matched
 FROM pages LEFT JOIN per USING (id)"""
 )
+
+_GROUP_PAGES = "pages AS MATERIALIZED (SELECT id, any_value(text) AS text, any_value(keyword) AS keyword, any_value(site) AS site, any_value(fetched_at) AS fetched_at FROM crawl_pages GROUP BY id)"
+
+
+def _top_per_group_sql(group_expr: str, name: str) -> str:
+    return f"""WITH {sql.stop_cte()},
+{_GROUP_PAGES},
+{sql.group_model_ctes(f"(SELECT id, {group_expr} AS g, text FROM pages)", "g")}
+SELECT g AS {name}, rank::INTEGER AS rank, phrase, fg_count, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY g ORDER BY score DESC, phrase) AS rank FROM grp_scored) WHERE rank <= 10"""
+
+
+KEYWORD_TOP_PHRASES_SQL = _top_per_group_sql("lower(trim(keyword))", "keyword")
+SITE_TOP_PHRASES_SQL = _top_per_group_sql("site", "site")
+EMERGING_PHRASES_SQL = f"""WITH {sql.stop_cte()},
+{_GROUP_PAGES},
+{sql.two_corpus_model_ctes("(SELECT id, text, fetched_at > (SELECT max(fetched_at) FROM pages) - INTERVAL 30 DAY AS is_fg FROM pages)")}
+SELECT (row_number() OVER (ORDER BY score DESC, phrase))::INTEGER AS rank, phrase, fg_count, bg_count, score
+FROM scored WHERE fg_count > 0 ORDER BY score DESC, phrase LIMIT 100"""

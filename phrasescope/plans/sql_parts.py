@@ -113,7 +113,8 @@ probs AS MATERIALIZED (SELECT a.{key}, a.w1, a.w2, a.fg_count, a.bg_count,
 doc_phrases AS MATERIALIZED (SELECT {key}, w1, w2, w1 || ' ' || w2 AS phrase, fg_count, bg_count,
   p_fg * ln(p_fg / (p_w1 * p_w2)) AS phraseness, p_fg * ln(p_fg / p_bg) AS informativeness,
   p_fg * ln(p_fg / (p_w1 * p_w2)) + p_fg * ln(p_fg / p_bg) AS score FROM probs),
-doc_scores AS MATERIALIZED (SELECT {key}, avg(score) AS score, count(*)::BIGINT AS matched FROM doc_phrases GROUP BY {key})"""
+doc_scores AS MATERIALIZED (SELECT {key}, sum(score::DECIMAL(38, 18))::DOUBLE / count(*) AS score,
+  count(*)::BIGINT AS matched FROM doc_phrases GROUP BY {key})"""
 
 
 def ranked_select(base: str, key: str, extra: str = "") -> str:
@@ -121,3 +122,47 @@ def ranked_select(base: str, key: str, extra: str = "") -> str:
     return f"""SELECT b.{key}{extra}, coalesce(d.score, 0.0) AS score, coalesce(d.matched, 0)::BIGINT AS matched,
   (row_number() OVER (ORDER BY coalesce(d.score, 0.0) DESC, b.{key}))::INTEGER AS rank
 FROM {base} b LEFT JOIN doc_scores d ON d.{key} = b.{key}"""
+
+
+def group_model_ctes(source: str, group: str) -> str:
+    """CTEs scoring every group of ``source(id, g, text)`` against all rows outside it.
+
+    Needs ``stop``. Ends with ``grp_scored(g, w1, w2, phrase, fg_count, bg_count,
+    phraseness, informativeness, score)`` over the phrases with a positive count
+    in their group.
+    """
+    return f"""{ngram_ctes('gp', source, 'id, g', 'text')},
+gb AS MATERIALIZED (SELECT g, w1, w2, sum(n)::BIGINT AS n FROM gp_bi GROUP BY g, w1, w2),
+allb AS MATERIALIZED (SELECT w1, w2, sum(n)::BIGINT AS total FROM gp_bi GROUP BY w1, w2),
+gu AS MATERIALIZED (SELECT g, word, sum(n)::BIGINT AS n FROM gp_uni GROUP BY g, word),
+sc AS MATERIALIZED (SELECT (SELECT count(*) FROM allb) AS all2, (SELECT coalesce(sum(total), 0) FROM allb) AS n2_all,
+  (SELECT count(DISTINCT word) FROM gp_uni) AS all1),
+pgt AS MATERIALIZED (SELECT u.g, u.n1_fg, coalesce(b.n2_fg, 0) AS n2_fg FROM
+  (SELECT g, sum(n) AS n1_fg FROM gu WHERE g IS NOT NULL GROUP BY g) u
+  LEFT JOIN (SELECT g, sum(n) AS n2_fg FROM gb WHERE g IS NOT NULL GROUP BY g) b USING (g)),
+gprobs AS MATERIALIZED (SELECT b.g, b.w1, b.w2, b.n AS fg_count, a.total - b.n AS bg_count,
+  (b.n + 1.0) / (sc.all2 + t.n2_fg) AS p_fg, (a.total - b.n + 1.0) / (sc.all2 + sc.n2_all - t.n2_fg) AS p_bg,
+  (coalesce(u1.n, 0) + 1.0) / (sc.all1 + t.n1_fg) AS p_w1, (coalesce(u2.n, 0) + 1.0) / (sc.all1 + t.n1_fg) AS p_w2
+  FROM gb b JOIN allb a USING (w1, w2) JOIN pgt t ON t.g = b.g CROSS JOIN sc
+  LEFT JOIN gu u1 ON u1.g = b.g AND u1.word = b.w1 LEFT JOIN gu u2 ON u2.g = b.g AND u2.word = b.w2
+  WHERE b.g IS NOT NULL),
+grp_scored AS MATERIALIZED (SELECT g, w1, w2, w1 || ' ' || w2 AS phrase, fg_count, bg_count,
+  p_fg * ln(p_fg / (p_w1 * p_w2)) AS phraseness, p_fg * ln(p_fg / p_bg) AS informativeness,
+  p_fg * ln(p_fg / (p_w1 * p_w2)) + p_fg * ln(p_fg / p_bg) AS score FROM gprobs)"""
+
+
+def two_corpus_model_ctes(source: str) -> str:
+    """CTEs of the phrase model for ``source(id, is_fg, text)``; ends with ``scored``. Needs ``stop``."""
+    return f"""{ngram_ctes('tc', source, 'id, is_fg', 'text')},
+bi AS MATERIALIZED (SELECT w1, w2, coalesce(sum(n) FILTER (WHERE is_fg), 0)::BIGINT AS fg_count,
+  coalesce(sum(n) FILTER (WHERE NOT is_fg), 0)::BIGINT AS bg_count FROM tc_bi GROUP BY w1, w2),
+uni AS MATERIALIZED (SELECT word, coalesce(sum(n) FILTER (WHERE is_fg), 0)::BIGINT AS fg_count FROM tc_uni GROUP BY word),
+tot AS MATERIALIZED (SELECT (SELECT count(*) FROM bi) AS v2, (SELECT sum(fg_count) FROM bi) AS n2_fg,
+  (SELECT sum(bg_count) FROM bi) AS n2_bg, (SELECT count(*) FROM uni) AS v1, (SELECT sum(fg_count) FROM uni) AS n1_fg),
+probs AS MATERIALIZED (SELECT b.w1, b.w2, b.fg_count, b.bg_count, (b.fg_count + 1.0) / (v2 + n2_fg) AS p_fg,
+  (b.bg_count + 1.0) / (v2 + n2_bg) AS p_bg, (coalesce(u1.fg_count, 0) + 1.0) / (v1 + n1_fg) AS p_w1,
+  (coalesce(u2.fg_count, 0) + 1.0) / (v1 + n1_fg) AS p_w2
+  FROM bi b LEFT JOIN uni u1 ON u1.word = b.w1 LEFT JOIN uni u2 ON u2.word = b.w2 CROSS JOIN tot),
+scored AS MATERIALIZED (SELECT *, w1 || ' ' || w2 AS phrase, p_fg * ln(p_fg / (p_w1 * p_w2)) AS phraseness,
+  p_fg * ln(p_fg / p_bg) AS informativeness,
+  p_fg * ln(p_fg / (p_w1 * p_w2)) + p_fg * ln(p_fg / p_bg) AS score FROM probs)"""
