@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from phrasescope.session import durable
 
@@ -68,3 +69,40 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     ranked = numbered.join(F.broadcast(offsets), "_part")
     out = ranked.withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("int"))
     return out.drop("_part", "_mid", "_off")
+
+
+def sum_before(
+    df: DataFrame, group: str, order: str, value: str, out_col: str = "before", partitions: int | None = None
+) -> DataFrame:
+    """Add, per row, the sum of ``value`` over the rows of the same ``group`` with a smaller ``order``.
+
+    Rows must be unique in ``(group, order)``. The table is range-partitioned on
+    ``(group, order)``; each task adds up its sorted rows (a running sum within
+    the partition), and rows of a group that began in earlier partitions are
+    covered by per-partition totals, which are one row per partition and group.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, group, order).sortWithinPartitions(group, order)
+    staged = ranged.select("*", F.spark_partition_id().alias("_part"))
+    schema = T.StructType([*staged.schema.fields, T.StructField(out_col + "_local", T.DoubleType())])
+
+    def running(batches):
+        carry: dict = {}
+        for pdf in batches:
+            vals = pdf[value].astype("float64")
+            local = vals.groupby(pdf[group], sort=False).cumsum() - vals
+            offsets = pdf[group].map(lambda g: carry.get(g, 0.0)).astype("float64")
+            pdf[out_col + "_local"] = local + offsets
+            for g, tot in vals.groupby(pdf[group], sort=False).sum().items():
+                carry[g] = carry.get(g, 0.0) + float(tot)
+            yield pdf
+
+    local = durable(staged.mapInPandas(running, schema))
+    totals = local.groupBy("_part", group).agg(F.sum(value).cast("double").alias("_tot"))
+    w = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", group, F.coalesce(F.sum("_tot").over(w), F.lit(0.0)).alias("_off"))
+    joined = local.join(offsets, ["_part", group], "left")
+    return joined.withColumn(out_col, F.col(out_col + "_local") + F.coalesce("_off", F.lit(0.0))).drop(
+        "_part", "_off", out_col + "_local"
+    )
