@@ -296,3 +296,8 @@ pg_bi AS MATERIALIZED (SELECT id, w AS w1, nx AS w2, count(*)::BIGINT AS n FROM
   AND NOT EXISTS (SELECT 1 FROM stop_by s WHERE s.l = o.l AND s.word = o.nx) GROUP BY ALL),
 {sql.document_model_ctes("pg", "id")}
 {sql.ranked_select("pages", "id")}"""
+PAGE_SCORES_FILE_BACKGROUND_SQL = (
+    PAGE_RANKING_FILE_BACKGROUND_SQL.rsplit("\nSELECT b.id", 1)[0]
+    + "\nSELECT b.id, coalesce(d.score, 0.0) AS score, coalesce(d.matched, 0)::BIGINT AS matched"
+    + "\nFROM pages b LEFT JOIN doc_scores d ON d.id = b.id"
+)
