@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasescope.operators.matching import substring_matches
@@ -32,16 +32,23 @@ from phrasescope.sources.stopwords import StopWords
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
-# Phrase scores are summed as fixed-point decimals with this many fractional
-# digits: the sum is then exact and independent of the order rows arrive in, so
-# two documents with the same phrases always get bit-identical mean scores and
-# rank ties break by key, deterministically.
-EXACT_SUM_TYPE = "decimal(38,18)"
+def ordered_mean(phrases: DataFrame, keys: Sequence[str], tie_col: str = "phrase", value: str = "score") -> DataFrame:
+    """Per key, the mean of ``value`` (as ``score``) and the row count (as ``matched``).
 
-
-def exact_sum(col: str) -> F.Column:
-    """Order-independent sum of a double column (exact at 1e-18), as a double."""
-    return F.sum(F.col(col).cast(EXACT_SUM_TYPE)).cast("double")
+    The values of a key are added up in ascending order (``tie_col`` breaks
+    ties), so the floating-point sum does not depend on the order rows arrive
+    in: two documents whose phrase scores are the same multiset always get
+    bit-identical means, and rank ties between them break by key,
+    deterministically. The window needs only a sort within each partition when
+    the rows are already partitioned by the key.
+    """
+    keys = list(keys)
+    whole = Window.partitionBy(*keys).orderBy(value, tie_col).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    summed = phrases.select(*keys, F.sum(value).over(whole).alias("_sum"))
+    per_key = summed.groupBy(*keys).agg(F.max("_sum").alias("_sum"), F.count(F.lit(1)).cast("long").alias("matched"))
+    return per_key.select(*keys, (F.col("_sum") / F.col("matched")).alias("score"), "matched")
 
 
 @dataclass
@@ -216,9 +223,7 @@ def score_documents(
     phrases = scored.select(
         *keys, "phrase", "w1", "w2", "fg_count", "bg_count", "phraseness", "informativeness", "score"
     )
-    per_doc = phrases.groupBy(*keys).agg(
-        exact_sum("score").alias("_sum"), F.count(F.lit(1)).cast("long").alias("matched")
-    ).select(*keys, (F.col("_sum") / F.col("matched")).alias("score"), "matched")
+    per_doc = ordered_mean(phrases, keys)
     base = (all_keys if all_keys is not None else documents).select(*keys).distinct()
     summary = base.join(per_doc, keys, "left").select(
         *keys,

@@ -53,7 +53,10 @@ def read_pages(
     Tokens are computed before the de-duplicating shuffle, so that every later
     branch of a job reuses the shuffled tokens instead of re-running the regexes.
     """
-    raw = read_table(spark, tables_dir, "crawl_pages")
+    # Ids are never null; stating it here keeps every branch of a job on the
+    # same plan (joins would otherwise add the filter to some branches only), so
+    # Spark reuses one shuffle of the page table for all of them.
+    raw = read_table(spark, tables_dir, "crawl_pages").where(F.col("id").isNotNull())
     cols = ["id", *[c for c in columns if c != "id"]]
     sel = [F.col(c) for c in cols]
     if tokens:

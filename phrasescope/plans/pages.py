@@ -40,26 +40,37 @@ from phrasescope.sources.stopwords import StopWords, keep_by_list
 
 
 def _score_pages(
-    spark: SparkSession, tables_dir: str, background: Background, stop: StopWords, options: ModelOptions
+    spark: SparkSession,
+    tables_dir: str,
+    background: Background,
+    stop: StopWords,
+    options: ModelOptions,
+    pages: DataFrame | None = None,
 ) -> DocumentScores:
-    columns = ("text",) if options.raw_substring_match else ()
-    pages = read_pages(spark, tables_dir, columns)
+    if pages is None:
+        pages = read_pages(spark, tables_dir, ("text",) if options.raw_substring_match else ())
     match_texts = pages.select("id", F.col("text").alias("match_text")) if options.raw_substring_match else None
     return score_documents(pages, ["id"], background, stop, options, match_texts=match_texts)
 
 
 def crawl_keyword_background(
-    spark: SparkSession, tables_dir: str, stop: StopWords, k: int = 20
+    spark: SparkSession, tables_dir: str, stop: StopWords, k: int = 20, pages: DataFrame | None = None
 ) -> Background:
     """The keyword background of the crawl page table: its ``k`` most frequent content words."""
-    counts = count_unigrams(read_pages(spark, tables_dir), [], stop)
+    counts = count_unigrams(pages if pages is not None else read_pages(spark, tables_dir), [], stop)
     return keyword_background(counts, stop, k)
 
 
 def keyword_page_scores(spark: SparkSession, tables_dir: str, options: ModelOptions = DEFAULT) -> DocumentScores:
-    """Every distinct page scored against the crawl's keyword background."""
+    """Every distinct page scored against the crawl's keyword background.
+
+    The de-duplicated page table is built once and feeds both the background
+    word count and the per-page scoring, so its shuffle runs once.
+    """
     stop = stop_words(spark, tables_dir, options)
-    return _score_pages(spark, tables_dir, crawl_keyword_background(spark, tables_dir, stop), stop, options)
+    pages = read_pages(spark, tables_dir, ("text",) if options.raw_substring_match else ())
+    background = crawl_keyword_background(spark, tables_dir, stop, pages=pages)
+    return _score_pages(spark, tables_dir, background, stop, options, pages=pages)
 
 
 def rank(summary: DataFrame, key: str = "id") -> DataFrame:

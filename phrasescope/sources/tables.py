@@ -101,11 +101,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One row per key, for tables whose rows with equal keys are exact copies.
 
-    Redelivered copies are combined map-side before the shuffle; the result is
-    hash-partitioned by the key, which every later per-key step reuses.
+    The rows are hash-partitioned by the key and copies are then dropped by a
+    hash aggregate over whole rows (equal keys mean equal rows), which needs no
+    sort even for long text columns. The result stays hash-partitioned by the
+    key, and every later per-key step reuses that partitioning.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.repartition(*keys).distinct()
 
 
 def read_pages(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
