@@ -1,6 +1,7 @@
 """Column expressions: text normalisation, tokens, probabilities and scores."""
 
 from phrasescope.functions.scoring import (
+    independent_pair,
     informativeness,
     phraseness,
     pointwise_kl,
@@ -17,6 +18,7 @@ from phrasescope.functions.text import (
 )
 
 __all__ = [
+    "independent_pair",
     "informativeness",
     "next_tokens",
     "normalize_label",

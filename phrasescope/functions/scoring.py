@@ -23,13 +23,24 @@ def smoothed(count: Column | str, vocab: Column | str, total: Column | str) -> C
 
 
 def pointwise_kl(p: Column | str, q: Column | str) -> Column:
-    """One term of a KL divergence: ``p * (ln p - ln q)``."""
-    return _col(p) * (F.ln(_col(p)) - F.ln(_col(q)))
+    """One term of a KL divergence: ``p * ln(p / q)``."""
+    return _col(p) * F.ln(_col(p) / _col(q))
 
 
-def phraseness(p_fg: Column | str, p_w1: Column | str, p_w2: Column | str) -> Column:
-    """How much more likely the pair is than its two words drawn independently."""
-    return pointwise_kl(p_fg, _col(p_w1) * _col(p_w2))
+def independent_pair(w1_count: Column | str, w2_count: Column | str, vocab: Column | str, total: Column | str) -> Column:
+    """``p_w1 * p_w2``, computed as one ratio of whole numbers.
+
+    ``(w1 + 1) * (w2 + 1) / (vocab + total)^2``: pairs whose count products are
+    equal get bit-identical values, so ties between phrases stay ties.
+    """
+    num = (_col(w1_count).cast("double") + 1.0) * (_col(w2_count).cast("double") + 1.0)
+    den = (_col(vocab) + _col(total)).cast("double")
+    return num / (den * den)
+
+
+def phraseness(p_fg: Column | str, p_indep: Column | str) -> Column:
+    """How much more likely the pair is than its two words drawn independently (``p_indep``)."""
+    return pointwise_kl(p_fg, p_indep)
 
 
 def informativeness(p_fg: Column | str, p_bg: Column | str) -> Column:

@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasescope.functions.scoring import informativeness, phraseness, smoothed, weighted_score
+from phrasescope.functions.scoring import independent_pair, informativeness, phraseness, smoothed, weighted_score
 from phrasescope.functions.text import phrase
 from phrasescope.operators.ngrams import bigram_occurrences, token_rows, unigram_occurrences
 from phrasescope.options import DEFAULT, ModelOptions
@@ -82,12 +82,13 @@ def probabilities(enriched: DataFrame, totals: DataFrame, keys: Sequence[str] =
         smoothed("bg_count", "v2", "n2_bg").alias("p_bg"),
         smoothed("w1_fg", "v1", "n1_fg").alias("p_w1"),
         smoothed("w2_fg", "v1", "n1_fg").alias("p_w2"),
+        independent_pair("w1_fg", "w2_fg", "v1", "n1_fg").alias("p_indep"),
     )
 
 
 def score(probs: DataFrame, options: ModelOptions = DEFAULT) -> DataFrame:
     """Phraseness, informativeness and their weighted sum for every phrase."""
-    ph = phraseness("p_fg", "p_w1", "p_w2")
+    ph = phraseness("p_fg", "p_indep")
     inf = informativeness("p_fg", "p_bg")
     out = probs.select("*", phrase("w1", "w2").alias("phrase"), ph.alias("phraseness"), inf.alias("informativeness"))
     return out.withColumn(

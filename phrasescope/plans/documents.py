@@ -101,7 +101,8 @@ tot AS MATERIALIZED (SELECT (SELECT count(*) FROM bi) AS v2, (SELECT sum(fg_coun
   (SELECT sum(bg_count) FROM bi) AS n2_bg, (SELECT count(*) FROM uni) AS v1, (SELECT sum(fg_count) FROM uni) AS n1_fg),
 probs AS MATERIALIZED (SELECT b.w1, b.w2, b.fg_count, b.bg_count, (b.fg_count + 1.0) / (v2 + n2_fg) AS p_fg,
   (b.bg_count + 1.0) / (v2 + n2_bg) AS p_bg, (coalesce(u1.fg_count, 0) + 1.0) / (v1 + n1_fg) AS p_w1,
-  (coalesce(u2.fg_count, 0) + 1.0) / (v1 + n1_fg) AS p_w2
+  (coalesce(u2.fg_count, 0) + 1.0) / (v1 + n1_fg) AS p_w2,
+  ((coalesce(u1.fg_count, 0) + 1.0) * (coalesce(u2.fg_count, 0) + 1.0)) / ((v1 + n1_fg)::DOUBLE * (v1 + n1_fg)) AS p_indep
   FROM bi b LEFT JOIN uni u1 ON u1.word = b.w1 LEFT JOIN uni u2 ON u2.word = b.w2 CROSS JOIN tot)
-SELECT w1 || ' ' || w2 AS phrase, fg_count, bg_count, p_fg * ln(p_fg / (p_w1 * p_w2)) AS phraseness,
-  p_fg * ln(p_fg / p_bg) AS informativeness, p_fg * ln(p_fg / (p_w1 * p_w2)) + p_fg * ln(p_fg / p_bg) AS score FROM probs"""
+SELECT w1 || ' ' || w2 AS phrase, fg_count, bg_count, p_fg * ln(p_fg / p_indep) AS phraseness,
+  p_fg * ln(p_fg / p_bg) AS informativeness, p_fg * ln(p_fg / p_indep) + p_fg * ln(p_fg / p_bg) AS score FROM probs"""

@@ -198,10 +198,11 @@ enriched AS MATERIALIZED (SELECT b.w1, b.w2, coalesce(b.fg_count, 0) AS fg_count
   coalesce(u1.fg_count, 0) AS w1_fg, coalesce(u2.fg_count, 0) AS w2_fg
   FROM bi b LEFT JOIN uni u1 ON u1.word = b.w1 LEFT JOIN uni u2 ON u2.word = b.w2),
 probs AS MATERIALIZED (SELECT e.*, (fg_count + 1.0) / (v2 + n2_fg) AS p_fg, (bg_count + 1.0) / (v2 + n2_bg) AS p_bg,
-  (w1_fg + 1.0) / (v1 + n1_fg) AS p_w1, (w2_fg + 1.0) / (v1 + n1_fg) AS p_w2 FROM enriched e CROSS JOIN tot),
-scored AS MATERIALIZED (SELECT *, w1 || ' ' || w2 AS phrase, p_fg * ln(p_fg / (p_w1 * p_w2)) AS phraseness,
+  (w1_fg + 1.0) / (v1 + n1_fg) AS p_w1, (w2_fg + 1.0) / (v1 + n1_fg) AS p_w2,
+  ((w1_fg + 1.0) * (w2_fg + 1.0)) / ((v1 + n1_fg)::DOUBLE * (v1 + n1_fg)) AS p_indep FROM enriched e CROSS JOIN tot),
+scored AS MATERIALIZED (SELECT *, w1 || ' ' || w2 AS phrase, p_fg * ln(p_fg / p_indep) AS phraseness,
   p_fg * ln(p_fg / p_bg) AS informativeness,
-  {pw} * p_fg * ln(p_fg / (p_w1 * p_w2)) + {iw} * p_fg * ln(p_fg / p_bg) AS score FROM probs)
+  {pw} * p_fg * ln(p_fg / p_indep) + {iw} * p_fg * ln(p_fg / p_bg) AS score FROM probs)
 """
 
 

@@ -106,13 +106,14 @@ tot AS MATERIALIZED (SELECT tu.{key}, bgs.b2 + coalesce(tb.new2, 0) AS v2, coale
 {cand}
 probs AS MATERIALIZED (SELECT a.{key}, a.w1, a.w2, a.fg_count, a.bg_count,
   (a.fg_count + 1.0) / (t.v2 + t.n2_fg) AS p_fg, (a.bg_count + 1.0) / (t.v2 + t.n2_bg) AS p_bg,
-  (coalesce(u1.n, 0) + 1.0) / (t.v1 + t.n1_fg) AS p_w1, (coalesce(u2.n, 0) + 1.0) / (t.v1 + t.n1_fg) AS p_w2
+  (coalesce(u1.n, 0) + 1.0) / (t.v1 + t.n1_fg) AS p_w1, (coalesce(u2.n, 0) + 1.0) / (t.v1 + t.n1_fg) AS p_w2,
+  ((coalesce(u1.n, 0) + 1.0) * (coalesce(u2.n, 0) + 1.0)) / ((t.v1 + t.n1_fg)::DOUBLE * (t.v1 + t.n1_fg)) AS p_indep
   FROM aligned a JOIN tot t ON t.{key} = a.{key}
   LEFT JOIN {fg}_uni u1 ON u1.{key} = a.{key} AND u1.word = a.w1
   LEFT JOIN {fg}_uni u2 ON u2.{key} = a.{key} AND u2.word = a.w2),
 doc_phrases AS MATERIALIZED (SELECT {key}, w1, w2, w1 || ' ' || w2 AS phrase, fg_count, bg_count,
-  p_fg * ln(p_fg / (p_w1 * p_w2)) AS phraseness, p_fg * ln(p_fg / p_bg) AS informativeness,
-  p_fg * ln(p_fg / (p_w1 * p_w2)) + p_fg * ln(p_fg / p_bg) AS score FROM probs),
+  p_fg * ln(p_fg / p_indep) AS phraseness, p_fg * ln(p_fg / p_bg) AS informativeness,
+  p_fg * ln(p_fg / p_indep) + p_fg * ln(p_fg / p_bg) AS score FROM probs),
 doc_scores AS MATERIALIZED (SELECT {key}, sum(score::DECIMAL(38, 18))::DOUBLE / count(*) AS score,
   count(*)::BIGINT AS matched FROM doc_phrases GROUP BY {key})"""
 
@@ -142,13 +143,14 @@ pgt AS MATERIALIZED (SELECT u.g, u.n1_fg, coalesce(b.n2_fg, 0) AS n2_fg FROM
   LEFT JOIN (SELECT g, sum(n) AS n2_fg FROM gb WHERE g IS NOT NULL GROUP BY g) b USING (g)),
 gprobs AS MATERIALIZED (SELECT b.g, b.w1, b.w2, b.n AS fg_count, a.total - b.n AS bg_count,
   (b.n + 1.0) / (sc.all2 + t.n2_fg) AS p_fg, (a.total - b.n + 1.0) / (sc.all2 + sc.n2_all - t.n2_fg) AS p_bg,
-  (coalesce(u1.n, 0) + 1.0) / (sc.all1 + t.n1_fg) AS p_w1, (coalesce(u2.n, 0) + 1.0) / (sc.all1 + t.n1_fg) AS p_w2
+  (coalesce(u1.n, 0) + 1.0) / (sc.all1 + t.n1_fg) AS p_w1, (coalesce(u2.n, 0) + 1.0) / (sc.all1 + t.n1_fg) AS p_w2,
+  ((coalesce(u1.n, 0) + 1.0) * (coalesce(u2.n, 0) + 1.0)) / ((sc.all1 + t.n1_fg)::DOUBLE * (sc.all1 + t.n1_fg)) AS p_indep
   FROM gb b JOIN allb a USING (w1, w2) JOIN pgt t ON t.g = b.g CROSS JOIN sc
   LEFT JOIN gu u1 ON u1.g = b.g AND u1.word = b.w1 LEFT JOIN gu u2 ON u2.g = b.g AND u2.word = b.w2
   WHERE b.g IS NOT NULL),
 grp_scored AS MATERIALIZED (SELECT g, w1, w2, w1 || ' ' || w2 AS phrase, fg_count, bg_count,
-  p_fg * ln(p_fg / (p_w1 * p_w2)) AS phraseness, p_fg * ln(p_fg / p_bg) AS informativeness,
-  p_fg * ln(p_fg / (p_w1 * p_w2)) + p_fg * ln(p_fg / p_bg) AS score FROM gprobs)"""
+  p_fg * ln(p_fg / p_indep) AS phraseness, p_fg * ln(p_fg / p_bg) AS informativeness,
+  p_fg * ln(p_fg / p_indep) + p_fg * ln(p_fg / p_bg) AS score FROM gprobs)"""
 
 
 def two_corpus_model_ctes(source: str) -> str:
@@ -161,8 +163,9 @@ tot AS MATERIALIZED (SELECT (SELECT count(*) FROM bi) AS v2, (SELECT sum(fg_coun
   (SELECT sum(bg_count) FROM bi) AS n2_bg, (SELECT count(*) FROM uni) AS v1, (SELECT sum(fg_count) FROM uni) AS n1_fg),
 probs AS MATERIALIZED (SELECT b.w1, b.w2, b.fg_count, b.bg_count, (b.fg_count + 1.0) / (v2 + n2_fg) AS p_fg,
   (b.bg_count + 1.0) / (v2 + n2_bg) AS p_bg, (coalesce(u1.fg_count, 0) + 1.0) / (v1 + n1_fg) AS p_w1,
-  (coalesce(u2.fg_count, 0) + 1.0) / (v1 + n1_fg) AS p_w2
+  (coalesce(u2.fg_count, 0) + 1.0) / (v1 + n1_fg) AS p_w2,
+  ((coalesce(u1.fg_count, 0) + 1.0) * (coalesce(u2.fg_count, 0) + 1.0)) / ((v1 + n1_fg)::DOUBLE * (v1 + n1_fg)) AS p_indep
   FROM bi b LEFT JOIN uni u1 ON u1.word = b.w1 LEFT JOIN uni u2 ON u2.word = b.w2 CROSS JOIN tot),
-scored AS MATERIALIZED (SELECT *, w1 || ' ' || w2 AS phrase, p_fg * ln(p_fg / (p_w1 * p_w2)) AS phraseness,
+scored AS MATERIALIZED (SELECT *, w1 || ' ' || w2 AS phrase, p_fg * ln(p_fg / p_indep) AS phraseness,
   p_fg * ln(p_fg / p_bg) AS informativeness,
-  p_fg * ln(p_fg / (p_w1 * p_w2)) + p_fg * ln(p_fg / p_bg) AS score FROM probs)"""
+  p_fg * ln(p_fg / p_indep) + p_fg * ln(p_fg / p_bg) AS score FROM probs)"""

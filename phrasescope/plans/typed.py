@@ -141,12 +141,13 @@ tot AS MATERIALIZED (SELECT tu.session_id, coalesce(bs.b2, 0) + coalesce(tb.new2
 {cand}
 probs AS MATERIALIZED (SELECT a.session_id, a.w1, a.w2, a.fg_count, a.bg_count,
   (a.fg_count + 1.0) / (t.v2 + t.n2_fg) AS p_fg, (a.bg_count + 1.0) / (t.v2 + t.n2_bg) AS p_bg,
-  (coalesce(u1.n, 0) + 1.0) / (t.v1 + t.n1_fg) AS p_w1, (coalesce(u2.n, 0) + 1.0) / (t.v1 + t.n1_fg) AS p_w2
+  (coalesce(u1.n, 0) + 1.0) / (t.v1 + t.n1_fg) AS p_w1, (coalesce(u2.n, 0) + 1.0) / (t.v1 + t.n1_fg) AS p_w2,
+  ((coalesce(u1.n, 0) + 1.0) * (coalesce(u2.n, 0) + 1.0)) / ((t.v1 + t.n1_fg)::DOUBLE * (t.v1 + t.n1_fg)) AS p_indep
   FROM aligned a JOIN tot t USING (session_id)
   LEFT JOIN fg_uni u1 ON u1.session_id = a.session_id AND u1.word = a.w1
   LEFT JOIN fg_uni u2 ON u2.session_id = a.session_id AND u2.word = a.w2),
 doc_scores AS MATERIALIZED (SELECT session_id,
-  sum((p_fg * ln(p_fg / (p_w1 * p_w2)) + p_fg * ln(p_fg / p_bg))::DECIMAL(38, 18))::DOUBLE / count(*) AS score,
+  sum((p_fg * ln(p_fg / p_indep) + p_fg * ln(p_fg / p_bg))::DECIMAL(38, 18))::DOUBLE / count(*) AS score,
   count(*)::BIGINT AS matched FROM probs GROUP BY session_id)"""
 
 
