@@ -149,8 +149,8 @@ def score_documents(
     With ``options.raw_substring_match`` they are instead the phrases of the
     document's FG2 union BG2 whose text occurs in ``match_texts`` (``keys...,
     match_text``) as a substring. ``summary`` has ``score`` (mean phrase score,
-    0.0 without phrases) and ``matched`` for every key of ``all_keys`` (default:
-    the keys of ``documents``).
+    0.0 without phrases) and ``matched`` for every key of ``all_keys`` (distinct
+    keys; default: the distinct keys of ``documents``).
     """
     keys = list(keys)
     rows = token_rows(documents, keys, tokens_col)
@@ -224,7 +224,7 @@ def score_documents(
         *keys, "phrase", "w1", "w2", "fg_count", "bg_count", "phraseness", "informativeness", "score"
     )
     per_doc = ordered_mean(phrases, keys)
-    base = (all_keys if all_keys is not None else documents).select(*keys).distinct()
+    base = all_keys.select(*keys) if all_keys is not None else documents.select(*keys).distinct()
     summary = base.join(per_doc, keys, "left").select(
         *keys,
         F.coalesce("score", F.lit(0.0)).alias("score"),
