@@ -39,8 +39,8 @@ def keyword_document(top: DataFrame) -> DataFrame:
 
 def keyword_background(word_counts: DataFrame, stop: StopWords, k: int = KEYWORD_BACKGROUND_SIZE) -> Background:
     """The keyword background of a table whose content-word counts are ``word_counts``."""
-    doc = keyword_document(top_words(word_counts, k))
-    return Background.from_corpus(doc.select("tokens"), stop, known_small=True)
+    doc = keyword_document(top_words(word_counts, k)).select("tokens")
+    return Background.from_corpus(doc, stop, known_small=True)
 
 
 def single_text_background(texts: DataFrame, stop: StopWords, tokens_col: str = "tokens") -> Background:

@@ -142,6 +142,7 @@ def score_documents(
     match_texts: DataFrame | None = None,
     match_text_col: str = "match_text",
     tokens_col: str = "tokens",
+    one_row_per_key: bool = False,
 ) -> DocumentScores:
     """Score every document of ``documents`` (token rows keyed by ``keys``) against ``background``.
 
@@ -151,6 +152,12 @@ def score_documents(
     match_text``) as a substring. ``summary`` has ``score`` (mean phrase score,
     0.0 without phrases) and ``matched`` for every key of ``all_keys`` (distinct
     keys; default: the distinct keys of ``documents``).
+
+    ``one_row_per_key`` says every document is a single row (a page, a typed
+    text): its word counts are then looked up in a per-document map joined on
+    the key alone, so a table partitioned by the key is scored without further
+    shuffles. Documents of many rows (files) use joins on ``(key, word)``,
+    which spread a very large document over many tasks.
     """
     keys = list(keys)
     rows = token_rows(documents, keys, tokens_col)
@@ -218,7 +225,9 @@ def score_documents(
             F.coalesce("bg_count", F.lit(0)).cast("long").alias("bg_count"),
         )
 
-    enriched = enrich(aligned, fg_uni.select(*keys, "word", F.col("n").cast("long").alias("n")), keys)
+    enriched = enrich(
+        aligned, fg_uni.select(*keys, "word", F.col("n").cast("long").alias("n")), keys, per_key_maps=one_row_per_key
+    )
     scored = score(probabilities(enriched, totals, keys), options)
     phrases = scored.select(
         *keys, "phrase", "w1", "w2", "fg_count", "bg_count", "phraseness", "informativeness", "score"

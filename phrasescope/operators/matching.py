@@ -39,14 +39,22 @@ def chunk_pairs(texts: DataFrame, keys: Sequence[str], text_col: str) -> DataFra
     return pairs.where((F.length("l") > 0) & F.col("r").isNotNull() & (F.length("r") > 0))
 
 
+def _could_be_in_token(piece: str) -> F.Column:
+    """False for text no phrase word can contain: upper case, punctuation or white space.
+
+    Phrase words are normalised tokens, so a chunk suffix or prefix holding such
+    a character can never equal a phrase key; dropping those keys early keeps
+    the join input small.
+    """
+    return (F.col(piece) == F.lower(F.col(piece))) & ~F.col(piece).rlike(r"[\p{P}\s]")
+
+
 def _pair_keys(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     a = F.explode(F.sequence(F.lit(1), F.least(F.length("l"), F.lit(_KEY_CHARS)))).alias("a")
-    with_a = pairs.select(*keys, "l", "r", a)
+    with_a = pairs.select(*keys, "l", "r", a).withColumn("_s", F.expr("right(l, a)")).where(_could_be_in_token("_s"))
     b = F.explode(F.sequence(F.lit(1), F.least(F.length("r"), F.lit(_KEY_CHARS)))).alias("b")
-    with_b = with_a.select(*keys, "l", "r", "a", b)
-    return with_b.select(
-        *keys, "l", "r", F.expr("right(l, a)").alias("_s"), F.expr("left(r, b)").alias("_p")
-    )
+    with_b = with_a.select(*keys, "l", "r", "_s", b).withColumn("_p", F.expr("left(r, b)"))
+    return with_b.where(_could_be_in_token("_p")).select(*keys, "l", "r", "_s", "_p")
 
 
 def _phrase_keys(phrases: DataFrame) -> DataFrame:
@@ -74,7 +82,8 @@ def substring_matches(
     confirm = F.col("l").endswith(F.col("w1")) & F.col("r").startswith(F.col("w2"))
     found = []
     if own_phrases is not None:
-        own = _phrase_keys(own_phrases.select(*keys, "w1", "w2"))
+        # A text's own phrases are far fewer than its keyed chunk pairs: hash them, no sort.
+        own = _phrase_keys(own_phrases.select(*keys, "w1", "w2")).hint("shuffle_hash")
         found.append(pk.join(own, [*keys, "_s", "_p"]).where(confirm).select(*keys, "w1", "w2"))
     if shared_phrases is not None:
         shared = _phrase_keys(shared_phrases.select("w1", "w2"))

@@ -8,8 +8,10 @@ A full ranking of every row (all pages by score) never gathers the table in one
 task. It range-partitions the rows on the sort key (Spark samples the key, so a
 hot score value is split by the id tie-breaker), numbers rows inside each
 partition, counts rows per partition, and adds to each row the number of rows in
-all earlier partitions. The numbered rows are checkpointed first, so the
-per-partition counts and the offsets refer to exactly the same partitions.
+all earlier partitions. The input is checkpointed before it is range-partitioned
+(so the sampling job does not recompute it), and the numbered rows are
+checkpointed too, so the per-partition counts and the offsets refer to exactly
+the same partitions.
 """
 
 from __future__ import annotations
@@ -52,7 +54,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Range partitioning samples its input in a job of its own; checkpointing
+    # first keeps that sample from recomputing the rows being ranked.
+    ranged = durable(df).repartitionByRange(n, *order).sortWithinPartitions(*order)
     numbered = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
@@ -83,7 +87,7 @@ def sum_before(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, group, order).sortWithinPartitions(group, order)
+    ranged = durable(df).repartitionByRange(n, group, order).sortWithinPartitions(group, order)
     staged = ranged.select("*", F.spark_partition_id().alias("_part"))
     schema = T.StructType([*staged.schema.fields, T.StructField(out_col + "_local", T.DoubleType())])
 

@@ -50,18 +50,28 @@ def read_pages(
 ) -> DataFrame:
     """Distinct crawl pages (one row per id) with ``tokens`` and the requested columns.
 
-    Tokens are computed before the de-duplicating shuffle, so that every later
-    branch of a job reuses the shuffled tokens instead of re-running the regexes.
+    A table read in many splits is tokenized before the de-duplicating shuffle,
+    so the regexes run once and every later branch reuses the shuffled tokens.
+    A table read in very few splits (a small file of one or two row groups) is
+    shuffled by id first, so that tokenizing runs on all cores.
     """
     # Ids are never null; stating it here keeps every branch of a job on the
     # same plan (joins would otherwise add the filter to some branches only), so
     # Spark reuses one shuffle of the page table for all of them.
     raw = read_table(spark, tables_dir, "crawl_pages").where(F.col("id").isNotNull())
     cols = ["id", *[c for c in columns if c != "id"]]
-    sel = [F.col(c) for c in cols]
-    if tokens:
-        sel.append(tokenize("text").alias("tokens"))
-    return distinct_by_key(raw.select(*sel), "id")
+    if not tokens:
+        return distinct_by_key(raw.select(*cols), "id")
+    if few_splits(raw):
+        spread = raw.select(*dict.fromkeys([*cols, "text"])).repartition("id")
+        return spread.select(*cols, tokenize("text").alias("tokens")).distinct()
+    return distinct_by_key(raw.select(*cols, tokenize("text").alias("tokens")), "id")
+
+
+def few_splits(df: DataFrame, ratio: int = 4) -> bool:
+    """Whether a scan has so few input splits (at most 1/``ratio`` of the cores) that
+    work before its first shuffle would leave most of the cluster idle."""
+    return df.rdd.getNumPartitions() * ratio <= df.sparkSession.sparkContext.defaultParallelism
 
 
 def keyword_label(col: str = "keyword") -> F.Column:

@@ -17,22 +17,30 @@ from phrasescope.operators.model import corpus_model
 from phrasescope.operators.ngrams import count_unigrams
 from phrasescope.options import DEFAULT
 from phrasescope.plans import sql_parts as sql
-from phrasescope.plans.common import document_stop_words
+from phrasescope.plans.common import document_stop_words, few_splits
 from phrasescope.plans.pages import rank
 from phrasescope.sources.stopwords import DOCUMENT_STOP_WORDS
 from phrasescope.sources.tables import read_table
 
 
 def read_documents(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ()) -> DataFrame:
-    """The documents table with ``tokens``; document ids are unique."""
-    docs = read_table(spark, tables_dir, "documents")
-    return docs.select("doc_id", *columns, tokenize("text").alias("tokens"))
+    """The documents table with ``tokens``, hash-partitioned by ``doc_id`` (ids are unique).
+
+    The shuffle comes before tokenizing when the table is read in few splits,
+    so that tokenizing runs on all cores.
+    """
+    docs = read_table(spark, tables_dir, "documents").where(F.col("doc_id").isNotNull())
+    if few_splits(docs):
+        return docs.select("doc_id", *columns, "text").repartition("doc_id").select(
+            "doc_id", *columns, tokenize("text").alias("tokens")
+        )
+    return docs.select("doc_id", *columns, tokenize("text").alias("tokens")).repartition("doc_id")
 
 
 def _rank_documents(spark: SparkSession, tables_dir: str, background: Background) -> DataFrame:
     stop = document_stop_words(spark, DEFAULT)
     docs = read_documents(spark, tables_dir)
-    summary = score_documents(docs, ["doc_id"], background, stop, DEFAULT).summary
+    summary = score_documents(docs, ["doc_id"], background, stop, DEFAULT, one_row_per_key=True).summary
     return rank(summary, "doc_id")
 
 

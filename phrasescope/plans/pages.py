@@ -51,7 +51,8 @@ def _score_pages(
         pages = read_pages(spark, tables_dir, ("text",) if options.raw_substring_match else ())
     match_texts = pages.select("id", F.col("text").alias("match_text")) if options.raw_substring_match else None
     return score_documents(
-        pages, ["id"], background, stop, options, all_keys=pages.select("id"), match_texts=match_texts
+        pages, ["id"], background, stop, options, all_keys=pages.select("id"), match_texts=match_texts,
+        one_row_per_key=True,
     )
 
 

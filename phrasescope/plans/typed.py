@@ -48,7 +48,9 @@ def _session_scores(spark: SparkSession, tables_dir: str, options: ModelOptions)
     bg = Background.from_corpus(bg_rows, stop, keys=["session_id"])
     sessions = typed.select("session_id").distinct()
     match = fg.select("session_id", F.col("text").alias("match_text")) if options.raw_substring_match else None
-    scored = score_documents(fg, ["session_id"], bg, stop, options, all_keys=sessions, match_texts=match)
+    scored = score_documents(
+        fg, ["session_id"], bg, stop, options, all_keys=sessions, match_texts=match, one_row_per_key=True
+    )
     return scored.summary.join(fg.select("session_id", "fg_input_id"), "session_id", "left").select(
         "session_id", "fg_input_id", "score", "matched"
     )
@@ -72,7 +74,7 @@ def _typed_foregrounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _score_typed(spark: SparkSession, tables_dir: str, background: Background) -> DataFrame:
     stop = stop_words(spark, tables_dir, DEFAULT)
     fg = _typed_foregrounds(spark, tables_dir)
-    return score_documents(fg, ["input_id"], background, stop, DEFAULT).summary
+    return score_documents(fg, ["input_id"], background, stop, DEFAULT, one_row_per_key=True).summary
 
 
 def score_typed_page_background(spark: SparkSession, tables_dir: str, bg_id: int | None = None) -> DataFrame:
