@@ -31,8 +31,13 @@ def normalize_text(text: Column | str) -> Column:
 
 
 def tokenize(text: Column | str) -> Column:
-    """The word tokens of a text: its normalised form split at spaces, empty pieces dropped."""
-    return F.array_remove(F.split(normalize_text(text), " "), "")
+    """The word tokens of a text: its normalised form split at spaces, empty pieces dropped.
+
+    Splitting the lowercased, punctuation-free text at white-space runs gives the
+    same tokens as collapsing the runs first, with one regular-expression pass fewer.
+    """
+    lowered = F.lower(F.coalesce(_col(text), F.lit("")))
+    return F.array_remove(F.split(F.regexp_replace(lowered, PUNCTUATION, ""), WHITESPACE_RUN), "")
 
 
 def next_tokens(tokens: Column | str) -> Column:

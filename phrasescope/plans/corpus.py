@@ -135,6 +135,19 @@ def background_from_page(spark: SparkSession, tables_dir: str, bg_id: int | None
     return out.select("w1", "w2", F.col("n").cast("long").alias("n"))
 
 
+def phrase_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per candidate phrase: the number of distinct pages it occurs in (``pages``) and its total count.
+
+    Phrases found on a large share of all pages are common everywhere, whatever
+    their score against a particular background.
+    """
+    stop = stop_words(spark, tables_dir, DEFAULT)
+    per_page = count_bigrams(read_pages(spark, tables_dir), ["id"], stop)
+    return per_page.groupBy("w1", "w2").agg(
+        F.count(F.lit(1)).cast("long").alias("pages"), F.sum("n").cast("long").alias("n")
+    )
+
+
 def load_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop-word list lines parsed into one clean word set per list."""
     return stop_lists(spark, tables_dir)
@@ -181,3 +194,6 @@ SELECT (SELECT count(*) FROM tok)::BIGINT AS documents,
   (SELECT coalesce(max(len(t)), 0) FROM tok)::BIGINT AS longest"""
 STOP_WORDS_SQL = f"""SELECT DISTINCT list_name, w AS word FROM (SELECT list_name, unnest(regexp_split_to_array(
   lower(replace(line, chr(65279), '')), {sql.WS_RUN})) AS w FROM stop_word_lines) s WHERE w <> ''"""
+PHRASE_DOCUMENT_FREQUENCY_SQL = (
+    _COUNTS + "SELECT w1, w2, count(*)::BIGINT AS pages, sum(n)::BIGINT AS n FROM pg_bi GROUP BY w1, w2"
+)

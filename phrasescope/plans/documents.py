@@ -58,6 +58,26 @@ def rank_documents_benchmark_background(spark: SparkSession, tables_dir: str) ->
     return _rank_documents(spark, tables_dir, single_text_background(bench, stop))
 
 
+def default_background_document(spark: SparkSession, tables_dir: str) -> int | None:
+    """The smallest document id whose text has at least two tokens."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    row = docs.where(F.size(tokenize("text")) >= 2).agg(F.min("doc_id").alias("d")).first()
+    return row["d"] if row else None
+
+
+def rank_documents_document_background(
+    spark: SparkSession, tables_dir: str, bg_doc_id: int | None = None
+) -> DataFrame:
+    """Rank every document against one chosen document as background (absent: empty background)."""
+    if bg_doc_id is None:
+        bg_doc_id = default_background_document(spark, tables_dir)
+    stop = document_stop_words(spark, DEFAULT)
+    docs = read_table(spark, tables_dir, "documents")
+    chosen = docs.where(F.col("doc_id") == F.lit(bg_doc_id).cast("long")) if bg_doc_id is not None else docs.where(F.lit(False))
+    background = single_text_background(chosen.select(tokenize("text").alias("tokens")), stop)
+    return _rank_documents(spark, tables_dir, background)
+
+
 def phrases_src1_vs_src0(
     spark: SparkSession, tables_dir: str, foreground: str = "src1", background: str = "src0"
 ) -> DataFrame:
@@ -114,3 +134,19 @@ probs AS MATERIALIZED (SELECT b.w1, b.w2, b.fg_count, b.bg_count, (b.fg_count +
   FROM bi b LEFT JOIN uni u1 ON u1.word = b.w1 LEFT JOIN uni u2 ON u2.word = b.w2 CROSS JOIN tot)
 SELECT w1 || ' ' || w2 AS phrase, fg_count, bg_count, p_fg * ln(p_fg / p_indep) AS phraseness,
   p_fg * ln(p_fg / p_bg) AS informativeness, p_fg * ln(p_fg / p_indep) + p_fg * ln(p_fg / p_bg) AS score FROM probs"""
+DOCUMENT_RANKING_DOCUMENT_BACKGROUND_SQL = (
+    "WITH "
+    + ",\n".join(
+        [
+            _DOC_STOP,
+            _DOCS,
+            "bg_src AS MATERIALIZED (SELECT text FROM docs WHERE doc_id = (SELECT min(doc_id) FROM docs "
+            f"WHERE len({sql.tokens('text')}) >= 2))",
+            sql.ngram_ctes("dc", "docs", "doc_id", "text"),
+            sql.ngram_ctes("bg", "bg_src", "", "text"),
+            sql.document_model_ctes("dc", "doc_id"),
+        ]
+    )
+    + "\n"
+    + sql.ranked_select("docs", "doc_id")
+)

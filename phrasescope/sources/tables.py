@@ -108,12 +108,3 @@ def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """
     keys = [key] if isinstance(key, str) else list(key)
     return df.repartition(*keys).distinct()
-
-
-def read_pages(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The crawl page table with one row per page id (redeliveries removed).
-
-    Only ``columns`` (plus ``id``) are read from storage.
-    """
-    cols = ["id"] + [c for c in (columns or ["text"]) if c != "id"]
-    return distinct_by_key(read_table(spark, tables_dir, "crawl_pages").select(*cols), "id")

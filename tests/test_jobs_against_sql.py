@@ -59,6 +59,10 @@ JOBS = {
     "score_typed_page_background": (typed.score_typed_page_background, typed.TYPED_SCORES_PAGE_BACKGROUND_SQL),
     "rank_documents_keyword_background": (documents.rank_documents_keyword_background, documents.DOCUMENT_RANKING_SQL),
     "phrases_src1_vs_src0": (documents.phrases_src1_vs_src0, documents.SOURCE_PHRASES_SQL),
+    "rank_documents_document_background": (
+        documents.rank_documents_document_background, documents.DOCUMENT_RANKING_DOCUMENT_BACKGROUND_SQL,
+    ),
+    "phrase_document_frequency": (corpus.phrase_document_frequency, corpus.PHRASE_DOCUMENT_FREQUENCY_SQL),
     "ingest_crawl_pages": (ingest.ingest_crawl_pages, ingest.INGESTED_PAGES_SQL),
     "latest_page_versions": (ingest.latest_page_versions, ingest.LATEST_VERSIONS_SQL),
     "new_phrases_on_refetch": (ingest.new_phrases_on_refetch, ingest.NEW_REFETCH_PHRASES_SQL),
