@@ -21,8 +21,9 @@ class ModelOptions:
         whose text ``"w1 w2"`` occurs as a case-sensitive substring of the raw
         document text, instead of the document's own distinct bigrams.
 
-    The ``COMPAT`` profile switches all three on and reproduces the numbers of
-    the original keyphrase program; ``DEFAULT`` computes the intended model.
+    The ``COMPAT`` profile switches all three on, for results that must agree
+    with scores computed under those rules; ``DEFAULT`` computes the model as
+    defined: exact stop words, the union vocabulary and whole-word matching.
     """
 
     phrase_weight: float = 1.0

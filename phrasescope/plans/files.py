@@ -94,7 +94,7 @@ def score_files_file_background(
 def score_files_file_background_compat(
     spark: SparkSession, tables_dir: str, bg_file_id: int | None = None
 ) -> DataFrame:
-    """File-against-file scoring under the original program's rules, matching on fused file text."""
+    """File-against-file scoring under the compat profile, matching on the fused file text."""
     bg = _file_background(spark, tables_dir, bg_file_id, COMPAT)
     return _score_files(spark, tables_dir, bg, COMPAT)
 

@@ -3,8 +3,8 @@
 The flagship job ranks all pages against the crawl's keyword background (the 20
 most frequent content words of the page table). Variants take the background
 from one chosen page, a text file read line by line, or a text a user typed,
-pick stop words by page language, or reproduce the original program's rules
-(compat profile). Ranked results are written as a table and returned as read
+pick stop words by page language, or apply the compatibility rules of the
+compat profile. Ranked results are written as a table and returned as read
 back.
 
 Plan shape at scale: one shuffle de-duplicates the page table by id (tokens are
@@ -97,7 +97,7 @@ def rank_pages_keyword_background(
 def rank_pages_keyword_background_compat(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The flagship ranking under the original program's rules (compat profile).
+    """The flagship ranking under the compat profile's rules.
 
     Substring stop test (also for the keyword background), ``v1 = |FG1| +
     |BG2|``, and matched phrases found as case-sensitive substrings of the raw

@@ -55,7 +55,7 @@ def align_unigrams(spark: SparkSession, tables_dir: str, keyword: str | None = N
 
 
 def align_unigrams_compat(spark: SparkSession, tables_dir: str, keyword: str | None = None) -> DataFrame:
-    """The original program's word alignment: foreground words next to background phrases."""
+    """The compat profile's word alignment: foreground words next to background phrases."""
     return keyword_model(spark, tables_dir, keyword, COMPAT).aligned_unigrams
 
 
@@ -88,7 +88,7 @@ def score_phrases(spark: SparkSession, tables_dir: str, keyword: str | None = No
 
 
 def score_phrases_compat(spark: SparkSession, tables_dir: str, keyword: str | None = None) -> DataFrame:
-    """Phrase scores as the original program computes them (substring stop test, its ``v1``)."""
+    """Phrase scores under the compat profile (substring stop test, ``v1 = |FG1| + |BG2|``)."""
     return keyword_model(spark, tables_dir, keyword, COMPAT).scores.select(*_SCORE_COLUMNS)
 
 
@@ -121,7 +121,7 @@ def match_phrases(spark: SparkSession, tables_dir: str, keyword: str | None = No
 
 
 def match_phrases_compat(spark: SparkSession, tables_dir: str, keyword: str | None = None) -> DataFrame:
-    """The original program's matching: phrases as case-sensitive substrings of the raw page text."""
+    """Compat matching: phrases as case-sensitive substrings of the raw page text."""
     pages = read_pages(spark, tables_dir, ("text",), tokens=False)
     phrases = keyword_model(spark, tables_dir, keyword, COMPAT).scores.select("w1", "w2")
     found = substring_matches(pages, ["id"], "text", shared_phrases=phrases, shared_is_small=False)

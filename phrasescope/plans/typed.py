@@ -62,7 +62,7 @@ def score_typed_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_typed_sessions_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Session scoring under the original program's rules: phrases matched on the raw typed string."""
+    """Session scoring under the compat profile: phrases matched on the raw typed string."""
     return _session_scores(spark, tables_dir, COMPAT)
 
 
