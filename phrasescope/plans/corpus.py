@@ -197,3 +197,8 @@ STOP_WORDS_SQL = f"""SELECT DISTINCT list_name, w AS word FROM (SELECT list_name
 PHRASE_DOCUMENT_FREQUENCY_SQL = (
     _COUNTS + "SELECT w1, w2, count(*)::BIGINT AS pages, sum(n)::BIGINT AS n FROM pg_bi GROUP BY w1, w2"
 )
+PAGE_BACKGROUND_PHRASES_SQL = f"""WITH {sql.stop_cte()},
+bg_src AS MATERIALIZED (SELECT any_value(text) AS text FROM crawl_pages WHERE id = (SELECT min(id) FROM crawl_pages
+  WHERE len({sql.tokens('text')}) >= 2) GROUP BY id),
+{sql.ngram_ctes("bg", "bg_src", "", "text")}
+SELECT w1, w2, n FROM bg_bi"""

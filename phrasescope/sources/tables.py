@@ -101,10 +101,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One row per key, for tables whose rows with equal keys are exact copies.
 
-    The rows are hash-partitioned by the key and copies are then dropped by a
-    hash aggregate over whole rows (equal keys mean equal rows), which needs no
-    sort even for long text columns. The result stays hash-partitioned by the
+    Copies are combined inside each input partition before the shuffle, so even
+    a key redelivered in a large share of all rows sends at most one row per
+    input partition across the network. The result is hash-partitioned by the
     key, and every later per-key step reuses that partitioning.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.repartition(*keys).distinct()
+    return df.dropDuplicates(keys)

@@ -36,6 +36,7 @@ JOBS = {
     "keyword_string": (corpus.keyword_string, corpus.KEYWORD_STRING_SQL),
     "corpus_statistics": (corpus.corpus_statistics, corpus.CORPUS_STATISTICS_SQL),
     "load_stop_words": (corpus.load_stop_words, corpus.STOP_WORDS_SQL),
+    "background_from_page": (corpus.background_from_page, corpus.PAGE_BACKGROUND_PHRASES_SQL),
     "align_unigrams_compat": (split.align_unigrams_compat, split.ALIGNED_UNIGRAMS_COMPAT_SQL),
     "bigram_totals": (split.bigram_totals, split.BIGRAM_TOTALS_SQL),
     "smoothed_probabilities": (split.smoothed_probabilities, split.SMOOTHED_PROBABILITIES_SQL),

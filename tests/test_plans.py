@@ -21,7 +21,7 @@ def test_flagship_scoring_plan(spark, small_tables):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
     # The page table is shuffled by id once; every other branch reuses that shuffle.
-    shuffle = re.compile(r"Exchange hashpartitioning\(id#\d+L?, \d+\), REPARTITION_BY_COL")
+    shuffle = re.compile(r"Exchange hashpartitioning\(id#\d+L?, \d+\), (REPARTITION_BY_COL|ENSURE_REQUIREMENTS)")
     page_shuffles = [line for line in plan.splitlines() if shuffle.search(line) and "ReusedExchange" not in line]
     assert len(page_shuffles) == 1
     assert "ReusedExchange" in plan
