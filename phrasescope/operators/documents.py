@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasescope.operators.matching import substring_matches
+from phrasescope.functions.scoring import independent_pair, smoothed
 from phrasescope.operators.model import enrich, probabilities, score
 from phrasescope.operators.ngrams import bigram_occurrences, token_rows, unigram_occurrences
 from phrasescope.options import DEFAULT, ModelOptions
@@ -163,6 +164,8 @@ def score_documents(
     rows = token_rows(documents, keys, tokens_col)
     fg_bi = bigram_occurrences(rows, keys, stop).groupBy(*keys, "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
     fg_uni = unigram_occurrences(rows, keys, stop).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
+    if one_row_per_key and not options.raw_substring_match and not background.keys:
+        return _score_single_rows(documents, keys, fg_bi, fg_uni, background, options, all_keys)
 
     bg_keys = list(background.keys)
     fb = fg_bi.join(background.bigram_side(), [*bg_keys, "w1", "w2"], "left")
@@ -240,3 +243,82 @@ def score_documents(
         F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
     )
     return DocumentScores(phrases, summary)
+
+
+def _score_single_rows(
+    documents: DataFrame,
+    keys: list[str],
+    fg_bi: DataFrame,
+    fg_uni: DataFrame,
+    background: Background,
+    options: ModelOptions,
+    all_keys: DataFrame | None,
+) -> DocumentScores:
+    """The default-profile model for documents of one row each, with every input read once.
+
+    One aggregation per document yields both its word-count map and its word
+    totals; the bigram totals are window sums over the document's own phrase
+    rows. Every join and window is on the document key, so rows partitioned by
+    the key are never shuffled again.
+    """
+    words = fg_uni.join(background.unigram_side(), ["word"], "left")
+    per_doc = words.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("word", F.col("n").cast("long")))).alias("_wc"),
+        F.sum("n").cast("long").alias("n1_fg"),
+        F.count(F.lit(1)).alias("m1"),
+        F.count(F.when(F.col("in_bg1").isNull(), 1)).alias("new1"),
+    )
+    per_doc = background.attach_scalars(per_doc)
+    v1 = (F.col("m1") + F.col("b2")) if options.unigram_vocab_from_bigrams else (F.col("b1") + F.col("new1"))
+    per_doc = per_doc.select(
+        *keys, "_wc", "n1_fg", "b2", "n2_bg", v1.cast("long").alias("v1")
+    )
+    doc = Window.partitionBy(*keys)
+    phrases = fg_bi.join(background.bigram_side(), ["w1", "w2"], "left").select(
+        *keys,
+        "w1",
+        "w2",
+        F.col("n").cast("long").alias("fg_count"),
+        F.coalesce("bg_count", F.lit(0)).cast("long").alias("bg_count"),
+        F.sum("n").over(doc).cast("long").alias("n2_fg"),
+        F.count(F.when(F.col("bg_count").isNull(), 1)).over(doc).alias("new2"),
+    )
+    joined = phrases.join(per_doc.hint("shuffle_hash"), keys)
+    enriched = joined.select(
+        *keys,
+        "w1",
+        "w2",
+        "fg_count",
+        "bg_count",
+        F.coalesce(F.try_element_at("_wc", F.col("w1")), F.lit(0)).cast("long").alias("w1_fg"),
+        F.coalesce(F.try_element_at("_wc", F.col("w2")), F.lit(0)).cast("long").alias("w2_fg"),
+        (F.col("b2") + F.col("new2")).cast("long").alias("v2"),
+        "n2_fg",
+        "n2_bg",
+        "v1",
+        "n1_fg",
+    )
+    probs = enriched.select(
+        *keys,
+        "w1",
+        "w2",
+        "fg_count",
+        "bg_count",
+        "w1_fg",
+        "w2_fg",
+        smoothed("fg_count", "v2", "n2_fg").alias("p_fg"),
+        smoothed("bg_count", "v2", "n2_bg").alias("p_bg"),
+        smoothed("w1_fg", "v1", "n1_fg").alias("p_w1"),
+        smoothed("w2_fg", "v1", "n1_fg").alias("p_w2"),
+        independent_pair("w1_fg", "w2_fg", "v1", "n1_fg").alias("p_indep"),
+    )
+    scored = score(probs, options).select(
+        *keys, "phrase", "w1", "w2", "fg_count", "bg_count", "phraseness", "informativeness", "score"
+    )
+    base = all_keys.select(*keys) if all_keys is not None else documents.select(*keys).distinct()
+    summary = base.join(ordered_mean(scored, keys), keys, "left").select(
+        *keys,
+        F.coalesce("score", F.lit(0.0)).alias("score"),
+        F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
+    )
+    return DocumentScores(scored, summary)
