@@ -64,16 +64,22 @@ def crawl_keyword_background(
     return keyword_background(counts, stop, k)
 
 
-def keyword_page_scores(spark: SparkSession, tables_dir: str, options: ModelOptions = DEFAULT) -> DocumentScores:
+def keyword_page_scores(
+    spark: SparkSession, tables_dir: str, options: ModelOptions = DEFAULT, only_ids: DataFrame | None = None
+) -> DocumentScores:
     """Every distinct page scored against the crawl's keyword background.
 
     The de-duplicated page table is built once and feeds both the background
-    word count and the per-page scoring, so its shuffle runs once.
+    word count and the per-page scoring, so its shuffle runs once. With
+    ``only_ids`` (a table of ``id``), just those pages are scored; the
+    background is still counted over all pages, and a page's scores depend
+    only on itself and the background.
     """
     stop = stop_words(spark, tables_dir, options)
     pages = read_pages(spark, tables_dir, ("text",) if options.raw_substring_match else ())
     background = crawl_keyword_background(spark, tables_dir, stop, pages=pages)
-    return _score_pages(spark, tables_dir, background, stop, options, pages=pages)
+    foreground = pages if only_ids is None else pages.join(only_ids.select("id").distinct(), "id", "left_semi")
+    return _score_pages(spark, tables_dir, background, stop, options, pages=foreground)
 
 
 def rank(summary: DataFrame, key: str = "id") -> DataFrame:
@@ -107,15 +113,17 @@ def rank_pages_keyword_background_compat(
     return publish(rank(scores), "rank_pages_keyword_background_compat", output_dir)
 
 
-def explain_page_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def explain_page_scores(spark: SparkSession, tables_dir: str, only_ids: DataFrame | None = None) -> DataFrame:
     """Every page's matched phrases with the phraseness and informativeness behind its score."""
-    phrases = keyword_page_scores(spark, tables_dir).phrases
+    phrases = keyword_page_scores(spark, tables_dir, only_ids=only_ids).phrases
     return phrases.select("id", "phrase", "fg_count", "bg_count", "phraseness", "informativeness", "score")
 
 
-def top_phrases_per_page(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def top_phrases_per_page(
+    spark: SparkSession, tables_dir: str, k: int = 5, only_ids: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` most distinctive phrases of every page against the keyword background."""
-    phrases = explain_page_scores(spark, tables_dir)
+    phrases = explain_page_scores(spark, tables_dir, only_ids)
     top = top_k_per_group(phrases, ["id"], k, [F.desc("score"), F.asc("phrase")])
     return top.select("id", F.col("rank").cast("int").alias("rank"), "phrase", "score")
 
