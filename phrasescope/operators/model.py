@@ -33,6 +33,7 @@ from phrasescope.functions.scoring import independent_pair, informativeness, phr
 from phrasescope.functions.text import phrase
 from phrasescope.operators.ngrams import bigram_occurrences, token_rows, unigram_occurrences
 from phrasescope.options import DEFAULT, ModelOptions
+from phrasescope.session import durable
 from phrasescope.sources.stopwords import StopWords
 
 
@@ -185,8 +186,11 @@ def split_model(
     """
     g = group_col
     rows = token_rows(corpus, [g], tokens_col)
-    bi_g = bigram_occurrences(rows, [g], stop).groupBy(g, "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
-    uni_g = unigram_occurrences(rows, [g], stop).groupBy(g, "word").agg(F.count(F.lit(1)).alias("n"))
+    # The per-group counts feed every later step (table totals, alignment, group
+    # totals, word lookups). They are checkpointed once, so the tokens are not
+    # exploded and counted again for each of those branches.
+    bi_g = durable(bigram_occurrences(rows, [g], stop).groupBy(g, "w1", "w2").agg(F.count(F.lit(1)).alias("n")))
+    uni_g = durable(unigram_occurrences(rows, [g], stop).groupBy(g, "word").agg(F.count(F.lit(1)).alias("n")))
 
     bi_all = bi_g.groupBy("w1", "w2").agg(F.sum("n").cast("long").alias("total"))
     uni_all = uni_g.groupBy("word").agg(F.sum("n").cast("long").alias("total"))
