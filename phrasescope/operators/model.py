@@ -115,6 +115,16 @@ def score(probs: DataFrame, options: ModelOptions = DEFAULT) -> DataFrame:
     )
 
 
+def _ngram_occurrences(rows: DataFrame, keys: Sequence[str], stop: StopWords) -> DataFrame:
+    """Word occurrences (``_kind`` 1, ``w2`` null) and pair occurrences (``_kind`` 2) in one table."""
+    keys = list(keys)
+    words = unigram_occurrences(rows, keys, stop).select(
+        *keys, F.lit(1).alias("_kind"), F.col("word").alias("w1"), F.lit(None).cast("string").alias("w2")
+    )
+    pairs = bigram_occurrences(rows, keys, stop).select(*keys, F.lit(2).alias("_kind"), "w1", "w2")
+    return words.unionByName(pairs)
+
+
 def _side_counts(occurrences: DataFrame, side: Column, ngram: Sequence[str]) -> DataFrame:
     fg = F.sum(F.when(side, 1).otherwise(0)).cast("long").alias("fg_count")
     bg = F.sum(F.when(side, 0).otherwise(1)).cast("long").alias("bg_count")
@@ -135,8 +145,13 @@ def corpus_model(
     """
     rows = token_rows(corpus, [side_col], tokens_col)
     side = F.col(side_col)
-    bi = _side_counts(bigram_occurrences(rows, [side_col], stop), side, ["w1", "w2"])
-    uni = _side_counts(unigram_occurrences(rows, [side_col], stop), side, ["word"])
+    # Word and pair counts come from one aggregation, checkpointed once: they
+    # feed totals, enrichment and outputs, each of which prunes different
+    # columns (so Spark would not share their shuffles), and the tokens are
+    # counted only once.
+    counts = durable(_side_counts(_ngram_occurrences(rows, [side_col], stop), side, ["_kind", "w1", "w2"]))
+    bi = counts.where(F.col("_kind") == 2).select("w1", "w2", "fg_count", "bg_count")
+    uni = counts.where(F.col("_kind") == 1).select(F.col("w1").alias("word"), "fg_count", "bg_count")
 
     bi_tot = bi.agg(
         F.count(F.lit(1)).alias("v2"),
@@ -186,11 +201,14 @@ def split_model(
     """
     g = group_col
     rows = token_rows(corpus, [g], tokens_col)
-    # The per-group counts feed every later step (table totals, alignment, group
-    # totals, word lookups). They are checkpointed once, so the tokens are not
-    # exploded and counted again for each of those branches.
-    bi_g = durable(bigram_occurrences(rows, [g], stop).groupBy(g, "w1", "w2").agg(F.count(F.lit(1)).alias("n")))
-    uni_g = durable(unigram_occurrences(rows, [g], stop).groupBy(g, "word").agg(F.count(F.lit(1)).alias("n")))
+    # The per-group word and pair counts feed every later step (table totals,
+    # alignment, group totals, word lookups). They come from one aggregation,
+    # checkpointed once, so the tokens are not exploded and counted per branch.
+    counts = durable(
+        _ngram_occurrences(rows, [g], stop).groupBy(g, "_kind", "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
+    )
+    bi_g = counts.where(F.col("_kind") == 2).select(g, "w1", "w2", "n")
+    uni_g = counts.where(F.col("_kind") == 1).select(g, F.col("w1").alias("word"), "n")
 
     bi_all = bi_g.groupBy("w1", "w2").agg(F.sum("n").cast("long").alias("total"))
     uni_all = uni_g.groupBy("word").agg(F.sum("n").cast("long").alias("total"))
