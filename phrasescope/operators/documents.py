@@ -207,6 +207,7 @@ def score_documents(
                 own_phrases=fg_bi,
                 shared_phrases=background.bigrams,
                 shared_is_small=background.small,
+                per_key_maps=one_row_per_key,
             )
         aligned = (
             matched.join(fg_bi, [*keys, "w1", "w2"], "left")

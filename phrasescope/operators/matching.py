@@ -70,18 +70,33 @@ def substring_matches(
     own_phrases: DataFrame | None = None,
     shared_phrases: DataFrame | None = None,
     shared_is_small: bool = True,
+    per_key_maps: bool = False,
 ) -> DataFrame:
     """Distinct ``keys..., w1, w2`` where ``"w1 w2"`` is a substring of the text.
 
     ``own_phrases`` (``keys..., w1, w2``) are tested against their own text only;
     ``shared_phrases`` (``w1, w2``) against every text. The shared list is
-    broadcast only when the caller has bounded its size.
+    broadcast only when the caller has bounded its size. With ``per_key_maps``
+    (texts of one row each) a text's own phrases are gathered into one map from
+    key to phrases and joined on the text key alone, so rows partitioned by the
+    key are not shuffled again.
     """
     keys = list(keys)
     pk = _pair_keys(chunk_pairs(texts, keys, text_col), keys)
     confirm = F.col("l").endswith(F.col("w1")) & F.col("r").startswith(F.col("w2"))
     found = []
-    if own_phrases is not None:
+    if own_phrases is not None and per_key_maps:
+        key_text = F.concat_ws(" ", "_s", "_p")
+        per_key = _phrase_keys(own_phrases.select(*keys, "w1", "w2")).groupBy(*keys, "_s", "_p").agg(
+            F.collect_list(F.struct("w1", "w2")).alias("_c")
+        )
+        maps = per_key.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(key_text, "_c"))).alias("_m"))
+        looked_up = pk.join(maps.hint("shuffle_hash"), keys).select(
+            *keys, "l", "r", F.explode(F.try_element_at("_m", key_text)).alias("_p2")
+        )
+        candidates = looked_up.select(*keys, "l", "r", F.col("_p2.w1").alias("w1"), F.col("_p2.w2").alias("w2"))
+        found.append(candidates.where(confirm).select(*keys, "w1", "w2"))
+    elif own_phrases is not None:
         # A text's own phrases are far fewer than its keyed chunk pairs: hash them, no sort.
         own = _phrase_keys(own_phrases.select(*keys, "w1", "w2")).hint("shuffle_hash")
         found.append(pk.join(own, [*keys, "_s", "_p"]).where(confirm).select(*keys, "w1", "w2"))

@@ -23,6 +23,8 @@ def test_substring_matches_equal_brute_force(spark):
     shared = spark.createDataFrame(phrases, "w1 string, w2 string")
     own_df = spark.createDataFrame(own, "id long, w1 string, w2 string")
     got = {tuple(r) for r in substring_matches(df, ["id"], "text", own_phrases=own_df, shared_phrases=shared).collect()}
+    mapped = substring_matches(df, ["id"], "text", own_phrases=own_df, shared_phrases=shared, per_key_maps=True)
+    assert {tuple(r) for r in mapped.collect()} == got
     expected = set()
     for i, t in texts:
         if t is None:
