@@ -79,13 +79,19 @@ def substring_matches(
     broadcast only when the caller has bounded its size. With ``per_key_maps``
     (texts of one row each) a text's own phrases are gathered into one map from
     key to phrases and joined on the text key alone, so rows partitioned by the
-    key are not shuffled again.
+    key are not shuffled again (unless the session already co-partitions joins on
+    a subset of their keys, when the direct join is used).
     """
     keys = list(keys)
     pk = _pair_keys(chunk_pairs(texts, keys, text_col), keys)
     confirm = F.col("l").endswith(F.col("w1")) & F.col("r").startswith(F.col("w2"))
     found = []
-    if own_phrases is not None and per_key_maps:
+    # When the session lets a join on (key, suffix, prefix) reuse a partitioning
+    # by the key alone, the direct hash join already avoids the shuffle and is cheaper.
+    co_partition_on_key = (
+        texts.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true").lower() == "false"
+    )
+    if own_phrases is not None and per_key_maps and not co_partition_on_key:
         key_text = F.concat_ws(" ", "_s", "_p")
         per_key = _phrase_keys(own_phrases.select(*keys, "w1", "w2")).groupBy(*keys, "_s", "_p").agg(
             F.collect_list(F.struct("w1", "w2")).alias("_c")
