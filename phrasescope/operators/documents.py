@@ -229,9 +229,7 @@ def score_documents(
             F.coalesce("bg_count", F.lit(0)).cast("long").alias("bg_count"),
         )
 
-    enriched = enrich(
-        aligned, fg_uni.select(*keys, "word", F.col("n").cast("long").alias("n")), keys, per_key_maps=one_row_per_key
-    )
+    enriched = enrich(aligned, fg_uni.select(*keys, "word", F.col("n").cast("long").alias("n")), keys)
     scored = score(probabilities(enriched, totals, keys), options)
     phrases = scored.select(
         *keys, "phrase", "w1", "w2", "fg_count", "bg_count", "phraseness", "informativeness", "score"
@@ -257,14 +255,12 @@ def _score_single_rows(
 ) -> DocumentScores:
     """The default-profile model for documents of one row each, with every input read once.
 
-    One aggregation per document yields both its word-count map and its word
-    totals; the bigram totals are window sums over the document's own phrase
-    rows. Every join and window is on the document key, so rows partitioned by
-    the key are never shuffled again.
+    One aggregation per document yields its word totals; the bigram totals are
+    window sums over the document's own phrase rows. The counts of a phrase's words
+    are joined on document and word, so the time grows in step with a text's length.
     """
     words = fg_uni.join(background.unigram_side(), ["word"], "left")
     per_doc = words.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("word", F.col("n").cast("long")))).alias("_wc"),
         F.sum("n").cast("long").alias("n1_fg"),
         F.count(F.lit(1)).alias("m1"),
         F.count(F.when(F.col("in_bg1").isNull(), 1)).alias("new1"),
@@ -272,7 +268,7 @@ def _score_single_rows(
     per_doc = background.attach_scalars(per_doc)
     v1 = (F.col("m1") + F.col("b2")) if options.unigram_vocab_from_bigrams else (F.col("b1") + F.col("new1"))
     per_doc = per_doc.select(
-        *keys, "_wc", "n1_fg", "b2", "n2_bg", v1.cast("long").alias("v1")
+        *keys, "n1_fg", "b2", "n2_bg", v1.cast("long").alias("v1")
     )
     doc = Window.partitionBy(*keys)
     phrases = fg_bi.join(background.bigram_side(), ["w1", "w2"], "left").select(
@@ -285,14 +281,17 @@ def _score_single_rows(
         F.count(F.when(F.col("bg_count").isNull(), 1)).over(doc).alias("new2"),
     )
     joined = phrases.join(per_doc.hint("shuffle_hash"), keys)
+    for word, count in (("w1", "w1_fg"), ("w2", "w2_fg")):
+        counts = fg_uni.select(*keys, F.col("word").alias(word), F.col("n").alias(count))
+        joined = joined.join(counts, [*keys, word], "left")
     enriched = joined.select(
         *keys,
         "w1",
         "w2",
         "fg_count",
         "bg_count",
-        F.coalesce(F.try_element_at("_wc", F.col("w1")), F.lit(0)).cast("long").alias("w1_fg"),
-        F.coalesce(F.try_element_at("_wc", F.col("w2")), F.lit(0)).cast("long").alias("w2_fg"),
+        F.coalesce("w1_fg", F.lit(0)).cast("long").alias("w1_fg"),
+        F.coalesce("w2_fg", F.lit(0)).cast("long").alias("w2_fg"),
         (F.col("b2") + F.col("new2")).cast("long").alias("v2"),
         "n2_fg",
         "n2_bg",

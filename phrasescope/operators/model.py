@@ -57,30 +57,17 @@ def _attach(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.crossJoin(F.broadcast(other))
 
 
-def enrich(
-    aligned: DataFrame, fg_unigrams: DataFrame, keys: Sequence[str] = (), per_key_maps: bool = False
-) -> DataFrame:
+def enrich(aligned: DataFrame, fg_unigrams: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Attach the FG counts ``w1_fg`` and ``w2_fg`` of each phrase's words (0 when absent).
 
-    By default the counts are joined on ``(keys..., word)``. With
-    ``per_key_maps`` (for documents of one row each, whose vocabulary is bounded
-    by one text) each key's word counts are gathered into one map and joined on
-    the key alone: a join on exactly the partitioning key, so rows already
-    partitioned by the key are not shuffled again.
+    The counts are joined on ``(keys..., word)``, so the time grows in step with the
+    number of phrases, however long a single text is.
     """
     keys = list(keys)
-    if keys and per_key_maps:
-        maps = fg_unigrams.groupBy(*keys).agg(
-            F.map_from_entries(F.collect_list(F.struct("word", F.col("n").cast("long")))).alias("_wc")
-        )
-        out = aligned.join(maps.hint("shuffle_hash"), keys, "left")
-        w1_fg = F.try_element_at("_wc", F.col("w1"))
-        w2_fg = F.try_element_at("_wc", F.col("w2"))
-    else:
-        u1 = fg_unigrams.select(*keys, F.col("word").alias("w1"), F.col("n").alias("w1_fg"))
-        u2 = fg_unigrams.select(*keys, F.col("word").alias("w2"), F.col("n").alias("w2_fg"))
-        out = aligned.join(u1, [*keys, "w1"], "left").join(u2, [*keys, "w2"], "left")
-        w1_fg, w2_fg = F.col("w1_fg"), F.col("w2_fg")
+    u1 = fg_unigrams.select(*keys, F.col("word").alias("w1"), F.col("n").alias("w1_fg"))
+    u2 = fg_unigrams.select(*keys, F.col("word").alias("w2"), F.col("n").alias("w2_fg"))
+    out = aligned.join(u1, [*keys, "w1"], "left").join(u2, [*keys, "w2"], "left")
+    w1_fg, w2_fg = F.col("w1_fg"), F.col("w2_fg")
     return out.select(
         *keys,
         "w1",

@@ -167,7 +167,7 @@ def emerging_phrases(spark: SparkSession, tables_dir: str, days: int = 30, k: in
     latest = pages.agg(F.max("fetched_at").alias("_latest"))
     # One-row aggregate: the latest fetch time.
     tagged = pages.crossJoin(F.broadcast(latest)).withColumn(
-        "is_fg", F.col("fetched_at") > F.col("_latest") - F.expr(f"INTERVAL {int(days)} DAYS")
+        "is_fg", F.unix_micros("_latest") - F.unix_micros("fetched_at") < int(days) * 86_400_000_000
     )
     model = corpus_model(tagged.select("is_fg", "tokens"), stop)
     top = top_k(model.scores.where(F.col("fg_count") > 0), k, _score_order())
