@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 import re
 from array import array
@@ -207,10 +208,8 @@ def bpe_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Chunke
     """An encoder of whole texts: each match of ``pattern`` is encoded separately."""
     transducer, split = BpeTransducer(ranks), regex.compile(pattern)
 
-    def encode_chunk(chunk: str) -> bytes:
-        return array("I", [i for piece in split.findall(chunk) for i in transducer.encode(piece.encode())]).tobytes()
-
-    return ChunkedEncoder(encode_chunk)
+    pieces = _Cache(lambda piece: array("I", transducer.encode(piece.encode())).tobytes())
+    return ChunkedEncoder(lambda chunk: b"".join(map(pieces.__getitem__, split.findall(chunk))))
 
 
 def stream_decode(blocks: Iterable[bytes]) -> Iterator[str]:
@@ -228,6 +227,7 @@ def stream_decode(blocks: Iterable[bytes]) -> Iterator[str]:
 @lru_cache(maxsize=1)
 def _task_encoder(rank_file: bytes) -> ChunkedEncoder:
     """One encoder for all tasks of a Python worker, which thereby share its caches."""
+    gc.set_threshold(200_000)  # the caches hold millions of lasting objects, costly to look through often
     return bpe_encoder(parse_ranks(rank_file))
 
 

@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasescope.llm.texts import load_table, map_rows, saved, text_bytes
+from phrasescope.llm.texts import load_table, map_rows, stored, text_bytes
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 50
@@ -161,13 +161,13 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
         return lambda text_id, data: ((text_id, *stretch) for stretch in stretches(data))
 
     found = map_rows(texts, cut, "text_id long, anchor long, content long, first long, last long, place long")
-    found = saved(found)
+    found = stored(found, "stretches")
     one = F.min(F.struct("text_id", "first", "last", "place")).alias("one")
-    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("n"), one)
-    contents = saved(contents)
+    contents = stored(found.groupBy("anchor", "content").agg(F.count("*").alias("n"), one), "stretch_contents")
     shared = contents.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    again = contents.where("n > 1").select("anchor", "content")
-    whole = found.join(again, ["anchor", "content"]).select("text_id", "first", "last")
+    # A content hash covers the whole stretch and its anchor's place in it.
+    again = contents.where("n > 1").select("content").distinct()
+    whole = found.select("content", "text_id", "first", "last").join(again, "content").drop("content")
 
     open_ = contents.join(shared, "anchor").select("one.*", (F.col("n") == 1).alias("single"), "kinds")
     wanted = open_.groupBy("text_id").agg(F.collect_list(F.struct("first", "last", "place", "single", "kinds")).alias("cuts"))
@@ -186,7 +186,9 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     # Rows that are equal in id and text share a text_id; one of them is enough here.
     sources = texts.join(wanted.hint("shuffle_hash"), "text_id")
     schema = "lead binary, share long, shares long, text_id long, first long, single boolean, part binary"
-    suffixes = saved(map_rows(sources, copy_out, schema).distinct())
+    # Equal rows of the table give equal suffixes; ids and places tell them apart from others.
+    suffixes = map_rows(sources, copy_out, schema).dropDuplicates(["text_id", "first", "share"])
+    suffixes = stored(suffixes, "suffixes")
     buckets = suffixes.repartitionByRange("lead", "share").sortWithinPartitions("lead", "share")
     return whole.unionByName(_settled(buckets))
 

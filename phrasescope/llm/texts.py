@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from phrasescope.session import checkpoint_root
+from phrasescope.session import checkpoint_root, fresh_table_path, write_table
 
 #: Upper-case ASCII letters become lower case; ASCII characters other than letters and digits become blanks.
 PLAIN_WORDS = bytes(
@@ -68,6 +68,11 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     )
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Like :func:`saved`, for large results: a compressed Parquet table in the shared folder."""
+    return write_table(rows, fresh_table_path(rows.sparkSession, name))
+
+
 def saved(rows: DataFrame) -> DataFrame:
     """Keep ``rows`` in the shared checkpoint folder, so that no later step computes them again."""
     checkpoint_root(rows.sparkSession)

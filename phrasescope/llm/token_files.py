@@ -106,8 +106,8 @@ def _task_encoder(vocabulary: str) -> ChunkedEncoder:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    def encode(chunk: str) -> bytes:
-        return array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+    def encode(piece: str) -> bytes:
+        return array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     return ChunkedEncoder(encode)
 

@@ -21,6 +21,8 @@ from phrasescope.llm.texts import load_table, map_rows, plain_words, text_bytes
 #: Labelled texts that the model is fitted on at most, those with the smallest hash.
 SAMPLE_TEXTS = 6_000
 FEATURES = 600
+#: Features must be more frequent in toxic texts by this many standard errors, so that calm words carry no weight.
+LEAST_LIFT = 4.0
 #: Lengths in bytes of the word beginnings used as features beside whole words.
 BEGINNINGS = range(4, 11)
 #: Marked words from which a toxic text has grade 1, 2 and 3.
@@ -56,7 +58,7 @@ class SeverityModel:
             spread = (share * (1 - share) * (1 / sizes[0] + 1 / sizes[1])) ** 0.5
             return (bad / sizes[1] - clean / sizes[0]) / max(spread, 1e-9)
 
-        common = [feature for feature, n in present[1].items() if n >= 5]
+        common = [feature for feature, n in present[1].items() if n >= 5 and lift(feature) >= LEAST_LIFT]
         best = sorted(common, key=lambda feature: (-lift(feature), feature))[:FEATURES]
         self.number = {feature: n for n, feature in enumerate(best)}
         values = np.array([self.values(found) for found in counts]).reshape(len(texts), -1)
