@@ -17,6 +17,10 @@ PLAIN_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
 
+#: Texts unpacked at a time, and rows from which results are passed on before those texts are done.
+INPUT_ROWS = 256
+OUTPUT_ROWS = 4096
+
 
 def plain_words(text: bytes) -> list[bytes]:
     """Lower-cased runs of ASCII letters, digits and all characters beyond ASCII."""
@@ -38,25 +42,26 @@ def map_rows(
     """Apply a function to every row, passing its columns as plain values.
 
     ``start`` runs once in each task and returns the function, which yields any
-    number of output rows for an input row. Output goes on in small batches, so a
-    task holds one input batch and a bounded number of output rows.
+    number of output rows for an input row. Rows are unpacked and passed on a few at
+    a time, so a task holds one input batch and the results of few texts.
     """
     struct = _parse_datatype_string(schema)
     assert isinstance(struct, StructType)
     out_schema = to_arrow_schema(struct)
-    flush_at = 4096
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = start()
-        held: list[tuple] = []
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                held.extend(apply(*row))
-                if len(held) >= flush_at:
+            for begin in range(0, batch.num_rows, INPUT_ROWS):
+                part = batch.slice(begin, INPUT_ROWS)
+                held: list[tuple] = []
+                for row in zip(*(column.to_pylist() for column in part.columns), strict=True):
+                    held.extend(apply(*row))
+                    if len(held) >= OUTPUT_ROWS:
+                        yield _batch(held, out_schema)
+                        held = []
+                if held:
                     yield _batch(held, out_schema)
-                    held = []
-        if held:
-            yield _batch(held, out_schema)
 
     return rows.mapInArrow(run, schema)
 
