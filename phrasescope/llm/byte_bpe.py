@@ -22,6 +22,7 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from typing import Any
 
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -54,15 +55,14 @@ class BpeTransducer:
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self._begun = {token[:n] for token in ranks for n in range(1, len(token))}
-        self._longest = max(map(len, ranks), default=1)
-        self._halves: dict[int, tuple[int, int] | None] = {}
+        self._halves = _Cache(self._last_merge)
         self._reset()
 
     def _reset(self) -> None:
         self._numbers: dict[tuple[int, bytes], int] = {(-1, b""): 0}
-        #: For each state: last emitted token, pending bytes, and, up to each pending byte, the last and the
-        #: first token of the encoding that ends there.
-        self._states: list[tuple[int, bytes, tuple[int, ...], tuple[int, ...]]] = [(-1, b"", (), ())]
+        #: For each state: last emitted token; pending bytes; up to each pending byte, the last and the first
+        #: token of the encoding that ends there; and the places where a token that goes on may have begun.
+        self._states: list[tuple[int, bytes, tuple[int, ...], tuple[int, ...], tuple[int, ...]]] = [(-1, b"", (), (), ())]
         self._steps: dict[int, Step] = {}
         self._ends: dict[int, tuple[int, ...]] = {}
 
@@ -80,10 +80,8 @@ class BpeTransducer:
 
     def _last_merge(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a single byte."""
-        if token not in self._halves:
-            parts = self.merge(self.token_bytes[token], below=token)
-            self._halves[token] = (parts[0], parts[1]) if len(parts) == 2 else None
-        return self._halves[token]
+        parts = self.merge(self.token_bytes[token], below=token)
+        return (parts[0], parts[1]) if len(parts) == 2 else None
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether merging the joined bytes of two tokens leaves the border between them.
@@ -94,18 +92,20 @@ class BpeTransducer:
         """
         if left < 0:
             return True
-        token_bytes, ranks = self.token_bytes, self.ranks
+        token_bytes, ranks, halves = self.token_bytes, self.ranks, self._halves
         until = len(ranks) + 256  # merges below this rank were still to come for the two tokens
+        left_halves, right_halves = halves[left], halves[right]
         while True:
             joined = ranks.get(token_bytes[left] + token_bytes[right])
             if joined is not None and joined < until:
                 return False
-            halves = self._last_merge(left), self._last_merge(right)
-            if halves[0] and (not halves[1] or left > right):
+            if left_halves and (not right_halves or left > right):
                 # A merge on the left at the same rank comes first, so equal ranks still allow it.
-                until, left = left, halves[0][1]
-            elif halves[1]:
-                until, right = right + 1, halves[1][0]
+                until, left = left, left_halves[1]
+                left_halves = halves[left]
+            elif right_halves:
+                until, right = right + 1, right_halves[0]
+                right_halves = halves[right]
             else:
                 return True
 
@@ -118,14 +118,15 @@ class BpeTransducer:
         return path[::-1]
 
     def _build_step(self, state: int, byte: int) -> Step:
-        emitted, pending, lasts, firsts = self._states[state]
+        emitted, pending, lasts, firsts, begun_at = self._states[state]
         pending += bytes((byte,))
         size, ranks, begun = len(pending), self.ranks, self._begun
-        token, open_firsts = -1, []
-        for start in range(max(0, size - self._longest), size):
+        token, first, still_begun = -1, -1, []
+        # A token can only end here if the bytes before were the beginning of one.
+        for start in (*begun_at, size - 1):
             tail = pending[start:]
             if tail in begun:  # a longer token may have begun here
-                open_firsts.append(firsts[start - 1] if start else -1)
+                still_begun.append(start)
             if token < 0:
                 found = ranks.get(tail, -1)
                 if found >= 0 and self._may_follow(lasts[start - 1] if start else emitted, found):
@@ -134,7 +135,7 @@ class BpeTransducer:
             raise ValueError("the ranks don't cover every byte")
         lasts, firsts = (*lasts, token), (*firsts, first)
         out: tuple[int, ...] = ()
-        if all(other == first for other in open_firsts):
+        if all(start and firsts[start - 1] == first for start in still_begun):
             # Every encoding that can still go on begins with this token.
             cut = len(self.token_bytes[first])
             out, emitted, pending, lasts = (first,), first, pending[cut:], lasts[cut:]
@@ -143,9 +144,10 @@ class BpeTransducer:
                 begin = end - len(self.token_bytes[last])
                 # Before the cut, places inside the emitted token have no encoding that goes on.
                 firsts += (last if begin <= 0 else firsts[begin - 1],)
+            still_begun = [start - cut for start in still_begun]
         number = self._numbers.setdefault((emitted, pending), len(self._states))
         if number == len(self._states):
-            self._states.append((emitted, pending, lasts, firsts))
+            self._states.append((emitted, pending, lasts, firsts, tuple(still_begun)))
         step = self._steps[state << 8 | byte] = (number, out)
         return step
 
@@ -193,11 +195,13 @@ class ChunkedEncoder:
 
 
 class _Cache(dict):
-    def __init__(self, make: Callable[[str], bytes | None]) -> None:
+    """Values made when first asked for; a full cache starts anew."""
+
+    def __init__(self, make: Callable[[Any], Any]) -> None:
         super().__init__()
         self.make = make
 
-    def __missing__(self, key: str) -> bytes | None:
+    def __missing__(self, key: Any) -> Any:
         if len(self) >= CACHE_ENTRIES:
             self.clear()
         value = self[key] = self.make(key)
