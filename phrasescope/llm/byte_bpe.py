@@ -1,14 +1,16 @@
 """Byte-level BPE encoding by a lazily built transducer, and streaming decoding.
 
 The merge ranks are compiled into a deterministic transducer that reads a piece
-of text byte by byte. A state is the last token already emitted and the bytes
-still pending after it; a token is emitted as soon as no vocabulary token can
-begin before its end and reach beyond it, so the lookahead is bounded by the
-longest token. States and transitions are built when first needed.
+of text byte by byte. A state is the bytes still pending; a token is emitted as soon
+as no vocabulary token can begin before its end and reach beyond it, so the lookahead
+is bounded by the longest token. States and transitions are built when first needed.
 
 Which tokens may stand side by side follows from the merges: two tokens are
 compatible if merging their joined bytes gives the same two tokens back. A token
 sequence is the BPE encoding of its bytes exactly if all neighbours are compatible.
+States don't know the token before them, so this is checked when a token is emitted.
+In the rare case that it can't follow, the pending bytes are read again from a state
+that knows the token before.
 """
 
 from __future__ import annotations
@@ -39,7 +41,8 @@ TOKENS_PER_BLOCK = 4096
 #: Places where every piece ends: before a blank, unless white space surrounds it.
 _CHUNK_STARTS = re.compile(r"(?<=\S)(?= )|(?<=\s)(?= \S)")
 
-Step = tuple[int, tuple[int, ...]]
+#: The next state, and the emitted token or -1.
+Step = tuple[int, int]
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -56,15 +59,18 @@ class BpeTransducer:
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self._begun = {token[:n] for token in ranks for n in range(1, len(token))}
         self._halves = _Cache(self._last_merge)
+        self._fits = _Cache(lambda pair: self._may_follow(*pair))
         self._reset()
 
     def _reset(self) -> None:
-        self._numbers: dict[tuple[int, bytes], int] = {(-1, b""): 0}
-        #: For each state: last emitted token; pending bytes; up to each pending byte, the last and the first
-        #: token of the encoding that ends there; and the places where a token that goes on may have begun.
-        self._states: list[tuple[int, bytes, tuple[int, ...], tuple[int, ...], tuple[int, ...]]] = [(-1, b"", (), (), ())]
+        #: By the token that must come before (-1: any) and the pending bytes.
+        self._numbers: dict[tuple[int, bytes], int] = {}
+        #: Token before; pending bytes; up to each pending byte, the last and the first token of the
+        #: encoding that ends there; and the places where a token that goes on may have begun.
+        self._states: list[tuple[int, bytes, tuple[int, ...], tuple[int, ...], tuple[int, ...]]] = []
         self._steps: dict[int, Step] = {}
         self._ends: dict[int, tuple[int, ...]] = {}
+        self._state_of(-1, b"")
 
     def merge(self, piece: bytes, below: int | None = None) -> list[int]:
         """Plain BPE: join the neighbours of lowest rank until none (``below`` a rank) can be joined."""
@@ -117,55 +123,81 @@ class BpeTransducer:
             end -= len(self.token_bytes[lasts[end - 1]])
         return path[::-1]
 
-    def _build_step(self, state: int, byte: int) -> Step:
-        emitted, pending, lasts, firsts, begun_at = self._states[state]
+    def _read(self, state: tuple, byte: int) -> tuple:
+        """The state's content with one more pending byte."""
+        before, pending, lasts, firsts, begun_at = state
         pending += bytes((byte,))
-        size, ranks, begun = len(pending), self.ranks, self._begun
+        ranks, begun = self.ranks, self._begun
         token, first, still_begun = -1, -1, []
         # A token can only end here if the bytes before were the beginning of one.
-        for start in (*begun_at, size - 1):
+        for start in (*begun_at, len(pending) - 1):
             tail = pending[start:]
             if tail in begun:  # a longer token may have begun here
                 still_begun.append(start)
             if token < 0:
                 found = ranks.get(tail, -1)
-                if found >= 0 and self._may_follow(lasts[start - 1] if start else emitted, found):
+                if found >= 0 and self._fits[lasts[start - 1] if start else before, found]:
                     token, first = found, firsts[start - 1] if start else found
         if token < 0:
             raise ValueError("the ranks don't cover every byte")
-        lasts, firsts = (*lasts, token), (*firsts, first)
-        out: tuple[int, ...] = ()
-        if all(start and firsts[start - 1] == first for start in still_begun):
-            # Every encoding that can still go on begins with this token.
-            cut = len(self.token_bytes[first])
-            out, emitted, pending, lasts = (first,), first, pending[cut:], lasts[cut:]
-            firsts = ()
-            for end, last in enumerate(lasts, 1):
-                begin = end - len(self.token_bytes[last])
-                # Before the cut, places inside the emitted token have no encoding that goes on.
-                firsts += (last if begin <= 0 else firsts[begin - 1],)
-            still_begun = [start - cut for start in still_begun]
-        number = self._numbers.setdefault((emitted, pending), len(self._states))
+        return before, pending, (*lasts, token), (*firsts, first), tuple(still_begun)
+
+    def _number(self, state: tuple) -> int:
+        number = self._numbers.setdefault(state[:2], len(self._states))
         if number == len(self._states):
-            self._states.append((emitted, pending, lasts, firsts, tuple(still_begun)))
-        step = self._steps[state << 8 | byte] = (number, out)
+            self._states.append(state)
+        return number
+
+    def _state_of(self, before: int, pending: bytes) -> int:
+        """The state after reading ``pending`` behind the token ``before``."""
+        number = self._numbers.get((before, pending))
+        if number is None:
+            state: tuple = (before, b"", (), (), ())
+            for byte in pending:
+                state = self._read(state, byte)
+            number = self._number(state)
+        return number
+
+    def _build_step(self, number: int, byte: int) -> Step:
+        state = self._read(self._states[number], byte)
+        _, pending, _, firsts, begun_at = state
+        first = firsts[-1]
+        if all(start and firsts[start - 1] == first for start in begun_at):
+            # Every encoding that can still go on begins with this token.
+            step = self._state_of(-1, pending[len(self.token_bytes[first]) :]), first
+        else:
+            step = self._number(state), -1
+        self._steps[number << 8 | byte] = step
         return step
 
+    def _end(self, state: int) -> tuple[int, ...]:
+        lasts = self._states[state][2]
+        end = self._ends[state] = tuple(self._path(lasts, len(lasts)))
+        return end
+
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         if len(self._steps) >= CACHE_ENTRIES:
             self._reset()
-        steps, state, ids = self._steps, 0, []
-        for byte in piece:
-            state, out = steps.get(state << 8 | byte) or self._build_step(state, byte)
-            if out:
-                ids += out
-        end = self._ends.get(state)
-        if end is None:
-            lasts = self._states[state][2]
-            end = self._ends[state] = tuple(self._path(lasts, len(lasts)))
-        ids += end
-        return ids
+        steps, fits, ids = self._steps, self._fits, []
+        state, last, done = 0, -1, 0
+        while True:
+            for byte in memoryview(piece)[done:] if done else piece:
+                state, token = steps.get(state << 8 | byte) or self._build_step(state, byte)
+                if token >= 0:
+                    if not fits[last, token]:
+                        break
+                    ids.append(token)
+                    last = token
+                    done += len(self.token_bytes[token])
+            else:
+                end = self._ends.get(state)
+                if end is None:
+                    end = self._end(state)
+                if not end or fits[last, end[0]]:
+                    ids += end
+                    return ids
+            state = self._state_of(last, b"")
 
 
 class ChunkedEncoder:
