@@ -58,8 +58,8 @@ class BpeTransducer:
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self._begun = {token[:n] for token in ranks for n in range(1, len(token))}
-        self._halves = _Cache(self._last_merge)
-        self._fits = _Cache(lambda pair: self._may_follow(*pair))
+        self._halves = Cache(self._last_merge)
+        self._fits = Cache(lambda pair: self._may_follow(*pair))
         self._reset()
 
     def _reset(self) -> None:
@@ -208,8 +208,8 @@ class ChunkedEncoder:
     """
 
     def __init__(self, encode_chunk: Callable[[str], bytes]) -> None:
-        self._whole = _Cache(encode_chunk)
-        self._after_blank = _Cache(self._encode_after_blank)
+        self._whole = Cache(encode_chunk)
+        self._after_blank = Cache(self._encode_after_blank)
 
     def _encode_after_blank(self, part: str) -> bytes | None:
         """Ids of a blank and ``part``; None if the white space around them may belong together."""
@@ -226,7 +226,7 @@ class ChunkedEncoder:
         return b"".join(map(self._whole.__getitem__, _CHUNK_STARTS.split(text))) if text else b""
 
 
-class _Cache(dict):
+class Cache(dict):
     """Values made when first asked for; a full cache starts anew."""
 
     def __init__(self, make: Callable[[Any], Any]) -> None:
@@ -244,7 +244,7 @@ def bpe_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Chunke
     """An encoder of whole texts: each match of ``pattern`` is encoded separately."""
     transducer, split = BpeTransducer(ranks), regex.compile(pattern)
 
-    pieces = _Cache(lambda piece: array("I", transducer.encode(piece.encode())).tobytes())
+    pieces = Cache(lambda piece: array("I", transducer.encode(piece.encode())).tobytes())
     return ChunkedEncoder(lambda chunk: b"".join(map(pieces.__getitem__, split.findall(chunk))))
 
 

@@ -26,16 +26,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phrasescope.llm.byte_bpe import ChunkedEncoder, tokenizer_file
+from phrasescope.llm.byte_bpe import SPLIT_PATTERN, Cache, ChunkedEncoder, tokenizer_file
 from phrasescope.llm.texts import load_table, map_rows
 from phrasescope.session import fresh_table_path, write_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 2
+#: Up to this character every library splits alike.
+LAST_LATIN = "\u024f"
 #: Symbols below this number are token ids, the others stand for rules.
 FIRST_RULE = 1 << 17
 BLOCK_IDS = 1 << 20
@@ -99,19 +102,41 @@ def expand(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:
         symbols = wider
 
 
-@lru_cache(maxsize=1)
-def _task_encoder(vocabulary: str) -> ChunkedEncoder:
+def byte_characters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the others follow from U+0100 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (byte for byte in range(256) if byte not in printable)
+    return {byte: chr(byte) for byte in printable} | {byte: chr(0x100 + n) for n, byte in enumerate(others)}
+
+
+def vocabulary_encoder(vocabulary: str) -> ChunkedEncoder:
+    """Encodes texts with the model of a byte-level tokenizer file, asking it once for each distinct piece."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    characters, split = byte_characters(), regex.compile(SPLIT_PATTERN)
 
-    def encode(piece: str) -> bytes:
-        return array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+    pieces = Cache(lambda piece: array("I", [token.id for token in model.tokenize(piece)]).tobytes())
+    latin = Cache(lambda piece: pieces.make(piece.encode().decode("latin-1").translate(characters)))
+
+    def encode(chunk: str) -> bytes:
+        if chunk and max(chunk) > LAST_LATIN:  # newer characters: libraries differ in which are letters
+            return b"".join(pieces[piece] for piece, _ in splitter.pre_tokenize_str(chunk))
+        return b"".join(map(latin.__getitem__, split.findall(chunk)))
 
     return ChunkedEncoder(encode)
 
 
+@lru_cache(maxsize=1)
+def _task_encoder(vocabulary: str) -> ChunkedEncoder:
+    """One encoder for all tasks of a Python worker, which thereby share its caches."""
+    return vocabulary_encoder(vocabulary)
+
+
 def _pack(shard: int, block: int, keys: list, parts: list[bytes]) -> dict:
     lengths = np.array([len(part) // 4 for part in parts])
     rules, sizes, symbols, offsets = compress(np.frombuffer(b"".join(parts), "<u4"), np.cumsum(lengths) - lengths)
