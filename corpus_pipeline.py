@@ -53,7 +53,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Token ids of every document (little-endian unsigned 32-bit), with a digest of the text they decode to."""
     rank_file = Path(byte_bpe.tokenizer_file(byte_bpe.RANK_FILE)).read_bytes()
     rows = docs.select(F.struct("doc_id", "lang", "source").alias("doc"), "text")
-    decoded = byte_bpe.decode_texts(byte_bpe.encode_texts(rows, rank_file, id_col="doc"), rank_file, id_col="doc")
+    decoded = byte_bpe.encode_texts(rows, rank_file, id_col="doc", read_back=True)
     return decoded.select(
         "doc.*",
         F.floor(F.length("token_ids") / 4).cast("long").alias("n_tokens"),

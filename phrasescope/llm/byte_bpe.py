@@ -267,42 +267,58 @@ def _task_encoder(rank_file: bytes) -> ChunkedEncoder:
     return bpe_encoder(parse_ranks(rank_file))
 
 
+def decoder(rank_file: bytes) -> Callable[[bytes], str]:
+    """A function that gives the text of packed token ids, decoded block by block."""
+    token_bytes = {rank: token for token, rank in parse_ranks(rank_file).items()}
+
+    def decode(packed: bytes) -> str:
+        ids = memoryview(packed).cast("I")
+        blocks = (
+            b"".join(map(token_bytes.__getitem__, ids[at : at + TOKENS_PER_BLOCK]))
+            for at in range(0, len(ids), TOKENS_PER_BLOCK)
+        )
+        return "".join(stream_decode(blocks))
+
+    return decode
+
+
 def encode_texts(
-    docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text", read_back: bool = False
 ) -> DataFrame:
     """Token ids of every whole text: ``id_col`` and ``token_ids``.
 
     ``token_ids`` holds little-endian unsigned 32-bit integers. A null text counts
-    as empty and gives no ids; repeated rows give repeated results.
+    as empty and gives no ids; repeated rows give repeated results. ``read_back``
+    adds ``decoded``, the text decoded from the ids in the same task: as a step of
+    its own, decoding would need a second Python worker for each task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
     kind = docs.schema[id_col].dataType.simpleString()
 
     def start():
         encode = _task_encoder(shared.value).encode
-        return lambda key, text: ((key, encode(text or "")),)
+        if not read_back:
+            return lambda key, text: ((key, encode(text or "")),)
+        decode = decoder(shared.value)
+
+        def both(key, text):
+            packed = encode(text or "")
+            return ((key, packed, decode(packed)),)
+
+        return both
 
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string"))
-    return map_rows(rows, start, f"`{id_col}` {kind}, token_ids binary")
+    return map_rows(rows, start, f"`{id_col}` {kind}, token_ids binary" + ", decoded string" * read_back)
 
 
 def decode_texts(encoded: DataFrame, rank_file: bytes, id_col: str = "doc_id") -> DataFrame:
-    """Adds ``decoded``, the text of ``token_ids``, decoded block by block."""
+    """Adds ``decoded``, the text of ``token_ids``, to tokens encoded earlier."""
     shared = encoded.sparkSession.sparkContext.broadcast(rank_file)
     kind = encoded.schema[id_col].dataType.simpleString()
 
     def start():
-        token_bytes = {rank: token for token, rank in parse_ranks(shared.value).items()}
-
-        def decode(key, packed):
-            ids = memoryview(packed).cast("I")
-            blocks = (
-                b"".join(map(token_bytes.__getitem__, ids[at : at + TOKENS_PER_BLOCK]))
-                for at in range(0, len(ids), TOKENS_PER_BLOCK)
-            )
-            return ((key, packed, "".join(stream_decode(blocks))),)
-
-        return decode
+        decode = decoder(shared.value)
+        return lambda key, packed: ((key, packed, decode(packed)),)
 
     rows = encoded.select(id_col, "token_ids")
     return map_rows(rows, start, f"`{id_col}` {kind}, token_ids binary, decoded string")
@@ -310,7 +326,7 @@ def decode_texts(encoded: DataFrame, rank_file: bytes, id_col: str = "doc_id") -
 
 def token_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """Per document: number of tokens, digest of the ids, and digest of the text decoded from them."""
-    return decode_texts(encode_texts(docs, rank_file), rank_file).select(
+    return encode_texts(docs, rank_file, read_back=True).select(
         "doc_id",
         F.floor(F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -33,6 +33,8 @@ def test_bpe_ids_equal_the_reference_library(make_docs, odd_texts, rank_file):
         "plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.parse_ranks(rank_file), special_tokens={}
     )
     rows = byte_bpe.decode_texts(byte_bpe.encode_texts(make_docs(odd_texts), rank_file), rank_file).collect()
+    at_once = byte_bpe.encode_texts(make_docs(odd_texts), rank_file, read_back=True).collect()
+    assert sorted(at_once) == sorted(rows)
     got = sorted((r.doc_id, np.frombuffer(r.token_ids, "<u4").tolist(), r.decoded) for r in rows)
     assert got == sorted((n, plain.encode_ordinary(text or ""), text or "") for n, text in odd_texts)
 
