@@ -27,7 +27,7 @@ def rank_file():
         return file.read()
 
 
-def test_bpe_ids_equal_the_reference_library(make_docs, odd_texts, rank_file):
+def test_bpe_ids_equal_tiktoken(make_docs, odd_texts, rank_file):
     tiktoken = pytest.importorskip("tiktoken")
     plain = tiktoken.Encoding(
         "plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.parse_ranks(rank_file), special_tokens={}
