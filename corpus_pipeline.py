@@ -22,10 +22,15 @@ def _with_text(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sets ``lang`` to the language found; texts without letters have none and go."""
+    """Sets ``lang`` to the language found; null texts and texts without letters go.
+
+    Where no language could be learned, the other documents keep their ``lang``.
+    """
     model = language_id.fit_on_documents(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(_with_text(docs), model, id_col="doc")
-    known = found.where(F.col("lang_pred") != language_id.UNKNOWN)
+    known = found.where("score > 0")
     return known.select("doc.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

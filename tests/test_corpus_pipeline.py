@@ -1,0 +1,15 @@
+"""Stages of the corpus pipeline on small invented documents."""
+
+from __future__ import annotations
+
+import pytest
+
+import corpus_pipeline
+
+
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_documents_stay_when_no_language_is_known(spark, lang):
+    texts = ["the knee", "колено", None, "", "12 !"]
+    docs = spark.createDataFrame([(n, text, lang) for n, text in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(tuple(row) for row in kept) == [(0, "the knee", lang), (1, "колено", lang)]
