@@ -26,7 +26,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Where no language could be learned, the other documents keep their ``lang``.
     """
-    model = language_id.fit_on_documents(docs)
+    model = language_id.LanguageModel(language_id.sample_texts(docs, "text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(_with_text(docs), model, id_col="doc")

@@ -3,8 +3,8 @@
 For each language, a suffix automaton holds labelled text. A word of a new text is
 parsed greedily into the longest phrases that the automaton contains; a language
 that fits needs few phrases. The phrase count times the bits that it takes to point
-at a phrase in the labelled text, per character, estimates the cross entropy, and
-the language with the lowest estimate wins.
+at a phrase in the largest labelled text, per character, estimates the cross entropy,
+and the language with the lowest estimate wins.
 
 Phrases end at word borders, so a word's phrase counts are found once and kept.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from phrasescope.llm.texts import load_table, map_rows
 
 UNKNOWN = "und"
-#: Labelled texts taken for each language: those of at most this many characters, smallest hash first.
+#: Labelled texts taken for each language at most, and characters taken from each of them.
 SAMPLE_TEXTS = 60
 SAMPLE_TEXT_CHARS = 5_000
 CACHED_WORDS = 400_000
@@ -96,9 +96,11 @@ class LanguageModel:
         self.languages = sorted(texts)
         words = {lang: sorted({w for text in texts[lang] for w in marked_words(text)}) for lang in self.languages}
         self._automata = [SuffixAutomaton(words[lang]) for lang in self.languages]
+        # One price for all: pointing into few labelled words is cheap, and such a language would win every text.
+        self._bits = max((automaton.bits for automaton in self._automata), default=0.0)
 
     def word_bits(self, word: str) -> tuple[float, ...]:
-        return tuple(automaton.phrases(word) * automaton.bits for automaton in self._automata)
+        return tuple(automaton.phrases(word) * self._bits for automaton in self._automata)
 
     def predictor(self) -> Callable[[str | None], tuple[str, float]]:
         """A function that gives the language of a text and how sure it is, from 0 to 1."""
@@ -132,16 +134,26 @@ def marked_words(text: str) -> list[str]:
     return [f" {word} " for word in _WORD.findall(text.lower())]
 
 
+def passage(text: Column) -> Column:
+    """At most SAMPLE_TEXT_CHARS characters from a letter on; null without letters.
+
+    Long texts are cut in the middle, as they may begin with a preface in another language.
+    """
+    middle = F.greatest(F.lit(0), F.floor((F.length(text) - SAMPLE_TEXT_CHARS) / 2)).cast("int") + 1
+    pattern = F.lit(rf"(?s)\p{{L}}.{{0,{SAMPLE_TEXT_CHARS - 1}}}")
+    return F.coalesce(F.regexp_substr(F.substring(text, middle, F.length(text)), pattern), F.regexp_substr(text, pattern))
+
+
 def sample_texts(labelled: DataFrame, text_col: str, lang_col: str) -> dict[str, list[str]]:
-    """A bounded sample of labelled texts for each language (see SAMPLE_TEXTS)."""
-    short = labelled.where(F.col(lang_col).isNotNull() & F.length(text_col).between(1, SAMPLE_TEXT_CHARS))
-    order = F.struct(F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
-    distinct = short.select(F.col(lang_col).alias("lang"), order.alias("item")).distinct()
+    """Passages of a bounded sample of labelled texts for each language (see SAMPLE_TEXTS)."""
+    order = F.struct(F.xxhash64(text_col).alias("hash"), passage(F.col(text_col)).alias("text"))
+    labels = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), order.alias("item"))
+    distinct = labels.where("item.text IS NOT NULL").distinct()
     # Two steps, so that a frequent language doesn't gather in one task.
-    part = distinct.withColumn("part", F.pmod(F.col("item.hash"), F.lit(64)))
+    part = distinct.withColumn("part", F.pmod(F.col("item.hash"), F.lit(SAMPLE_TEXTS)))
     texts = defaultdict(list)
     ranked = part.groupBy("lang", "part").agg(F.min_by("item.text", "item.hash").alias("text"))
-    for row in ranked.where(F.col("part") < SAMPLE_TEXTS).orderBy("lang", "part").toLocalIterator():
+    for row in ranked.orderBy("lang", "part").toLocalIterator():
         texts[row.lang].append(row.text)
     return dict(texts)
 

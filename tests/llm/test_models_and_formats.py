@@ -46,6 +46,18 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert predict("THE WORDS")[0] == "en"
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made up for the test: a language only in books that begin with an English preface and hold a long table.
+    book = "the preface " * 50 + "колено болит " * 2_000
+    rows = [("ru", book), ("sums", "1 2 3 " * 3_000 + "x"), ("table", "total " + "1 2 3 " * 3_000), ("none", "12 !")]
+    rows += [(f"l{n}", f"word{n}") for n in range(100)] + [(None, "unlabelled")]
+    texts = language_id.sample_texts(spark.createDataFrame(rows, "lang string, text string"), "text", "lang")
+    assert set(texts) == {"ru", "sums", "table", *(f"l{n}" for n in range(100))}
+    assert len(texts["ru"][0]) == language_id.SAMPLE_TEXT_CHARS and "preface" not in texts["ru"][0]
+    predict = language_id.LanguageModel({"ru": texts["ru"], "en": ["the knee and the joint"], "few": ["a b"]}).predictor()
+    assert (predict("колено")[0], predict("the joint")[0]) == ("ru", "en")
+
+
 def test_toxic_texts_are_graded():
     pick = random.Random(2)
     # Invented words; "grumbol" and "snarfix" stand for insults.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from phrasescope.llm import language_id
 
 
 @pytest.mark.parametrize("lang", [None, "und"])
@@ -13,3 +15,11 @@ def test_documents_stay_when_no_language_is_known(spark, lang):
     docs = spark.createDataFrame([(n, text, lang) for n, text in enumerate(texts)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.identify_language(spark, docs, "").collect()
     assert sorted(tuple(row) for row in kept) == [(0, "the knee", lang), (1, "колено", lang)]
+
+
+def test_language_of_held_out_documents_is_kept(spark):
+    rows = [(n, "the knee hurts", "en") for n in range(20)] + [(n, "колено болит", "ru") for n in range(20, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = docs.where((F.col("lang") == "en") | language_id.held_out())
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(kept) == sorted(docs.collect()) and {row.lang for row in kept} == {"en", "ru"}
