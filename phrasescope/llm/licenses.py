@@ -1,7 +1,8 @@
 """Finding licences in texts with ordered signature rules.
 
-Rules are patterns over a text's words. They are made from a table of licences and a
-table of the ways in which texts name a licence. A rule only runs if the text holds
+Rules are patterns over a text's words. Some are written out: passages of the licences'
+own texts, headers, addresses and full names. Others are made from a table of licences and
+a table of the ways in which texts name a licence. A rule only runs if the text holds
 the rule's keyword and some word about licensing. Where detections overlap, rules that
 stand first win: a detection inside the words of an earlier rule's detection is dropped.
 Three base phrases are looked up by themselves and always count.
@@ -15,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasescope.llm.license_signatures import ADDRESSES, NAMES, TEXTS
 from phrasescope.llm.texts import load_table, map_rows, plain_words, text_bytes
 
 #: Phrases that always count, with their labels and the word to look for first.
@@ -24,6 +26,8 @@ BASE_PHRASES = (
     ("all rights reserved", "reserved", 2),
 )
 
+CC_VERSION = "(?: [1-4] [05])?(?: international| unported| generic)?"
+
 #: SPDX identifier, keyword, and the name as a pattern over lower-case words.
 LICENCES = (
     ("AGPL-3.0", "affero", r"(?:gnu )?affero general public licen[cs]e(?: v(?:ersion)?)?(?: ?3(?: 0)?)?"),
@@ -82,25 +86,30 @@ LICENCES = (
     ("CC-BY-SA", "cc", r"cc by sa(?: [1-4] [05])?"),
     ("CC-BY-ND", "cc", r"cc by nd(?: [1-4] [05])?"),
     ("CC-BY", "cc", r"cc by(?: [1-4] [05])?"),
-    ("CC-BY-NC-SA", "commons", r"creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?"),
-    ("CC-BY-NC", "commons", r"creative commons attribution non ?commercial(?: [1-4] [05])?"),
-    ("CC-BY-SA", "commons", r"creative commons attribution share ?alike(?: [1-4] [05])?"),
-    ("CC-BY", "commons", r"creative commons attribution(?: [1-4] [05])?"),
+    ("CC-BY-NC-SA", "commons", rf"creative commons attribution non ?commercial share ?alike{CC_VERSION}"),
+    ("CC-BY-NC-ND", "commons", rf"creative commons attribution non ?commercial no ?deriv(?:ative)?s{CC_VERSION}"),
+    ("CC-BY-NC", "commons", rf"creative commons attribution non ?commercial{CC_VERSION}"),
+    ("CC-BY-SA", "commons", rf"creative commons attribution share ?alike{CC_VERSION}"),
+    ("CC-BY-ND", "commons", rf"creative commons attribution no ?deriv(?:ative)?s{CC_VERSION}"),
+    ("CC-BY", "commons", rf"creative commons attribution{CC_VERSION}"),
 )
 
 #: Ways to name a licence, the surest first, with how sure each is.
 NAMINGS = (
     (r"spdx licen[cs]e identifier {name}", 1.0),
-    (r"licen[cs]ed under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?", 1.0),
-    (r"(?:released|distributed|published|available|provided|made available) under (?:the )?"
-     r"(?:terms of (?:the )?)?{name}(?: licen[cs]e)?", 0.95),
+    (r"licen[cs]ed under (?:the |an? )?(?:terms of (?:the |an? )?)?{name}(?: licen[cs]e)?", 1.0),
+    (r"(?:released|distributed|published|available|provided|made available) under (?:the |an? )?"
+     r"(?:terms of (?:the |an? )?)?{name}(?: licen[cs]e)?", 0.95),
     (r"subject to (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?", 0.9),
     (r"{name} licen[cs]e", 0.8),
     (r"licen[cs]e {name}", 0.7),
 )
 
+#: Every match of a rule holds one of these.
 LICENSING_WORDS = frozenset(
-    b"license licence licensed licenced licenses licences released distributed published available provided subject spdx".split()
+    b"license licence licensed licenced licenses licences released distributed published available provided subject spdx "
+    b"permission permitted redistributions misrepresented distribute copyright copyrighted licensee licensor "
+    b"commons creativecommons affirmer deed stuff jpeg".split()
 )
 
 
@@ -111,13 +120,25 @@ class Rule(NamedTuple):
     score: float
 
 
+def written_rule(label: str, keyword: str, words: str, score: float) -> Rule:
+    """A rule for a row of the signature tables."""
+    words = words.replace("@", "(?: v(?:ersion)?)? ?").replace("license", "licen[cs]e")
+    return Rule(label, keyword.encode(), re.compile(rf"(?<= ){words}(?= )".encode()), score)
+
+
 def signature_rules() -> list[Rule]:
-    """All rules, in order of priority: the surest naming first, then longer names before their parts."""
-    return [
+    """All rules, in order of priority: the surest first, then longer names before their parts."""
+    named = [
         Rule(label, keyword.encode(), re.compile(rf"(?<= ){naming.format(name=name)}(?= )".encode()), score)
         for naming, score in NAMINGS
         for label, keyword, name in LICENCES
     ]
+    return [
+        *(written_rule(*row, 1.0) for row in TEXTS),
+        *named,
+        *(written_rule(*row, 0.9) for row in ADDRESSES),
+        *(written_rule(*row, 0.7) for row in NAMES),
+    ]
 
 
 def detect(words: list[bytes], rules: list[Rule]) -> list[tuple[int, int, str, float]]:

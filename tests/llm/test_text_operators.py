@@ -12,6 +12,8 @@ import pytest
 import xxhash
 
 from phrasescope.llm import byte_bpe, decontamination, licenses, simhash, suffix_dedup, token_files
+from phrasescope.llm.license_signatures import ADDRESSES, NAMES, TEXTS
+from phrasescope.llm.texts import plain_words
 from phrasescope.session import fresh_table_path
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -126,6 +128,50 @@ def test_license_rules_and_base_phrases(make_docs):
     assert not rows[6].found and rows[3].n_words == 0
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including the rights to use, copy and
+sell copies of the Software, and to permit persons to whom the Software is furnished to do so"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in
+binary form must reproduce the above copyright notice. """
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        (f"{MIT_TEXT}, subject to the following conditions:", {"MIT"}),
+        (f'{MIT_TEXT}. THE SOFTWARE IS PROVIDED "AS IS"', {"MIT-0"}),
+        (BSD_TEXT, {"BSD"}),
+        (f"{BSD_TEXT} THIS SOFTWARE IS PROVIDED BY", {"BSD-2-Clause"}),
+        (f"{BSD_TEXT} 3. Neither the name may be used to endorse or promote products derived from this software "
+         f"without permission. THIS SOFTWARE IS PROVIDED BY X. {BSD_TEXT} THIS SOFTWARE IS PROVIDED BY",
+         {"BSD-3-Clause", "BSD-2-Clause"}),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"CC-BY"}),
+        ("licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License", {"CC-BY-NC-ND"}),
+        ("Mozilla Public License Version 2.0", {"MPL-2.0"}),
+        ("redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the "
+         "Free Software Foundation, either version 3 of the License", {"AGPL-3.0"}),
+        ("under the terms of the GNU Lesser General Public Licence as published by the Free Software Foundation; either "
+         "version 2.1 of the License", {"LGPL-2.1"}),
+        ("https://creativecommons.org/licenses/by-sa/4.0/", {"CC-BY-SA"}),
+        ("permission to speak about an apache, a boost and common copyright", set()),
+    ],
+)
+def test_licence_texts_headings_and_headers(text, labels):
+    assert {found[2] for found in licenses.detect(plain_words(text.encode()), licenses.signature_rules())} == labels
+
+
+def test_written_licence_rules_can_run():
+    for label, keyword, pattern in (*TEXTS, *ADDRESSES, *NAMES):
+        words = re.sub(r"\(\?!(.*?)\)", "", pattern)
+        while "(?:" in words:
+            words, before = re.sub(r"\(\?:([^()]*)\)(\?|\{0,400\}\?)?", lambda m: "" if m[2] else m[1], words), words
+            assert words != before
+        words = set(re.split(r"[^a-z0-9]+", re.sub("licenses[?]", "license", words.replace("@", " "))))
+        assert keyword in words, (label, keyword)
+        assert not licenses.LICENSING_WORDS.isdisjoint(word.encode() for word in words), (label, pattern)
+
+
 def test_token_files_read_back_as_written(spark, make_docs, odd_texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = byte_bpe.tokenizer_file(token_files.VOCABULARY_FILE)
