@@ -16,9 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasescope.llm.texts import load_table, map_rows, plain_words, text_bytes
+from phrasescope.llm.texts import load_table, map_rows, plain_words, saved, text_bytes
 
-#: Labelled texts that the model is fitted on at most, those with the smallest hash.
+#: Labelled texts that the model is fitted on at most, those with the smallest hash; toxic texts take up to half.
 SAMPLE_TEXTS = 6_000
 FEATURES = 600
 #: Features must be more frequent in toxic texts by this many standard errors, so that calm words carry no weight.
@@ -42,13 +42,19 @@ def word_features(word: bytes) -> list[bytes]:
 
 
 class SeverityModel:
-    """Proportional-odds model over counts of words and word beginnings."""
+    """Proportional-odds model over counts of words and word beginnings.
 
-    def __init__(self, texts: list[bytes], toxic: np.ndarray) -> None:
-        counts = [Counter(f for word in lower_words(text) for f in word_features(word)) for text in texts]
+    ``toxic_share`` is the share of toxic texts among all, where the given texts hold another.
+    """
+
+    def __init__(self, texts: list[bytes], toxic: np.ndarray, toxic_share: float | None = None) -> None:
+        given = float(toxic.mean()) if len(toxic) else 0.0
+        share = given if toxic_share is None else toxic_share
+        #: How many times more frequent toxic texts are, against others, than in the given texts.
+        self.odds = share * (1 - given) / (given * (1 - share)) if 0 < given < 1 and 0 < share < 1 else 1.0
         present = [Counter(), Counter()]
-        for found, label in zip(counts, toxic, strict=True):
-            present[int(label)].update(found.keys())
+        for text, label in zip(texts, toxic, strict=True):
+            present[int(label)].update({f for word in set(lower_words(text)) for f in word_features(word)})
         sizes = max(1, int((toxic == 0).sum())), max(1, int((toxic == 1).sum()))
 
         def lift(feature: bytes) -> float:
@@ -61,6 +67,8 @@ class SeverityModel:
         common = [feature for feature, n in present[1].items() if n >= 5 and lift(feature) >= LEAST_LIFT]
         best = sorted(common, key=lambda feature: (-lift(feature), feature))[:FEATURES]
         self.number = {feature: n for n, feature in enumerate(best)}
+        # Counted again for the chosen features only: all features of all texts would take much memory.
+        counts = [Counter(f for w in lower_words(text) for f in word_features(w) if f in self.number) for text in texts]
         values = np.array([self.values(found) for found in counts]).reshape(len(texts), -1)
         marks = [f for f in best if present[1][f] > 20 * present[0][f] * sizes[1] / sizes[0] and f.endswith(b" ")]
         marked = np.array([sum(found[f] for f in marks) for found in counts], int).reshape(-1)
@@ -111,6 +119,7 @@ class SeverityModel:
                     counts.update(found)
             total = sum(float(self.weights[n]) * np.log1p(count) for n, count in counts.items())
             chances = self._chances(np.float64(total), self.thresholds)
+            chances = self.odds * chances / (1 + (self.odds - 1) * chances[0])
             return float(chances.sum()), float(chances[0])
 
         return score
@@ -119,10 +128,20 @@ class SeverityModel:
 def fit_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     """A model of a bounded sample of labelled documents (see SAMPLE_TEXTS); equal texts count once."""
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = docs.select("doc_id", text_bytes("text").alias("data")).join(known, "doc_id").select("data", "toxic")
-    chosen = rows.withColumn("hash", F.xxhash64("data")).orderBy("hash", "toxic").limit(SAMPLE_TEXTS).collect()
-    texts = {bytes(row.data): row.toxic for row in chosen}
-    return SeverityModel(list(texts), np.array(list(texts.values()), int))
+    rows = docs.select("doc_id", text_bytes("text").alias("data")).withColumn("hash", F.xxhash64("data"))
+    marked = rows.select("doc_id", "hash").join(known, "doc_id")
+    marked = saved(marked.groupBy("hash").agg(F.max("toxic").alias("toxic"), F.count("*").alias("n")))
+    sizes = {row.toxic: row.n for row in marked.groupBy("toxic").agg(F.sum("n").alias("n")).collect()}
+
+    def first(toxic: int, most: int) -> dict[int, int]:
+        return {row.hash: toxic for row in marked.where(F.col("toxic") == toxic).orderBy("hash").limit(most).collect()}
+
+    chosen = first(1, SAMPLE_TEXTS // 2)
+    chosen |= first(0, SAMPLE_TEXTS - len(chosen))
+    wanted = docs.sparkSession.createDataFrame([(key,) for key in chosen], "hash long")
+    found = rows.join(F.broadcast(wanted), "hash").groupBy("hash").agg(F.min("data").alias("data")).orderBy("hash").collect()
+    toxic = np.array([chosen[row.hash] for row in found], int)
+    return SeverityModel([bytes(row.data) for row in found], toxic, sizes.get(1, 0) / max(1, sum(sizes.values())))
 
 
 def score_severity(

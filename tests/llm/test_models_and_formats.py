@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from phrasescope.llm import chat, language_id, toxicity, vector_search
@@ -70,6 +71,20 @@ def test_toxic_texts_are_graded():
     assert score(b"")[1] < 0.5
 
 
+def test_rare_toxic_labels_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_TEXTS", 200)
+    pick = random.Random(5)
+    # Invented words; "grumbol" stands for an insult. One text in 100 is toxic, and half of the others are copies.
+    texts = [" ".join(pick.choice(["knee", "arm", "bone", "rest"]) for _ in range(12)) for _ in range(2000)]
+    texts[1000:] = ["arm"] * 1000
+    texts[:20] = [f"{text} grumbol" for text in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 20).cast("int").alias("toxic"))
+    rows = toxicity.score_severity(docs, toxicity.fit_severity(docs, labels)).collect()
+    assert {row.doc_id for row in rows if row.toxic} == set(range(20))
+    assert sum(row.toxic_chance for row in rows) == pytest.approx(20, abs=8)
+
+
 def test_nearest_vectors_against_all(spark):
     pick = np.random.default_rng(4)
     vectors = pick.standard_normal((600, 12)) * pick.uniform(0.5, 2, (600, 1))
