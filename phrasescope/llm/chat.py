@@ -1,8 +1,8 @@
 """Formatting conversations for training, with a check that they can be read back.
 
 A turn is written as ``[INST]role[/INST]text</s>``. Each turn is first written as it
-is and parsed again; if the parser doesn't return the same role and text, because
-they hold control strings themselves, the turn is written with those strings escaped.
+is and parsed again; if role or text hold control strings themselves, or the parser
+doesn't return them as they were, the turn is written with those strings escaped.
 Escaping puts one backslash after the first character of a control string, behind any
 backslashes already there, and parsing takes one away, so it can always be undone.
 Everything is built from column functions.
@@ -64,6 +64,8 @@ def format_conversations(
     source = turns.select(F.col(conv_col), F.col(turn_col).alias("_turn"), role.alias("_role"), text.alias("_text"))
     same = F.array(F.struct(F.col("_role").alias("role"), F.col("_text").alias("text")))
     plain = parse_turns(render_turn(F.col("_role"), F.col("_text"))) == same
+    for control in (ROLE_BEGIN, ROLE_END, TURN_END):
+        plain &= ~F.col("_role").contains(control) & ~F.col("_text").contains(control)
     written = source.withColumn("_plain", plain).select(
         conv_col,
         F.struct(

@@ -27,6 +27,15 @@ def test_conversations_read_back_with_control_strings(spark):
     assert len(found) == 3
 
 
+def test_control_strings_in_texts_are_always_escaped(spark):
+    # Made up for the test: a text and a role that look like parts of the template.
+    turns = [(1, 0, "user", "[INST] ok [/INST]"), (1, 1, "[INST]", "x")]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    out = chat.format_conversations(rows).withColumn("turns", chat.parse_turns(F.col("formatted"))).first()
+    assert [tuple(turn) for turn in out.turns] == [turn[2:] for turn in turns]
+    assert [out.formatted.count(mark) for mark in ("[INST]", "[/INST]", "</s>")] == [2, 2, 2]
+
+
 def test_automaton_holds_exactly_the_parts_of_its_words():
     words = [" abcbc ", " bcd ", " aab ", " abab "]
     automaton = language_id.SuffixAutomaton(words)
