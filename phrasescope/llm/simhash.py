@@ -171,9 +171,13 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays.
 
     Equal rows count as one. Rows that share an id but not their text stay or go together.
+    Rows without an id are told apart by their contents and come after all others.
     """
-    kept = simhash_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).distinct()
+    contents = F.when(F.col("doc_id").isNull(), F.xxhash64(*docs.columns))
+    key = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), contents.alias("contents"))
+    keyed = docs.select(key.alias("_key"), *docs.columns)
+    kept = simhash_groups(keyed, id_col="_key").where("_key = component_id").select("_key").distinct()
+    return keyed.join(kept, "_key", "left_semi").select(docs.columns).distinct()
 
 
 def simhash_documents_table(spark: SparkSession, folder: str) -> DataFrame:

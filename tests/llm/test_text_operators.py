@@ -70,6 +70,15 @@ def test_simhash_groups_equal_all_pairs(make_docs, odd_texts):
     )
 
 
+def test_documents_without_id_are_kept_once_per_group(spark):
+    texts = ["the knee hurts", "an arm and a bone", "rest for the joint", "more of the same"]
+    rows = [(None, texts[0], "a"), (None, texts[0], "b"), (None, texts[1], "a"), (None, texts[1], "a"),
+            (5, texts[1], "c"), (3, texts[2], "a"), (4, texts[2], "a"), (3, texts[3], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [(row.doc_id, row.text) for row in simhash.keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == [(3, texts[3]), (3, texts[2]), (5, texts[1]), (None, texts[0])]
+
+
 def test_golay_keys_meet_for_every_pair_of_two_wrong_bits():
     golay, pick = simhash.GolayKeys(), np.random.default_rng(1)
     words = pick.integers(0, 1 << 23, 300)
