@@ -225,6 +225,13 @@ class ChunkedEncoder:
                 pass
         return b"".join(map(self._whole.__getitem__, _CHUNK_STARTS.split(text))) if text else b""
 
+    def encode_after_blank(self, text: str) -> bytes:
+        """Token ids of a blank and ``text``."""
+        try:
+            return b"".join(map(self._after_blank.__getitem__, text.split(" ")))
+        except TypeError:
+            return self.encode(" " + text)
+
 
 class Cache(dict):
     """Values made when first asked for; a full cache starts anew."""
