@@ -52,18 +52,21 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+        held = 0
         for batch in batches:
             groups = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
             for group, text in zip(groups, batch.column(2), strict=True):
                 occurrences, documents = found.setdefault(group, (Counter(), Counter()))
                 seen: set[bytes] = set()
+                held -= len(occurrences)
                 for terms in blocks_of_terms(text.as_py()):
                     occurrences.update(terms)
                     seen.update(terms)
                 documents.update(seen)
-            if sum(len(occurrences) for occurrences, _ in found.values()) > COUNTED_TERMS:
-                yield from counted(found)
-                found = {}
+                held += len(occurrences)
+                if held > COUNTED_TERMS:
+                    yield from counted(found)
+                    found, held = {}, 0
         yield from counted(found)
 
     def counted(found: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
