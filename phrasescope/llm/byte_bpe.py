@@ -225,23 +225,16 @@ class ChunkedEncoder:
                 pass
         return b"".join(map(self._whole.__getitem__, _CHUNK_STARTS.split(text))) if text else b""
 
-    def encode_after_blank(self, text: str) -> bytes:
-        """Token ids of a blank and ``text``."""
-        try:
-            return b"".join(map(self._after_blank.__getitem__, text.split(" ")))
-        except TypeError:
-            return self.encode(" " + text)
-
 
 class Cache(dict):
     """Values made when first asked for; a full cache starts anew."""
 
-    def __init__(self, make: Callable[[Any], Any]) -> None:
+    def __init__(self, make: Callable[[Any], Any], entries: int = CACHE_ENTRIES) -> None:
         super().__init__()
-        self.make = make
+        self.make, self.entries = make, entries
 
     def __missing__(self, key: Any) -> Any:
-        if len(self) >= CACHE_ENTRIES:
+        if len(self) >= self.entries:
             self.clear()
         value = self[key] = self.make(key)
         return value

@@ -12,21 +12,21 @@ Phrases end at word borders, so a word's phrase counts are found once and kept.
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasescope.llm.texts import load_table, map_rows
+from phrasescope.llm.texts import load_table, map_texts
 
 UNKNOWN = "und"
 #: Labelled texts taken for each language at most, and characters taken from each of them.
 SAMPLE_TEXTS = 60
 SAMPLE_TEXT_CHARS = 5_000
 CACHED_WORDS = 400_000
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 
 
 class SuffixAutomaton:
@@ -99,15 +99,15 @@ class LanguageModel:
         # One price for all: pointing into few labelled words is cheap, and such a language would win every text.
         self._bits = max((automaton.bits for automaton in self._automata), default=0.0)
 
-    def word_bits(self, word: str) -> tuple[float, ...]:
-        return tuple(automaton.phrases(word) * self._bits for automaton in self._automata)
+    def phrases(self, word: str) -> tuple[int, ...]:
+        return tuple(automaton.phrases(word) for automaton in self._automata)
 
     def predictor(self) -> Callable[[str | None], tuple[str, float]]:
         """A function that gives the language of a text and how sure it is, from 0 to 1."""
-        known: dict[str, tuple[float, ...]] = {}
+        known: dict[str, tuple[int, ...]] = {}
 
         def predict(text: str | None) -> tuple[str, float]:
-            totals = [0.0] * len(self.languages)
+            phrases = [0] * len(self.languages)
             counts: dict[str, int] = defaultdict(int)
             words = _WORD.findall((text or "").lower())
             if not words or not self.languages:
@@ -115,13 +115,14 @@ class LanguageModel:
             for word in words:
                 counts[word] += 1
             for word, count in counts.items():
-                bits = known.get(word)
-                if bits is None:
+                found = known.get(word)
+                if found is None:
                     if len(known) >= CACHED_WORDS:
                         known.clear()
-                    bits = known[word] = self.word_bits(f" {word} ")
-                for n, value in enumerate(bits):
-                    totals[n] += value * count
+                    found = known[word] = self.phrases(f" {word} ")
+                for n, value in enumerate(found):
+                    phrases[n] += value * count
+            totals = [self._bits * count for count in phrases]
             best = min(range(len(totals)), key=totals.__getitem__)
             weights = sum(2.0 ** max(-60.0, totals[best] - total) for total in totals)
             return self.languages[best], 1.0 / weights
@@ -159,21 +160,19 @@ def sample_texts(labelled: DataFrame, text_col: str, lang_col: str) -> dict[str,
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, carried: Sequence[str] = ("doc_id",), text_col: str = "text"
 ) -> DataFrame:
-    """Language of every whole text: ``id_col``, ``lang_pred`` and ``score``.
+    """Language of every whole text: the columns ``carried`` and a struct ``found`` of ``lang_pred`` and ``score``.
 
     Null texts and texts without letters get ``und`` and score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema[id_col].dataType.simpleString()
 
     def start():
         predict = shared.value.predictor()
-        return lambda key, text: ((key, *predict(text)),)
+        return lambda texts: [predict(text) for text in texts]
 
-    rows = docs.select(id_col, F.col(text_col).cast("string"))
-    return map_rows(rows, start, f"`{id_col}` {kind}, lang_pred string, score double")
+    return map_texts(docs, start, "lang_pred string, score double", list(carried), text_col)
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -190,4 +189,4 @@ def document_languages_table(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, with the mark of those held out from learning."""
     docs = load_table(spark, folder, "documents")
     found = identify_languages(docs, fit_on_documents(docs))
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out().alias("held_out"), "found.*")

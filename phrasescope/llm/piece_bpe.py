@@ -22,7 +22,7 @@ from phrasescope.llm.texts import load_table, map_texts, text_bytes
 MODEL_FILE = "piece_bpe_32k.model"
 #: Stands for a blank inside pieces.
 BLANK = "▁"
-#: Words whose ids are kept; beyond it the collection starts anew.
+#: Words whose ids are kept; beyond it only those of the present texts stay.
 KEPT_WORDS = 400_000
 #: Longer words are unlikely to come again, so they aren't kept.
 KEPT_WORD_CHARS = 64
@@ -90,11 +90,12 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, without begin and end."""
-        split = [_words(text) for text in texts]
+        split = [words_of(text) for text in texts]
         known = self._known
+        words = set().union(*split)
         if len(known) > KEPT_WORDS:
-            known.clear()
-        new = list(set().union(*split).difference(known))
+            self._known = known = {word: known[word] for word in words & known.keys()}
+        new = list(words.difference(known))
         found = dict(zip(new, self.encode_parts([" " + word for word in new]), strict=True)) if new else {}
         if any(len(word) > KEPT_WORD_CHARS for word in new):
             rare = {word: ids for word, ids in found.items() if len(word) > KEPT_WORD_CHARS}
@@ -104,7 +105,7 @@ class PieceEncoder:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
-def _words(text: str) -> list[str]:
+def words_of(text: str) -> list[str]:
     """The words of a text, each without its first blank; the text counts as following a blank."""
     if not text:
         return []

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phrasescope.llm.texts import load_table, saved, stored
+from phrasescope.llm.texts import load_table, saved, small, stored
 
 #: A term must occur in so many documents of its language.
 LEAST_DOCUMENTS = 3
@@ -31,6 +31,8 @@ LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 #: Terms in a range of ids.
 RANGE_TERMS = 1 << 16
+#: Languages whose totals are sent to every task, so that a large one isn't gathered in one task to join them.
+BROADCAST_LANGUAGES = 100_000
 #: Different terms that a task counts before it passes them on, and bytes of text that it splits at a time.
 COUNTED_TERMS = 400_000
 BLOCK_BYTES = 1 << 20
@@ -200,6 +202,7 @@ def audit_sources(docs: DataFrame) -> DataFrame:
     by_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
     kept = by_lang.where(F.col("docs") >= LEAST_DOCUMENTS)
     sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("v"), (F.sum("lang_n") + F.count(F.lit(1))).alias("lang_total"))
+    sizes = small(saved(sizes), BROADCAST_LANGUAGES)
     kept = stored(number_terms(kept.join(sizes, "lang")), "kept_terms")
     used = stored(counts.drop("docs").join(kept.drop("docs"), ["lang", "term"]), "used_terms")
 

@@ -131,3 +131,8 @@ def saved(rows: DataFrame) -> DataFrame:
     """Keep ``rows`` in the shared checkpoint folder, so that no later step computes them again."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint(eager=True)
+
+
+def small(rows: DataFrame, most: int) -> DataFrame:
+    """Stored ``rows``, marked to be sent to every task if there are at most ``most`` of them."""
+    return F.broadcast(rows) if rows.count() <= most else rows

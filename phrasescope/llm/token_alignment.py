@@ -28,17 +28,22 @@ from pyspark.sql import functions as F
 
 from phrasescope.llm import piece_bpe, token_files
 from phrasescope.llm.byte_bpe import tokenizer_file
-from phrasescope.llm.texts import load_table, map_rows, map_texts, saved, stored
+from phrasescope.llm.piece_bpe import BLANK
+from phrasescope.llm.texts import load_table, map_rows, map_texts, saved, small, stored
 
 #: Characters in a range of a long text.
 RANGE_CHARS = 1 << 16
 #: Fragments joined at a time, and rounds that suffice for the longest text a column can hold.
 FAN_IN = 32
 ROUNDS = 3
+#: Words whose ids are kept; beyond it only those of the present texts stay.
+KEPT_WORDS = 100_000
 #: Pairs of ids that are sent to every task to rate its links; more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 #: Places where the byte-level split rule surely begins a new piece.
 _PIECE_START = re.compile(r"(?<=\S)(?=[ \n])|(?<=[A-Za-z぀-ヿ一-鿿])(?=[!-&(-/:-@\[-^{-~、。，！？])")
+#: White space around a blank, which the byte-level split rule may join across it.
+_WIDE_BLANK = re.compile(r"[^\S ] (?:\s|\Z)")
 #: Texts without an alignment have these totals.
 TOTALS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 NO_TOKENS = (0, 0, 0, 0, "", [], [])
@@ -150,8 +155,9 @@ class TextAligner:
     """Aligns the tokens that a byte-level vocabulary and a SentencePiece model give to texts."""
 
     def __init__(self, vocabulary: str, model: bytes) -> None:
-        self._byte_level = token_files.vocabulary_encoder(vocabulary)
+        self._encode_a = token_files.chunk_encoder(vocabulary, KEPT_WORDS)
         self.pieces = piece_bpe.PieceEncoder(model)
+        self._known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
         bytes_a, bytes_b = vocabulary_bytes(vocabulary), self.pieces.token_bytes()
         self._bytes = bytes_a, bytes_b
         self._lengths = tuple(np.array([len(token) for token in tokens], np.int64) for tokens in self._bytes)
@@ -165,15 +171,29 @@ class TextAligner:
             return None
         return Tokens(ids, ends + begin)
 
+    def _learn(self, words: set[str]) -> None:
+        """Makes the ids of both tokenizers known for ``words``, each of which follows a blank."""
+        if len(self._known[0]) > KEPT_WORDS:
+            kept = words & self._known[0].keys()
+            self._known = tuple({word: known[word] for word in kept} for known in self._known)
+        new = list(words.difference(self._known[0]))
+        parts = [" " + word for word in new]
+        self._known[0].update(zip(new, map(self._encode_a, parts), strict=True))
+        self._known[1].update(zip(new, self.pieces.encode_parts(parts) if parts else (), strict=True))
+
     def totals(self, texts: list[str | None]) -> list[tuple]:
         """Counts, groups and links of whole texts (see TOTALS)."""
         found = []
-        for text, packed_b in zip(texts, self.pieces.encode([text or "" for text in texts]), strict=True):
+        split = [piece_bpe.words_of(text or "") for text in texts]
+        self._learn(set().union(*split))
+        ids_a, ids_b = (known.__getitem__ for known in self._known)
+        for text, words in zip(texts, split, strict=True):
             if not text:
                 found.append(NO_TOKENS)
                 continue
-            packed_a, text = self._byte_level.encode_after_blank(text), " " + text
-            a, b = self._tokens(0, packed_a, text), self._tokens(1, packed_b, text)
+            text = " " + text
+            packed_a = self._encode_a(text) if _WIDE_BLANK.search(text) or BLANK in text else b"".join(map(ids_a, words))
+            a, b = self._tokens(0, packed_a, text), self._tokens(1, b"".join(map(ids_b, words)), text)
             whole = a and b and self.aligner.compose(BEGIN, Fragment((a, b)))
             found.append(summary(whole, len(a.ids), len(b.ids)) if whole else NO_TOKENS)
         return found
@@ -208,7 +228,7 @@ class TextAligner:
 
     def range_fragment(self, part_a: str, byte_a: int, part_b: str, byte_b: int) -> tuple[Fragment, int, int] | None:
         """The alignment of one range with its numbers of tokens; None if a part isn't encoded as it stands."""
-        a = self._tokens(0, self._byte_level.encode(part_a), part_a, byte_a)
+        a = self._tokens(0, self._encode_a(part_a), part_a, byte_a)
         b = self._tokens(1, self.pieces.encode_parts([part_b])[0] if part_b else b"", part_b, byte_b)
         return (self.aligner.fragment(a, b), len(a.ids), len(b.ids)) if a and b else None
 
@@ -309,9 +329,7 @@ def link_support(aligned: DataFrame, width: int) -> DataFrame:
 def alignment_strength(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
     """Per document, its tokens, groups and links, and how well the whole corpus supports the links."""
     aligned = stored(align_texts(docs, vocabulary, model), "token_alignment")
-    support = link_support(aligned, piece_bpe.piece_count(model))
-    if support.count() <= BROADCAST_PAIRS:
-        support = F.broadcast(support)
+    support = small(saved(link_support(aligned, piece_bpe.piece_count(model))), BROADCAST_PAIRS)
     links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link"))
     rated = links.select("row", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times")).join(support, "pair")
     per_row = rated.groupBy("row").agg(

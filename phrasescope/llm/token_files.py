@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phrasescope.llm.byte_bpe import SPLIT_PATTERN, Cache, ChunkedEncoder, tokenizer_file
+from phrasescope.llm.byte_bpe import CACHE_ENTRIES, SPLIT_PATTERN, Cache, ChunkedEncoder, tokenizer_file
 from phrasescope.llm.texts import load_table, map_rows
 from phrasescope.session import fresh_table_path, write_table
 
@@ -112,23 +112,28 @@ def byte_characters() -> dict[int, str]:
     return {byte: chr(byte) for byte in printable} | {byte: chr(0x100 + n) for n, byte in enumerate(others)}
 
 
-def vocabulary_encoder(vocabulary: str) -> ChunkedEncoder:
-    """Encodes texts with the model of a byte-level tokenizer file, asking it once for each distinct piece."""
+def chunk_encoder(vocabulary: str, entries: int = CACHE_ENTRIES) -> Callable[[str], bytes]:
+    """Encodes parts of texts with the model of a byte-level tokenizer file, asking it once for each distinct piece."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
     model, splitter = tokenizer.model, tokenizer.pre_tokenizer
     characters, split = byte_characters(), regex.compile(SPLIT_PATTERN)
 
-    pieces = Cache(lambda piece: array("I", [token.id for token in model.tokenize(piece)]).tobytes())
-    latin = Cache(lambda piece: pieces.make(piece.encode().decode("latin-1").translate(characters)))
+    pieces = Cache(lambda piece: array("I", [token.id for token in model.tokenize(piece)]).tobytes(), entries)
+    latin = Cache(lambda piece: pieces.make(piece.encode().decode("latin-1").translate(characters)), entries)
 
     def encode(chunk: str) -> bytes:
         if chunk and max(chunk) > LAST_LATIN:  # newer characters: libraries differ in which are letters
             return b"".join(pieces[piece] for piece, _ in splitter.pre_tokenize_str(chunk))
         return b"".join(map(latin.__getitem__, split.findall(chunk)))
 
-    return ChunkedEncoder(encode)
+    return encode
+
+
+def vocabulary_encoder(vocabulary: str) -> ChunkedEncoder:
+    """Encodes whole texts with the model of a byte-level tokenizer file."""
+    return ChunkedEncoder(chunk_encoder(vocabulary))
 
 
 @lru_cache(maxsize=1)

@@ -52,7 +52,7 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert right.first()[0] > 0.97
     model = language_id.LanguageModel({"en": ["the words"], "de": ["die wörter"]})
     predict = model.predictor()
-    assert predict(None) == predict("12 !") == ("und", 0.0)
+    assert {predict(text) for text in (None, "", "12 !", "½ ²³ ①")} == {("und", 0.0)}
     assert predict("THE WORDS")[0] == "en"
 
 
