@@ -29,9 +29,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language_id.LanguageModel(language_id.sample_texts(docs, "text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify_languages(_with_text(docs), model, id_col="doc")
-    known = found.where("score > 0")
-    return known.select("doc.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = language_id.identify_languages(docs, model, docs.columns).where("found.score > 0")
+    return found.withColumn("lang", F.col("found.lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
