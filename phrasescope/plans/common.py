@@ -22,6 +22,7 @@ from phrasescope.options import ModelOptions
 from phrasescope.session import fresh_table_path, write_table
 from phrasescope.sources.stopwords import DOCUMENT_STOP_WORDS, StopWords, parse_stop_lines
 from phrasescope.sources.tables import distinct_by_key, read_table
+from phrasescope.storage import replace_table
 
 DEFAULT_STOP_LIST = "stop_de"
 
@@ -114,9 +115,13 @@ def default_background_input(spark: SparkSession, tables_dir: str) -> int | None
 
 
 def publish(df: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
-    """Write a job's result table and return it as read back from storage."""
-    path = output_dir or fresh_table_path(df.sparkSession, name)
-    return write_table(df, path)
+    """Write a job's result table and return it as read back from storage.
+
+    In ``output_dir`` it replaces what an earlier run published there
+    (:func:`phrasescope.storage.read_published` reads it); by default each run has a
+    folder of its own.
+    """
+    return replace_table(df, output_dir) if output_dir else write_table(df, fresh_table_path(df.sparkSession, name))
 
 
 def page_texts(spark: SparkSession, tables_dir: str, page_id: int | None) -> DataFrame:

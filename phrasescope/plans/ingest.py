@@ -1,12 +1,8 @@
-"""Ingesting crawled pages: cleaning, versioning by url, and what changed on refetch.
+"""Ingesting crawled pages: cleaning, and what changed on refetch.
 
 * ``ingest_crawl_pages`` reads the raw page table with its declared schema,
   drops redelivered rows, normalises the keyword and sets aside the rows that
   cannot be scored, each with a reason, in a quarantine table.
-* ``latest_page_versions`` keeps the newest fetch of every url. It is built as
-  an upsert: :func:`merge_latest_versions` merges a batch of pages into a page
-  table keyed by url (newer fetch wins), so the table can be kept current batch
-  by batch and reaches the same state whatever the batching.
 * ``new_phrases_on_refetch`` lists, for refetched urls, the phrases the newest
   version has and the previous one lacked.
 """
@@ -67,40 +63,6 @@ def ingest_crawl_pages(
     return publish(result.pages, "clean_pages", output_dir)
 
 
-VERSION_COLUMNS = ("url", "id", "fetched_at", "text", "versions")
-
-
-def merge_latest_versions(
-    state: DataFrame | None, seen: DataFrame | None, batch: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Upsert a batch of pages into a page table keyed by url; the newer fetch wins.
-
-    ``state`` holds ``url, id, fetched_at, text, versions``; ``seen`` the
-    ``url, id`` pairs already counted, so redelivered rows never add a version.
-    Ties on fetch time go to the larger id. Returns the new state and seen set.
-    """
-    rows = batch.select("url", "id", "fetched_at", "text").dropDuplicates(["id"])
-    ids = rows.select("url", "id")
-    new_ids = ids if seen is None else ids.join(seen, ["url", "id"], "left_anti")
-    seen_next = new_ids if seen is None else seen.unionByName(new_ids)
-    candidates = rows if state is None else state.select("url", "id", "fetched_at", "text").unionByName(rows)
-    newest = candidates.groupBy("url").agg(
-        F.max_by(F.struct("id", "fetched_at", "text"), F.struct("fetched_at", "id")).alias("_row")
-    )
-    versions = seen_next.groupBy("url").agg(F.count(F.lit(1)).alias("versions"))
-    state_next = newest.join(versions, "url").select(
-        "url", "_row.id", "_row.fetched_at", "_row.text", F.col("versions").cast("long").alias("versions")
-    )
-    return state_next, seen_next
-
-
-def latest_page_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest fetch of every url (ties: larger id), with the number of distinct versions."""
-    raw = read_table(spark, tables_dir, "crawl_pages")
-    state, _ = merge_latest_versions(None, None, raw)
-    return state
-
-
 def new_phrases_on_refetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per refetched url, the phrases of the newest version that the previous version lacked."""
     pages = read_pages(spark, tables_dir, ("url", "fetched_at"))
@@ -122,11 +84,6 @@ INGESTED_PAGES_SQL = """WITH pages AS (SELECT id, any_value(url) AS url, any_val
 SELECT id, url, site, lower(trim(keyword)) AS keyword, lang, text, fetched_at, ingested_at FROM pages
 WHERE text IS NOT NULL AND len(""" + sql.tokens("text") + """) > 0"""
 
-LATEST_VERSIONS_SQL = """WITH pages AS (SELECT id, any_value(url) AS url, any_value(fetched_at) AS fetched_at, any_value(text) AS text
-  FROM crawl_pages GROUP BY id)
-SELECT url, arg_max(id, (fetched_at, id)) AS id, max(fetched_at) AS fetched_at, arg_max(text, (fetched_at, id)) AS text,
-  count(*)::BIGINT AS versions FROM pages GROUP BY url"""
-
 NEW_REFETCH_PHRASES_SQL = f"""WITH {sql.stop_cte()},
 pages AS MATERIALIZED (SELECT id, any_value(url) AS url, any_value(fetched_at) AS fetched_at, any_value(text) AS text
   FROM crawl_pages GROUP BY id),

@@ -12,6 +12,7 @@ from phrasescope.options import COMPAT
 from phrasescope.plans.common import publish
 from phrasescope.plans.files import read_text_file_lines
 from phrasescope.sources.stopwords import StopWords
+from phrasescope.storage import read_published
 
 STOP = ["und", "die", "hatte", "dort"]
 
@@ -49,5 +50,7 @@ def test_scores_round_trip_through_parquet(spark, scratch):
     back = publish(df, "scores", f"{scratch}/scores")
     assert back.schema == df.schema
     assert sorted(back.collect()) == sorted(df.collect())
-    with pytest.raises(Exception):
-        publish(df, "scores", f"{scratch}/scores")
+    newer = df.where("id = 2")
+    assert publish(newer, "scores", f"{scratch}/scores").collect() == newer.collect()
+    assert read_published(spark, f"{scratch}/scores").collect() == newer.collect()
+    assert publish(df.limit(0), "scores", f"{scratch}/scores").count() == 0

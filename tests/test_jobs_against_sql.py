@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from phrasescope.plans import corpus, documents, files, ingest, learning, pages, split, typed
+from phrasescope.plans import corpus, documents, files, ingest, learning, pages, split, typed, versions
 from phrasescope.streaming import pages as streams
 
 JOBS = {
@@ -65,7 +65,8 @@ JOBS = {
     ),
     "phrase_document_frequency": (corpus.phrase_document_frequency, corpus.PHRASE_DOCUMENT_FREQUENCY_SQL),
     "ingest_crawl_pages": (ingest.ingest_crawl_pages, ingest.INGESTED_PAGES_SQL),
-    "latest_page_versions": (ingest.latest_page_versions, ingest.LATEST_VERSIONS_SQL),
+    "latest_page_versions": (versions.latest_page_versions, versions.LATEST_VERSIONS_SQL),
+    "current_phrase_counts": (versions.current_phrase_counts, versions.CURRENT_PHRASE_COUNTS_SQL),
     "new_phrases_on_refetch": (ingest.new_phrases_on_refetch, ingest.NEW_REFETCH_PHRASES_SQL),
     "tag_precision_at_k": (learning.tag_precision_at_k, learning.TAG_PRECISION_SQL),
     "daily_bigram_counts_stream": (streams.daily_bigram_counts_stream, streams.DAILY_PHRASE_COUNTS_SQL),
@@ -84,6 +85,7 @@ ODD_JOBS = [
     "score_typed_sessions_compat",
     "ingest_crawl_pages",
     "latest_page_versions",
+    "current_phrase_counts",
     "new_phrases_on_refetch",
     "tag_precision_at_k",
 ]
