@@ -71,7 +71,7 @@ class Background:
     def from_corpus(
         cls,
         corpus: DataFrame,
-        stop: StopWords,
+        stop: StopWords | None,
         tokens_col: str = "tokens",
         max_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
         known_small: bool = False,

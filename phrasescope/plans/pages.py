@@ -170,7 +170,7 @@ def rank_pages_typed_background(
     return publish(rank(scores), "rank_pages_typed_background", output_dir)
 
 
-class _ListStopWords(StopWords):
+class ListStopWords(StopWords):
     """Stop words chosen per row by the list named in a column of the row."""
 
     def __init__(self, lists: DataFrame, list_col: str):
@@ -208,7 +208,7 @@ def score_pages_language_stop_words(
     pages = pages.select(
         "id", "tokens", F.when(F.col("_known"), F.col("_lang")).otherwise(F.lit("*")).alias("stop_list")
     )
-    stop = _ListStopWords(stop_table, "stop_list")
+    stop = ListStopWords(stop_table, "stop_list")
     scored = score_documents(pages, ["id", "stop_list"], bg, stop, DEFAULT)
     summary = scored.summary.drop("stop_list")
     return publish(rank(summary), "score_pages_language_stop_words", output_dir)

@@ -85,13 +85,6 @@ class StopWords:
             self._checked = True
         return self._inline
 
-    def is_stop(self, col: str) -> "F.Column":
-        """A predicate column, available when the stop set is small enough to inline."""
-        terms = self._inline_terms()
-        if terms is None:
-            raise ValueError("stop set too large to inline; use keep()")
-        return F.col(col).isin(terms) if terms else F.lit(False)
-
     def keep(self, df: DataFrame, *cols: str) -> DataFrame:
         """Rows of ``df`` in which none of ``cols`` is a stop word."""
         terms = self._inline_terms()
@@ -103,13 +96,27 @@ class StopWords:
                 clause = ~F.col(c).isin(terms)
                 cond = clause if cond is None else cond & clause
             return df.where(cond)
-        stop = self.terms().select(F.col("word").alias("_stop"))
-        if stop.limit(self.max_broadcast + 1).count() <= self.max_broadcast:
-            stop = F.broadcast(stop)
+        stop = self._joined_terms()
         for c in cols:
             df = df.join(stop, F.col(c) == F.col("_stop"), "left_anti")
         return df
 
+    def blank(self, df: DataFrame, *cols: str) -> DataFrame:
+        """All rows of ``df``, with null in place of every stop word in ``cols``."""
+        terms = self._inline_terms()
+        if terms is not None:
+            return df.withColumns({c: F.when(~F.col(c).isin(terms), F.col(c)) for c in cols}) if terms else df
+        stop = self._joined_terms()
+        for c in cols:
+            joined = df.join(stop, F.col(c) == F.col("_stop"), "left")
+            df = joined.withColumn(c, F.when(F.col("_stop").isNull(), F.col(c))).drop("_stop")
+        return df
+
+    def _joined_terms(self) -> DataFrame:
+        """The terms as column ``_stop``, broadcast if their number is small."""
+        stop = self.terms().select(F.col("word").alias("_stop"))
+        return F.broadcast(stop) if stop.limit(self.max_broadcast + 1).count() <= self.max_broadcast else stop
+
 
 def keep_by_list(df: DataFrame, stop: DataFrame, list_col: str, *cols: str, max_rows: int = 1_000_000) -> DataFrame:
     """Drop rows whose ``cols`` are stop words of the list named in ``list_col``.

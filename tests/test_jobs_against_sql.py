@@ -15,7 +15,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from phrasescope.plans import corpus, documents, files, ingest, learning, pages, split, typed, versions
+from phrasescope.plans import (
+    backgrounds, corpus, documents, files, ingest, learning, pages, split, terms, typed, versions,
+)
 from phrasescope.streaming import pages as streams
 
 JOBS = {
@@ -67,6 +69,8 @@ JOBS = {
     "ingest_crawl_pages": (ingest.ingest_crawl_pages, ingest.INGESTED_PAGES_SQL),
     "latest_page_versions": (versions.latest_page_versions, versions.LATEST_VERSIONS_SQL),
     "current_phrase_counts": (versions.current_phrase_counts, versions.CURRENT_PHRASE_COUNTS_SQL),
+    "phrases_any_length": (terms.phrases_any_length, terms.PHRASES_ANY_LENGTH_SQL),
+    "keyword_background_phrases": (backgrounds.keyword_background_phrases, backgrounds.FREQUENT_PHRASE_BACKGROUND_SQL),
     "new_phrases_on_refetch": (ingest.new_phrases_on_refetch, ingest.NEW_REFETCH_PHRASES_SQL),
     "tag_precision_at_k": (learning.tag_precision_at_k, learning.TAG_PRECISION_SQL),
     "daily_bigram_counts_stream": (streams.daily_bigram_counts_stream, streams.DAILY_PHRASE_COUNTS_SQL),
@@ -86,6 +90,7 @@ ODD_JOBS = [
     "ingest_crawl_pages",
     "latest_page_versions",
     "current_phrase_counts",
+    "phrases_any_length",
     "new_phrases_on_refetch",
     "tag_precision_at_k",
 ]
