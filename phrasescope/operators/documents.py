@@ -155,10 +155,7 @@ def score_documents(
     keys; default: the distinct keys of ``documents``).
 
     ``one_row_per_key`` says every document is a single row (a page, a typed
-    text): its word counts are then looked up in a per-document map joined on
-    the key alone, so a table partitioned by the key is scored without further
-    shuffles. Documents of many rows (files) use joins on ``(key, word)``,
-    which spread a very large document over many tasks.
+    text), for which the default profile reads every input once.
     """
     keys = list(keys)
     rows = token_rows(documents, keys, tokens_col)
@@ -206,8 +203,6 @@ def score_documents(
                 match_text_col,
                 own_phrases=fg_bi,
                 shared_phrases=background.bigrams,
-                shared_is_small=background.small,
-                per_key_maps=one_row_per_key,
             )
         aligned = (
             matched.join(fg_bi, [*keys, "w1", "w2"], "left")

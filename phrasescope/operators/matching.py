@@ -2,29 +2,26 @@
 
 Whole-word matching is a plain equi-join on a text's own bigrams. Substring
 matching — does ``"w1 w2"`` occur anywhere in the raw text, even inside longer
-words — is also turned into an equi-join, so no text is ever compared with
-every phrase:
+words — is a chain of equi-joins, too, so no text is ever compared with every phrase:
 
 A phrase holds exactly one space and its words hold none. It occurs in a text
 if and only if, at some space of the text, the chunk left of that space ends
 with ``w1`` and the chunk right of it starts with ``w2`` (chunks being the
-pieces of the text split at single spaces). Each phrase is keyed by the last
-three characters of ``w1`` and the first three of ``w2``; each adjacent chunk
-pair emits the up to nine keys made of its 1-3 character suffixes and prefixes.
-Rows that meet on a key are confirmed with ``endswith`` / ``startswith``.
-Work is linear in the text length.
+pieces of the text split at single spaces). A word index lists, for every distinct
+chunk, the first words it ends with, and another the second words it starts with. Both
+are found by exact equality, as chunks are cut to the lengths that such words have.
+The pairs that two neighbouring chunks allow are then looked up among the phrases, so
+the work grows in step with the text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_CHARS = 3
-
-
 def chunk_pairs(texts: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:
     """Adjacent non-empty chunk pairs ``keys..., l, r`` of each text split at single spaces."""
     keys = list(keys)
@@ -39,28 +36,18 @@ def chunk_pairs(texts: DataFrame, keys: Sequence[str], text_col: str) -> DataFra
     return pairs.where((F.length("l") > 0) & F.col("r").isNotNull() & (F.length("r") > 0))
 
 
-def _could_be_in_token(piece: str) -> F.Column:
-    """False for text no phrase word can contain: upper case, punctuation or white space.
-
-    Phrase words are normalised tokens, so a chunk suffix or prefix holding such
-    a character can never equal a phrase key; dropping those keys early keeps
-    the join input small.
-    """
-    return (F.col(piece) == F.lower(F.col(piece))) & ~F.col(piece).rlike(r"[\p{P}\s]")
-
-
-def _pair_keys(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    a = F.explode(F.sequence(F.lit(1), F.least(F.length("l"), F.lit(_KEY_CHARS)))).alias("a")
-    with_a = pairs.select(*keys, "l", "r", a).withColumn("_s", F.expr("right(l, a)")).where(_could_be_in_token("_s"))
-    b = F.explode(F.sequence(F.lit(1), F.least(F.length("r"), F.lit(_KEY_CHARS)))).alias("b")
-    with_b = with_a.select(*keys, "l", "r", "_s", b).withColumn("_p", F.expr("left(r, b)"))
-    return with_b.where(_could_be_in_token("_p")).select(*keys, "l", "r", "_s", "_p")
+def _could_be_in_token(char: F.Column) -> F.Column:
+    """False for characters that no phrase word holds: upper case, punctuation and white space."""
+    return (char == F.lower(char)) & ~char.rlike(r"[\p{P}\s]")
 
 
-def _phrase_keys(phrases: DataFrame) -> DataFrame:
-    return phrases.withColumn("_s", F.expr(f"right(w1, {_KEY_CHARS})")).withColumn(
-        "_p", F.expr(f"left(w2, {_KEY_CHARS})")
-    )
+def _word_index(chunks: DataFrame, words: DataFrame, chunk: str, word: str, side: str) -> DataFrame:
+    """``chunk, word`` for every word found at one ``side`` (``left`` or ``right``) of a chunk."""
+    lengths = words.agg(F.collect_set(F.length(word)).alias("_lengths"))
+    # One row: the different lengths of the words.
+    sized = chunks.select(chunk).distinct().crossJoin(F.broadcast(lengths))
+    cut = sized.select(chunk, F.explode(F.expr(f"filter(_lengths, n -> n <= length({chunk}))")).alias("_n"))
+    return cut.select(chunk, F.expr(f"{side}({chunk}, _n)").alias(word)).join(words, word)
 
 
 def substring_matches(
@@ -69,54 +56,26 @@ def substring_matches(
     text_col: str,
     own_phrases: DataFrame | None = None,
     shared_phrases: DataFrame | None = None,
-    shared_is_small: bool = True,
-    per_key_maps: bool = False,
 ) -> DataFrame:
     """Distinct ``keys..., w1, w2`` where ``"w1 w2"`` is a substring of the text.
 
     ``own_phrases`` (``keys..., w1, w2``) are tested against their own text only;
-    ``shared_phrases`` (``w1, w2``) against every text. The shared list is
-    broadcast only when the caller has bounded its size. With ``per_key_maps``
-    (texts of one row each) a text's own phrases are gathered into one map from
-    key to phrases and joined on the text key alone, so rows partitioned by the
-    key are not shuffled again (unless the session already co-partitions joins on
-    a subset of their keys, when the direct join is used).
+    ``shared_phrases`` (``w1, w2``) against every text.
     """
     keys = list(keys)
-    pk = _pair_keys(chunk_pairs(texts, keys, text_col), keys)
-    confirm = F.col("l").endswith(F.col("w1")) & F.col("r").startswith(F.col("w2"))
-    found = []
-    # When the session lets a join on (key, suffix, prefix) reuse a partitioning
-    # by the key alone, the direct hash join already avoids the shuffle and is cheaper.
-    co_partition_on_key = (
-        texts.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true").lower() == "false"
-    )
-    if own_phrases is not None and per_key_maps and not co_partition_on_key:
-        key_text = F.concat_ws(" ", "_s", "_p")
-        per_key = _phrase_keys(own_phrases.select(*keys, "w1", "w2")).groupBy(*keys, "_s", "_p").agg(
-            F.collect_list(F.struct("w1", "w2")).alias("_c")
-        )
-        maps = per_key.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(key_text, "_c"))).alias("_m"))
-        looked_up = pk.join(maps.hint("shuffle_hash"), keys).select(
-            *keys, "l", "r", F.explode(F.try_element_at("_m", key_text)).alias("_p2")
-        )
-        candidates = looked_up.select(*keys, "l", "r", F.col("_p2.w1").alias("w1"), F.col("_p2.w2").alias("w2"))
-        found.append(candidates.where(confirm).select(*keys, "w1", "w2"))
-    elif own_phrases is not None:
-        # A text's own phrases are far fewer than its keyed chunk pairs: hash them, no sort.
-        own = _phrase_keys(own_phrases.select(*keys, "w1", "w2")).hint("shuffle_hash")
-        found.append(pk.join(own, [*keys, "_s", "_p"]).where(confirm).select(*keys, "w1", "w2"))
-    if shared_phrases is not None:
-        shared = _phrase_keys(shared_phrases.select("w1", "w2"))
-        if shared_is_small:
-            shared = F.broadcast(shared)
-        found.append(pk.join(shared, ["_s", "_p"]).where(confirm).select(*keys, "w1", "w2"))
-    if not found:
+    pairs = chunk_pairs(texts, keys, text_col)
+    pairs = pairs.where(_could_be_in_token(F.right("l", F.lit(1))) & _could_be_in_token(F.left("r", F.lit(1)))).distinct()
+    lists = [(phrases, on) for phrases, on in ((own_phrases, keys), (shared_phrases, [])) if phrases is not None]
+    if not lists:
         raise ValueError("no phrases to match")
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+    words = reduce(DataFrame.unionByName, [phrases.select("w1", "w2") for phrases, _ in lists])
+    ends = _word_index(pairs, words.select("w1").distinct(), "l", "w1", "right")
+    starts = _word_index(pairs, words.select("w2").distinct(), "r", "w2", "left")
+    possible = pairs.join(ends, "l").join(starts, "r").select(*keys, "w1", "w2").distinct()
+    for n, (phrases, on) in enumerate(lists):
+        listed = phrases.select(*on, "w1", "w2").distinct().withColumn(f"_list{n}", F.lit(True))
+        possible = possible.join(listed, [*on, "w1", "w2"], "left")
+    return possible.where(F.coalesce(*[F.col(f"_list{n}") for n in range(len(lists))])).select(*keys, "w1", "w2")
 
 
 def whole_word_matches(bigrams: DataFrame, phrases: DataFrame, keys: Sequence[str]) -> DataFrame:

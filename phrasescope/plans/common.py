@@ -93,11 +93,27 @@ def default_keyword(spark: SparkSession, tables_dir: str) -> str | None:
     return row["k"] if row else None
 
 
+def first_with_pair(rows: DataFrame, key: str, text_col: str, at_once: int = 64) -> int | None:
+    """The smallest ``key`` with a text of at least two tokens.
+
+    Keys are tried in order, ever more at once, until one fits. Texts are read and
+    tokenized only for the keys tried.
+    """
+    tried = rows
+    while True:
+        keys = [row[0] for row in tried.select(key).distinct().orderBy(key).limit(at_once).collect()]
+        if not keys:
+            return None
+        here = rows.where(F.col(key).between(keys[0], keys[-1]) & (F.size(tokenize(text_col)) >= 2))
+        found = here.agg(F.min(key)).first()[0]
+        if found is not None:
+            return found
+        tried, at_once = rows.where(F.col(key) > keys[-1]), min(at_once * 16, 1 << 18)
+
+
 def default_background_page(spark: SparkSession, tables_dir: str) -> int | None:
     """The smallest page id whose text has at least two tokens."""
-    raw = read_table(spark, tables_dir, "crawl_pages").select("id", "text")
-    row = raw.where(F.size(tokenize("text")) >= 2).agg(F.min("id").alias("id")).first()
-    return row["id"] if row else None
+    return first_with_pair(read_table(spark, tables_dir, "crawl_pages"), "id", "text")
 
 
 def default_background_file(spark: SparkSession, tables_dir: str) -> int | None:

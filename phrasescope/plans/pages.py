@@ -15,6 +15,8 @@ broadcast of at most 20 words; the global rank adds one range shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from phrasescope.plans.common import (
     default_background_input,
     default_background_page,
     file_lines,
+    first_with_pair,
     page_texts,
     publish,
     read_pages,
@@ -37,6 +40,7 @@ from phrasescope.plans.common import (
     typed_text,
 )
 from phrasescope.sources.stopwords import StopWords, keep_by_list
+from phrasescope.sources.tables import read_table
 
 
 def _score_pages(
@@ -119,6 +123,15 @@ def explain_page_scores(spark: SparkSession, tables_dir: str, only_ids: DataFram
     return phrases.select("id", "phrase", "fg_count", "bg_count", "phraseness", "informativeness", "score")
 
 
+def explain_page_scores_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases behind every page's compat score: those found as substrings of its raw text.
+
+    A page has as many rows as its ``matched`` says, and their mean score is its score.
+    """
+    phrases = keyword_page_scores(spark, tables_dir, COMPAT).phrases
+    return phrases.select("id", "phrase", "fg_count", "bg_count", "phraseness", "informativeness", "score")
+
+
 def top_phrases_per_page(
     spark: SparkSession, tables_dir: str, k: int = 5, only_ids: DataFrame | None = None
 ) -> DataFrame:
@@ -170,6 +183,38 @@ def rank_pages_typed_background(
     return publish(rank(scores), "rank_pages_typed_background", output_dir)
 
 
+def rank_pages_chosen_backgrounds_compat(
+    spark: SparkSession,
+    tables_dir: str,
+    page_id: int | None = None,
+    file_id: int | None = None,
+    input_id: int | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Every page ranked under the compat rules against a page, a text file and a typed text.
+
+    By default each background is the first with two tokens in a text or line. An absent
+    id or a null text is an empty background. ``rank`` counts from 1 for each background.
+    """
+    typed = read_table(spark, tables_dir, "typed_inputs").where("side = 'bg'")
+    page_id = default_background_page(spark, tables_dir) if page_id is None else page_id
+    file_id = first_with_pair(read_table(spark, tables_dir, "article_lines"), "file_id", "value") if file_id is None else file_id
+    input_id = first_with_pair(typed, "input_id", "text") if input_id is None else input_id
+    no_lines = file_lines(spark, tables_dir).limit(0)
+    chosen = {
+        "page": (page_id, page_texts(spark, tables_dir, page_id)),
+        "file": (file_id, no_lines if file_id is None else file_lines(spark, tables_dir, file_id)),
+        "typed": (input_id, typed_text(spark, tables_dir, input_id)),
+    }
+    stop = stop_words(spark, tables_dir, COMPAT)
+    ranked = []
+    for name, (key, texts) in chosen.items():
+        scores = _score_pages(spark, tables_dir, single_text_background(texts, stop), stop, COMPAT).summary
+        labels = F.lit(name).alias("background"), F.lit(key).cast("long").alias("bg_id")
+        ranked.append(global_rank(scores, [F.desc(F.round("score", 12)), F.asc("id")]).select(*labels, "id", "score", "matched", "rank"))
+    return publish(reduce(DataFrame.unionByName, ranked), "rank_pages_chosen_backgrounds_compat", output_dir)
+
+
 class ListStopWords(StopWords):
     """Stop words chosen per row by the list named in a column of the row."""
 
@@ -217,8 +262,10 @@ def score_pages_language_stop_words(
 __all__ = [
     "crawl_keyword_background",
     "explain_page_scores",
+    "explain_page_scores_compat",
     "export_page_scores",
     "keyword_page_scores",
+    "rank_pages_chosen_backgrounds_compat",
     "rank_pages_file_background",
     "rank_pages_keyword_background",
     "rank_pages_keyword_background_compat",
@@ -262,15 +309,21 @@ PAGE_RANKING_COMPAT_SQL = (
 )
 
 
-def _page_ranking_sql(background: str) -> str:
+PAGE_PHRASES_COMPAT_SQL = PAGE_RANKING_COMPAT_SQL.rsplit("\nSELECT b.id", 1)[0] + (
+    "\nSELECT id, phrase, fg_count, bg_count, phraseness, informativeness, score FROM doc_phrases"
+)
+
+
+def _page_ranking_sql(background: str, compat: bool = False) -> str:
     """Reference SQL of page ranking against a background given as ``bg_src(text)`` rows."""
     parts = [
-        sql.stop_cte(),
+        sql.stop_cte(substring=compat),
         sql.distinct_pages_cte(),
         background,
         sql.ngram_ctes("pg", "pages", "id", "text"),
         sql.ngram_ctes("bg", "bg_src", "", "text"),
-        sql.document_model_ctes("pg", "id"),
+        "raw AS MATERIALIZED (SELECT id, text AS match_text FROM pages WHERE text IS NOT NULL)",
+        sql.document_model_ctes("pg", "id", compat=compat, match_source="raw"),
     ]
     return "WITH " + ",\n".join(parts) + "\n" + sql.ranked_select("pages", "id")
 
@@ -289,6 +342,18 @@ PAGE_RANKING_TYPED_BACKGROUND_SQL = _page_ranking_sql(
     "(SELECT min(input_id) FROM typed_inputs WHERE side = 'bg' AND text IS NOT NULL))"
 )
 
+#: For each kind of background, the compat ranking against the first one with two tokens.
+CHOSEN_BACKGROUND_COMPAT_SQL = {
+    kind: _page_ranking_sql(f"bg_src AS MATERIALIZED ({texts})", compat=True)
+    for kind, texts in {
+        "page": f"SELECT text FROM pages WHERE id = (SELECT min(id) FROM crawl_pages WHERE len({sql.tokens('text')}) >= 2)",
+        "file": "SELECT DISTINCT line_no, value AS text FROM article_lines WHERE file_id = "
+        f"(SELECT min(file_id) FROM article_lines WHERE len({sql.tokens('value')}) >= 2)",
+        "typed": "SELECT text FROM typed_inputs WHERE input_id = "
+        f"(SELECT min(input_id) FROM typed_inputs WHERE side = 'bg' AND len({sql.tokens('text')}) >= 2)",
+    }.items()
+}
+
 PAGE_PHRASES_SQL = PAGE_RANKING_SQL.rsplit("\nSELECT b.id", 1)[0] + (
     "\nSELECT id, phrase, fg_count, bg_count, phraseness, informativeness, score FROM doc_phrases"
 )

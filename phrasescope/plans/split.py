@@ -124,7 +124,7 @@ def match_phrases_compat(spark: SparkSession, tables_dir: str, keyword: str | No
     """Compat matching: phrases as case-sensitive substrings of the raw page text."""
     pages = read_pages(spark, tables_dir, ("text",), tokens=False)
     phrases = keyword_model(spark, tables_dir, keyword, COMPAT).scores.select("w1", "w2")
-    found = substring_matches(pages, ["id"], "text", shared_phrases=phrases, shared_is_small=False)
+    found = substring_matches(pages, ["id"], "text", shared_phrases=phrases)
     return found.select("id", F.concat_ws(" ", "w1", "w2").alias("phrase"))
 
 

@@ -18,12 +18,15 @@ import pytest
 from phrasescope.plans import (
     backgrounds, corpus, documents, files, ingest, learning, pages, split, terms, typed, versions,
 )
+from phrasescope.plans.common import first_with_pair
+from phrasescope.sources.tables import read_table
 from phrasescope.streaming import pages as streams
 
 JOBS = {
     "rank_pages_keyword_background": (pages.rank_pages_keyword_background, pages.PAGE_RANKING_SQL),
     "rank_pages_keyword_background_compat": (pages.rank_pages_keyword_background_compat, pages.PAGE_RANKING_COMPAT_SQL),
     "explain_page_scores": (pages.explain_page_scores, pages.PAGE_PHRASES_SQL),
+    "explain_page_scores_compat": (pages.explain_page_scores_compat, pages.PAGE_PHRASES_COMPAT_SQL),
     "top_phrases_per_page": (pages.top_phrases_per_page, pages.TOP_PAGE_PHRASES_SQL),
     "rank_pages_page_background": (pages.rank_pages_page_background, pages.PAGE_RANKING_PAGE_BACKGROUND_SQL),
     "rank_pages_file_background": (pages.rank_pages_file_background, pages.PAGE_RANKING_FILE_BACKGROUND_SQL),
@@ -154,3 +157,24 @@ def test_job_matches_sql(spark, small_tables, small_duck, name):
 def test_job_matches_sql_on_odd_rows(spark, odd_tables, name):
     job, statement = JOBS[name]
     assert_same(_duck(odd_tables).sql(statement).df(), job(spark, odd_tables).toPandas())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_compat_ranking_against_chosen_backgrounds(spark, data_dir, folder):
+    tables = os.path.join(data_dir, folder)
+    found = pages.rank_pages_chosen_backgrounds_compat(spark, tables).toPandas()
+    assert set(found.background) == set(pages.CHOSEN_BACKGROUND_COMPAT_SQL)
+    for background, statement in pages.CHOSEN_BACKGROUND_COMPAT_SQL.items():
+        expected = _duck(tables).sql(statement).df()
+        own = found[found.background == background]
+        assert own.bg_id.nunique() == 1 and sorted(own["rank"]) == list(range(1, len(own) + 1))
+        assert_same(expected.drop(columns="rank"), own.drop(columns=["background", "bg_id", "rank"]))
+
+
+def test_no_background_has_two_tokens(spark, small_tables):
+    found = pages.rank_pages_chosen_backgrounds_compat(spark, small_tables, page_id=-1, file_id=-1, input_id=-1)
+    assert found.select("background", "bg_id").distinct().count() == 3
+    nothing = read_table(spark, small_tables, "typed_inputs").where("text IS NULL")
+    assert first_with_pair(nothing, "input_id", "text") is None
+    texts = spark.createDataFrame([(n, "one" if n < 150 else "one two") for n in range(200)], "k long, t string")
+    assert first_with_pair(texts, "k", "t") == 150

@@ -23,8 +23,6 @@ def test_substring_matches_equal_brute_force(spark):
     shared = spark.createDataFrame(phrases, "w1 string, w2 string")
     own_df = spark.createDataFrame(own, "id long, w1 string, w2 string")
     got = {tuple(r) for r in substring_matches(df, ["id"], "text", own_phrases=own_df, shared_phrases=shared).collect()}
-    mapped = substring_matches(df, ["id"], "text", own_phrases=own_df, shared_phrases=shared, per_key_maps=True)
-    assert {tuple(r) for r in mapped.collect()} == got
     expected = set()
     for i, t in texts:
         if t is None:
@@ -36,6 +34,5 @@ def test_substring_matches_equal_brute_force(spark):
             if j == i and f"{w1} {w2}" in t:
                 expected.add((i, w1, w2))
     assert got == expected
-    # The same with a background list that is not broadcast.
-    unbounded = substring_matches(df, ["id"], "text", shared_phrases=shared, shared_is_small=False)
-    assert {tuple(r) for r in unbounded.collect()} == {e for e in expected if (e[1], e[2]) in set(phrases)}
+    unshared = substring_matches(df, ["id"], "text", own_phrases=own_df)
+    assert {tuple(r) for r in unshared.collect()} == {e for e in expected if e in {(i, w1, w2) for i, w1, w2 in own}}
