@@ -51,14 +51,6 @@ def phrase(w1: Column | str, w2: Column | str) -> Column:
     return F.concat_ws(" ", _col(w1), _col(w2))
 
 
-def phrase_first_word(p: Column | str) -> Column:
-    return F.split_part(_col(p), F.lit(" "), F.lit(1))
-
-
-def phrase_second_word(p: Column | str) -> Column:
-    return F.split_part(_col(p), F.lit(" "), F.lit(2))
-
-
 def normalize_tag(tag: Column | str) -> Column:
     """An editor tag compared with phrases: trimmed, lowercased, inner blank runs collapsed."""
     return F.regexp_replace(F.lower(F.trim(_col(tag))), r"\s+", " ")
