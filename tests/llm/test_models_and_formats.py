@@ -111,3 +111,42 @@ def test_nearest_vectors_against_all(spark):
         assert sorted(mine) == list(range(1, 21))
         hits += len(set(best.tolist()) & set(mine.values()))
     assert len(found) == 600 and hits / 600 > 0.9
+
+
+def test_nearest_vectors_in_many_cells_with_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "VECTOR_BLOCK", 100)
+    pick = np.random.default_rng(5)
+    centres = pick.standard_normal((12, 16)) * 4
+    vectors = centres[np.arange(1200) % 12] + pick.standard_normal((1200, 16)) * 0.2
+    vectors[400:800] = vectors[400]  # more copies of one vector than a block holds
+    rows = [(n, [float(x) for x in v]) for n, v in enumerate(vectors)] * 2 + [(2000, [1.0, 2.0]), (2020, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 20 == 0).collect()
+    hits = 0
+    for query in range(0, 1200, 20):
+        scores = (vectors * vectors[query]).sum(axis=1)
+        scores[query] = -np.inf
+        best = np.lexsort((np.arange(1200), -scores))[:20]
+        mine = {r.rank: r.vec_id for r in found if r.query_id == query}
+        assert sorted(mine) == list(range(1, 21)) and len(set(mine.values())) == 20
+        hits += len(set(best.tolist()) & set(mine.values()))
+    assert len(found) == 1200 and hits / 1200 > 0.9
+
+
+def test_queries_go_only_to_cells_that_may_hold_neighbours(monkeypatch):
+    monkeypatch.setattr(vector_search, "VECTOR_BLOCK", 50)
+    pick = np.random.default_rng(6)
+    centres = pick.standard_normal((20, 16))
+    centres /= np.sqrt((centres**2).sum(axis=1))[:, None]
+    vectors = centres[np.arange(2000) % 20] + pick.standard_normal((2000, 16)) * 0.01
+    ids, longest = np.arange(2000), np.sqrt((vectors**2).sum(axis=1).max())
+    cells = vector_search.Cells(ids, vectors, longest, 2000)
+    query, block, _ = cells.blocks_for(ids[:100], vectors[:100], 20, vector_search.chi_square_quantile(0.98))
+    assert cells.count >= 40 and len(block) < 100 * cells.count / 3
+    assert set(cells.block_of(ids, vectors)) <= set(range(cells.count)) and set(query) == set(range(100))
+
+
+def test_nearest_vectors_of_an_empty_table(spark):
+    table = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 20 == 0)
+    assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.count() == 0
