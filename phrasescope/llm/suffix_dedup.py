@@ -31,6 +31,8 @@ ANCHOR_BYTES = 50
 BLOCK = 1 << 20
 #: Different stretches with one anchor that a single bucket task settles; more are dealt to several.
 STRETCHES_PER_SHARE = 20_000
+#: Stretches that make up at least one part in so many of all stretches count as frequent; there can't be more kinds.
+FREQUENT_KINDS = 1_000
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -166,8 +168,15 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     contents = stored(found.groupBy("anchor", "content").agg(F.count("*").alias("n"), one), "stretch_contents")
     shared = contents.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     # A content hash covers the whole stretch and its anchor's place in it.
-    again = contents.where("n > 1").select("content").distinct()
-    whole = found.select("content", "text_id", "first", "last").join(again, "content").drop("content")
+    key = ["anchor", "content"]
+    places = found.select(*key, "text_id", "first", "last")
+    total = contents.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") * FREQUENT_KINDS >= total
+    again = contents.where("n > 1")
+    # Places of the most frequent stretches are found where they are, so that none of them fills a task.
+    known = F.broadcast(again.where(frequent).select(key))
+    rare = places.join(known, key, "left_anti").join(again.where(~frequent).select(key), key)
+    whole = places.join(known, key).unionByName(rare).drop(*key)
 
     open_ = contents.join(shared, "anchor").select("one.*", (F.col("n") == 1).alias("single"), "kinds")
     wanted = open_.groupBy("text_id").agg(F.collect_list(F.struct("first", "last", "place", "single", "kinds")).alias("cuts"))
