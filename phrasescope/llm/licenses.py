@@ -112,6 +112,8 @@ LICENSING_WORDS = frozenset(
     b"commons creativecommons affirmer deed stuff jpeg".split()
 )
 
+_ATTACHED_VERSION = re.compile(rb"v?[0-9]+$")
+
 
 class Rule(NamedTuple):
     label: str
@@ -145,7 +147,10 @@ def detect(words: list[bytes], rules: list[Rule]) -> list[tuple[int, int, str, f
     """Detections that no earlier or longer one contains: first word, end, label and score."""
     if LICENSING_WORDS.isdisjoint(words):
         return []
-    present = {rule.keyword for rule in rules}.intersection(words)
+    # A short name may have its version attached, as in "lgplv3".
+    distinct = set(words)
+    distinct |= {_ATTACHED_VERSION.sub(b"", word) for word in distinct if word[-1:].isdigit()}
+    present = {rule.keyword for rule in rules}.intersection(distinct)
     if not present:
         return []
     text = b" " + b" ".join(words) + b" "
