@@ -20,6 +20,8 @@ from phrasescope.llm.texts import load_table, map_rows, plain_words, saved, text
 
 #: Labelled texts that the model is fitted on at most, those with the smallest hash; toxic texts take up to half.
 SAMPLE_TEXTS = 6_000
+#: A longer text teaches with its first part only; scores always cover whole texts.
+SAMPLE_BYTES = 20_000
 FEATURES = 600
 #: Features must be more frequent in toxic texts by this many standard errors, so that calm words carry no weight.
 LEAST_LIFT = 4.0
@@ -69,7 +71,7 @@ class SeverityModel:
         self.number = {feature: n for n, feature in enumerate(best)}
         # Counted again for the chosen features only: all features of all texts would take much memory.
         counts = [Counter(f for w in lower_words(text) for f in word_features(w) if f in self.number) for text in texts]
-        values = np.array([self.values(found) for found in counts]).reshape(len(texts), -1)
+        values = np.array([self.values(found) for found in counts]).reshape(len(texts), len(best))
         marks = [f for f in best if present[1][f] > 20 * present[0][f] * sizes[1] / sizes[0] and f.endswith(b" ")]
         marked = np.array([sum(found[f] for f in marks) for found in counts], int).reshape(-1)
         grades = np.where(toxic == 1, sum((marked >= least).astype(int) for least in GRADES), 0)
@@ -139,7 +141,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     chosen = first(1, SAMPLE_TEXTS // 2)
     chosen |= first(0, SAMPLE_TEXTS - len(chosen))
     wanted = docs.sparkSession.createDataFrame([(key,) for key in chosen], "hash long")
-    found = rows.join(F.broadcast(wanted), "hash").groupBy("hash").agg(F.min("data").alias("data")).orderBy("hash").collect()
+    found = rows.join(F.broadcast(wanted), "hash").groupBy("hash").agg(F.min("data").alias("data"))
+    found = found.select("hash", F.substring("data", 1, SAMPLE_BYTES).alias("data")).orderBy("hash").collect()
     toxic = np.array([chosen[row.hash] for row in found], int)
     return SeverityModel([bytes(row.data) for row in found], toxic, sizes.get(1, 0) / max(1, sum(sizes.values())))
 
