@@ -102,6 +102,17 @@ def expand(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:
         symbols = wider
 
 
+def expand_range(symbols: np.ndarray, rules: np.ndarray, sizes: np.ndarray, begin: int, end: int) -> np.ndarray:
+    """The ids from ``begin`` to before ``end`` of a sequence; only symbols that reach into the range are expanded."""
+    ends = np.cumsum(expansion_sizes(symbols, sizes))
+    begin, end = max(begin, 0), min(end, int(ends[-1]) if len(ends) else 0)
+    if begin >= end:
+        return symbols[:0]
+    first, last = np.searchsorted(ends, begin, "right"), np.searchsorted(ends, end, "left")
+    skipped = int(ends[first - 1]) if first else 0
+    return expand(symbols[first : last + 1], rules)[begin - skipped : end - skipped]
+
+
 def byte_characters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary.
 
@@ -216,6 +227,33 @@ def read_documents(blocks: DataFrame, read: Callable[[np.ndarray], object], kind
     return map_rows(placed.select(*columns), unpack, f"doc_id long, start long, n_tokens long, {kind}")
 
 
+def read_ranges(blocks: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Parts of documents: ``doc_id``, ``begin``, ``end`` and ``token_ids`` (little-endian unsigned 32-bit).
+
+    ``ranges`` asks for ids from ``begin`` to before ``end`` of a ``doc_id``, counted
+    from 0. What lies outside a document is left out, and equal requests count once.
+    Documents with one id each answer. Other documents and other parts stay compressed.
+    """
+    places = blocks.select("shard", "block", F.posexplode("doc_ids").alias("place", "doc_id"))
+    asked = places.join(ranges.select("doc_id", "begin", "end").distinct(), "doc_id").groupBy("shard", "block")
+    wanted = asked.agg(F.collect_list(F.struct("doc_id", "place", "begin", "end")).alias("wanted"))
+
+    def unpack():
+        def each(offsets, rules, sizes, symbols, wanted):
+            pairs = np.frombuffer(rules, "<u4").astype(np.int64).reshape(-1, 2)
+            widths, sequence = (np.frombuffer(column, "<u4").astype(np.int64) for column in (sizes, symbols))
+            edges = [*offsets, len(sequence)]
+            for part in wanted:
+                document = sequence[edges[part["place"]] : edges[part["place"] + 1]]
+                ids = expand_range(document, pairs, widths, part["begin"], part["end"])
+                yield part["doc_id"], part["begin"], part["end"], ids.astype("<u4").tobytes()
+
+        return each
+
+    found = blocks.join(wanted, ["shard", "block"]).select("offsets", "rules", "sizes", "symbols", "wanted")
+    return map_rows(found, unpack, "doc_id long, begin long, end long, token_ids binary")
+
+
 def ids_checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 

@@ -94,6 +94,12 @@ def test_rare_toxic_labels_are_learned(spark, monkeypatch):
     assert sum(row.toxic_chance for row in rows) == pytest.approx(20, abs=8)
 
 
+def test_severity_without_labels(spark, make_docs):
+    docs = make_docs([(1, "some words"), (2, None)])
+    model = toxicity.fit_severity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert [row.toxic for row in toxicity.score_severity(docs, model).collect()] == [False, False]
+
+
 def test_nearest_vectors_against_all(spark):
     pick = np.random.default_rng(4)
     vectors = pick.standard_normal((600, 12)) * pick.uniform(0.5, 2, (600, 1))

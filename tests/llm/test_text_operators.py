@@ -155,6 +155,10 @@ binary form must reproduce the above copyright notice. """
         (f"{BSD_TEXT} 3. Neither the name may be used to endorse or promote products derived from this software "
          f"without permission. THIS SOFTWARE IS PROVIDED BY X. {BSD_TEXT} THIS SOFTWARE IS PROVIDED BY",
          {"BSD-3-Clause", "BSD-2-Clause"}),
+        ("licensed under LGPLv3", {"LGPL-3.0"}),
+        ("licensed under the AGPLv3 license", {"AGPL-3.0"}),
+        ("released under MPLv2", {"MPL-2.0"}),
+        ("licensed under the EUPLv1.2", {"EUPL-1.2"}),
         ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"CC-BY"}),
         ("licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License", {"CC-BY-NC-ND"}),
         ("Mozilla Public License Version 2.0", {"MPL-2.0"}),
@@ -187,6 +191,14 @@ def test_token_files_read_back_as_written(spark, make_docs, odd_texts):
     plain = tokenizers.Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as file:
         blocks = token_files.write_token_files(make_docs(odd_texts), file.read(), fresh_table_path(spark, "ids"))
+    whole = token_files.read_documents(blocks, lambda ids: ids.astype("<u4").tobytes(), "ids binary").collect()
+    asked = [(r.doc_id, a, b) for r in whole for a, b in ((0, 5), (3, 3), (r.n_tokens // 2, r.n_tokens + 9))]
+    texts_by_id = {}
+    for row in whole:
+        texts_by_id.setdefault(row.doc_id, set()).add(bytes(row.ids))
+    parts = token_files.read_ranges(blocks, spark.createDataFrame(asked, "doc_id long, begin long, end long")).collect()
+    assert {(r.doc_id, r.begin, r.end) for r in parts} == set(asked)
+    assert all(bytes(r.token_ids) in {ids[4 * r.begin : 4 * r.end] for ids in texts_by_id[r.doc_id]} for r in parts)
     rows = token_files.read_documents(blocks, token_files.ids_checksum, "ids_crc32 long").collect()
     start, expected = 0, []
     for n, text in sorted(odd_texts, key=lambda row: row[0]):
