@@ -39,7 +39,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of 200 bytes and more that occur again; documents with nothing left go."""
+    """Cuts passages of 200 bytes and more that occur again; documents with nothing left go.
+
+    Every copy goes: after near-duplicate removal, what documents still share is
+    boilerplate such as notices and menus, of which none is worth learning.
+    """
     found = suffix_dedup.remove_repeats(_with_text(docs), id_col="doc", whole_characters=True)
     rest = F.col("kept").cast("string")
     cut = found.select("doc.*", rest.alias("rest")).withColumns({"text": F.col("rest"), "n_chars": F.length("rest")})
