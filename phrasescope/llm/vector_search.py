@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ QUERY_ROWS = 256
 SAMPLE_VALUES = 1 << 20
 MOST_CELLS = 1_024
 SEED = 20
+COUNTED = (pa.int32(), pa.int64(), pa.float64())
 
 
 def chi_square_quantile(share: float, freedom: int = PROJECTED) -> float:
@@ -209,14 +211,32 @@ class Cells:
         return np.repeat(query, copies), np.repeat(self._first[cell], copies) + inner, least
 
 
-def usable(vector: str) -> Column:
-    """Whether a vector has only finite components, and one that isn't zero."""
-    bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
+def measures(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """How many components each vector has, and its Euclidean length: zero if any component is null or not finite."""
+    counts = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+    values = pc.fill_null(vectors.flatten(), math.nan).to_numpy(zero_copy_only=False)
+    sums = np.bincount(np.repeat(np.arange(len(counts)), counts), weights=values**2, minlength=len(counts))
+    return counts, np.sqrt(np.where(np.isfinite(sums), sums, 0))
+
+
+def count_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each number of components in a batch: usable vectors, and the length of the longest."""
+    for batch in batches:
+        counts, lengths = measures(batch.column(1))
+        table = pa.table({"components": counts[lengths > 0], "length": lengths[lengths > 0]})
+        found = table.group_by("components").aggregate([([], "count_all"), ("length", "max")])
+        columns = [found[name].cast(kind) for name, kind in zip(found.column_names, COUNTED, strict=True)]
+        yield from pa.table(columns, ["components", "n", "longest"]).to_batches()
+
+
+def usable(batch: pa.RecordBatch, components: int) -> pa.RecordBatch:
+    """The rows whose vector has so many components, all finite and not all zero."""
+    counts, lengths = measures(batch.column(1))
+    return batch.filter(pa.array((counts == components) & (lengths > 0)))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
 def nearest_vectors(
@@ -238,20 +258,20 @@ def nearest_vectors(
         F.col(id_col).cast("long").alias("id"),
         F.col(vector_col).cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asked"),
-    ).where(F.col("id").isNotNull() & usable("vector"))
-    norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
-    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n"), F.sqrt(F.max(norm)).alias("longest"))
-    usual = lengths.orderBy(F.desc("n"), F.desc("length")).first()
-    result = "query_id long, vec_id long, score double"
+    ).where("id is not null and vector is not null")
+    counted = rows.mapInArrow(count_lengths, "components int, n long, longest double")
+    totals = counted.groupBy("components").agg(F.sum("n").alias("n"), F.max("longest").alias("longest"))
+    usual = totals.orderBy(F.desc("n"), F.desc("components")).first()
     if usual is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows, longest, quantile = rows.where(F.size("vector") == usual.length), usual.longest, chi_square_quantile(confidence)
+    components, longest, quantile = usual.components, usual.longest, chi_square_quantile(confidence)
 
     # About SAMPLE_VALUES numbers at every size of the table.
-    wanted = max(SAMPLE_VALUES // usual.length, 1)
-    sample = rows.select("id", "vector").sample(min(1.0, wanted / usual.n), SEED).toArrow()
+    share = min(1.0, max(SAMPLE_VALUES // components, 1) / usual.n)
+    whole = rows.mapInArrow(lambda batches: (usable(batch, components) for batch in batches), rows.schema)
+    sample = whole.select("id", "vector").sample(share, SEED).toArrow()
     if not len(sample):
-        sample = rows.select("id", "vector").limit(1).toArrow()
+        sample = whole.select("id", "vector").limit(1).toArrow()
     ids, known = sample["id"].to_numpy(), _matrix(sample["vector"].combine_chunks())
     kept = distinct_rows(ids, known)
     cells = Cells(ids[kept], known[kept], longest, usual.n)
@@ -265,7 +285,7 @@ def nearest_vectors(
             marks = pa.array(np.full(len(blocks), asked))
             return pa.RecordBatch.from_arrays([pa.array(blocks), marks, pa.array(least), *part.columns[:2]], names)
 
-        for batch in batches:
+        for batch in (usable(batch, components) for batch in batches):
             ids, found = batch.column(0).to_numpy(), _matrix(batch.column(1))
             yield placed(space.block_of(ids, found), False, np.zeros(len(ids)), batch)
             queries = np.flatnonzero(batch.column(2).to_numpy(zero_copy_only=False))
@@ -308,7 +328,7 @@ def nearest_vectors(
     blocks = dealt.repartition(cells.count, "block").sortWithinPartitions("block", "asked")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        blocks.mapInArrow(search, result)
+        blocks.mapInArrow(search, "query_id long, vec_id long, score double")
         .distinct()
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= count)
