@@ -16,7 +16,7 @@ import pandas as pd
 import pytest
 
 from phrasescope.plans import (
-    backgrounds, corpus, documents, files, ingest, learning, pages, split, terms, typed, versions,
+    backgrounds, corpus, documents, files, ingest, learning, pages, search, split, terms, typed, versions,
 )
 from phrasescope.plans.common import first_with_pair
 from phrasescope.sources.tables import read_table
@@ -73,6 +73,7 @@ JOBS = {
     "latest_page_versions": (versions.latest_page_versions, versions.LATEST_VERSIONS_SQL),
     "current_phrase_counts": (versions.current_phrase_counts, versions.CURRENT_PHRASE_COUNTS_SQL),
     "phrases_any_length": (terms.phrases_any_length, terms.PHRASES_ANY_LENGTH_SQL),
+    "search_pages_by_typed_text": (search.search_pages_by_typed_text, search.TYPED_TEXT_SEARCH_SQL),
     "keyword_background_phrases": (backgrounds.keyword_background_phrases, backgrounds.FREQUENT_PHRASE_BACKGROUND_SQL),
     "new_phrases_on_refetch": (ingest.new_phrases_on_refetch, ingest.NEW_REFETCH_PHRASES_SQL),
     "tag_precision_at_k": (learning.tag_precision_at_k, learning.TAG_PRECISION_SQL),
@@ -95,6 +96,7 @@ ODD_JOBS = [
     "current_phrase_counts",
     "phrases_any_length",
     "new_phrases_on_refetch",
+    "search_pages_by_typed_text",
     "tag_precision_at_k",
 ]
 
