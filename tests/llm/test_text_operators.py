@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -111,21 +112,50 @@ def test_frequent_leads_are_settled_in_shares(make_docs, odd_texts, monkeypatch)
     assert sorted((r.doc_id, bytes(r.kept)) for r in suffix_dedup.remove_repeats(docs).collect()) == whole
 
 
-@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 50])
-def test_benchmark_windows_equal_a_scan(spark, make_docs, block_bytes):
+@pytest.mark.parametrize("most_sent", [decontamination.MOST_SENT, 0])
+def test_benchmark_windows_of_odd_items(spark, make_docs, monkeypatch, most_sent):
+    monkeypatch.setattr(decontamination, "MOST_SENT", most_sent)
     item = "One two three, four five six seven eight nine ten eleven twelve"
     items = [(1, item), (2, "short item"), (3, None), (4, "!"), (1, item)]
     texts = [(1, f"x {item.upper()} y"), (2, "a short item b"), (3, item[:40]), (4, None), (5, ""), (6, f"{item} {item}")]
     docs = make_docs([*texts, texts[0]])
-    found = decontamination.find_items(
-        docs, spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes
-    )
+    found = decontamination.find_items(docs, spark.createDataFrame(items, "item_id long, text string"))
     got = sorted((r.doc_id, r.n_words, [tuple(run) for run in r.runs], r.item_ids) for r in found.collect())
     first = (1, 14, [(1, 13)], ["1"])
     assert got == [first, first, (2, 4, [(1, 3)], ["2"]), (3, len(WORD.findall(lower(item[:40]))), [], []),
                    (4, 0, [], []), (5, 0, [], []), (6, 24, [(0, 24)], ["1"])]
 
 
+@pytest.mark.parametrize("table_bits", [decontamination.TABLE_BITS, 3])
+def test_benchmark_windows_equal_a_scan(spark, make_docs, table_bits):
+    # With few table entries nearly every window passes them, and the join alone decides.
+    draw = random.Random(11)
+    words = ["a", "B", "c", "é", "漢", "7"]
+
+    def text(n):
+        return "".join(draw.choice(words) + draw.choice([" ", ", ", "\n", "--"]) for _ in range(n))
+
+    items = [(n, text(draw.choice([0, 1, 3, 5, 9, 10, 11, 25]))) for n in range(12)]
+    texts = [(n, text(draw.randint(0, 60))) for n in range(40)]
+    texts += [(n + 100, f"{text(5)}{item}{text(5)}{item}") for n, item in items] + [(200, None), (201, texts[5][1])]
+    expected = {}
+    for key, whole in texts:
+        own, covered, inside = WORD.findall(lower(whole or "")), set(), set()
+        for number, item in items:
+            wanted = WORD.findall(lower(item))
+            size = min(10, len(wanted))
+            for at in range(len(wanted) - size + 1 if wanted else 0):
+                for begin in range(len(own) - size + 1):
+                    if own[begin : begin + size] == wanted[at : at + size]:
+                        covered.update(range(begin, begin + size))
+                        inside.add(str(number))
+        digest = hashlib.sha256(",".join(sorted(inside)).encode()).hexdigest()
+        expected[key] = (len(own), len(covered), len(inside), digest, bool(covered))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contamination(make_docs(texts), benchmark, table_bits)
+    assert {row.doc_id: tuple(row)[1:] for row in found.collect()} == expected
+
+
 def test_license_rules_and_base_phrases(make_docs):
     texts = [(1, "Licensed under CC BY-NC 4.0."), (2, "the GNU General Public License, version 3"), (3, None),
              (4, "All rights reserved. ALL RIGHTS RESERVED"), (5, "released under the MIT License"), (6, "mit mir")]
