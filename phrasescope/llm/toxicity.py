@@ -35,8 +35,11 @@ CACHED_WORDS = 400_000
 
 
 def lower_words(text: bytes) -> list[bytes]:
-    """Words in lower case, letters beyond ASCII included."""
-    return plain_words(text.decode().lower().encode())
+    """Words in lower case, letters beyond ASCII included.
+
+    A text may end within a character, as the first part of a long text does; that rest is left out.
+    """
+    return plain_words(text.decode(errors="ignore").lower().encode())
 
 
 def word_features(word: bytes) -> list[bytes]:

@@ -80,6 +80,16 @@ def test_toxic_texts_are_graded():
     assert score(b"")[1] < 0.5
 
 
+def test_long_texts_cut_within_a_character_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_BYTES", 20)
+    # Invented texts whose 20th byte is the first of the two of "é".
+    rows = [(n, f"{n:04d} " + "x" * 14 + "é and more") for n in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 4).cast("int").alias("toxic"))
+    found = toxicity.score_severity(docs, toxicity.fit_severity(docs, labels))
+    assert found.count() == 8
+
+
 def test_rare_toxic_labels_are_learned(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "SAMPLE_TEXTS", 200)
     pick = random.Random(5)
