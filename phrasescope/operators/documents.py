@@ -20,14 +20,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasescope.operators.matching import substring_matches
 from phrasescope.functions.scoring import independent_pair, smoothed
+from phrasescope.functions.text import phrase
 from phrasescope.operators.model import enrich, probabilities, score
-from phrasescope.operators.ngrams import bigram_occurrences, token_rows, unigram_occurrences
+from phrasescope.operators.ngrams import (
+    bigram_occurrences,
+    content_tokens,
+    text_phrases,
+    text_vocabulary,
+    token_rows,
+    unigram_occurrences,
+)
 from phrasescope.options import DEFAULT, ModelOptions
 from phrasescope.sources.stopwords import StopWords
 
@@ -81,13 +91,13 @@ class Background:
 
         Unless ``known_small``, the number of distinct background bigrams and
         words is checked against ``max_rows`` to decide whether to broadcast.
-        A keyed background grows with the data and is never broadcast.
+        A keyed background grows with the data, so it is broadcast only if it is ``known_small``.
         """
         keys = tuple(keys)
         rows = token_rows(corpus, list(keys), tokens_col)
         uni = unigram_occurrences(rows, keys, stop).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
         bi = bigram_occurrences(rows, keys, stop).groupBy(*keys, "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
-        small = known_small and not keys
+        small = known_small
         if not small and not keys and max_rows is not None:
             small = uni.limit(max_rows + 1).count() <= max_rows and bi.limit(max_rows + 1).count() <= max_rows
         return cls(uni, bi, small, keys)
@@ -155,14 +165,15 @@ def score_documents(
     keys; default: the distinct keys of ``documents``).
 
     ``one_row_per_key`` says every document is a single row (a page, a typed
-    text), for which the default profile reads every input once.
+    text), for which the default profile counts phrases within the row.
     """
     keys = list(keys)
+    is_stop = stop.test() if one_row_per_key and not options.raw_substring_match else None
+    if is_stop is not None:
+        return _score_single_rows(documents, keys, content_tokens(tokens_col, is_stop), background, options, all_keys)
     rows = token_rows(documents, keys, tokens_col)
     fg_bi = bigram_occurrences(rows, keys, stop).groupBy(*keys, "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
     fg_uni = unigram_occurrences(rows, keys, stop).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
-    if one_row_per_key and not options.raw_substring_match and not background.keys:
-        return _score_single_rows(documents, keys, fg_bi, fg_uni, background, options, all_keys)
 
     bg_keys = list(background.keys)
     fb = fg_bi.join(background.bigram_side(), [*bg_keys, "w1", "w2"], "left")
@@ -242,76 +253,65 @@ def score_documents(
 def _score_single_rows(
     documents: DataFrame,
     keys: list[str],
-    fg_bi: DataFrame,
-    fg_uni: DataFrame,
+    content: Column,
     background: Background,
     options: ModelOptions,
     all_keys: DataFrame | None,
 ) -> DocumentScores:
-    """The default-profile model for documents of one row each, with every input read once.
+    """The default-profile model for documents of one row each, whose counts are taken within the row.
 
-    One aggregation per document yields its word totals; the bigram totals are
-    window sums over the document's own phrase rows. The counts of a phrase's words
-    are joined on document and word, so the time grows in step with a text's length.
+    ``content`` gives a row's content tokens. The background is asked twice: how much of a
+    document's vocabulary it knows, which gives one row per document, and how often it has
+    each phrase. Phrases are scored as they are counted; only documents are grouped.
     """
-    words = fg_uni.join(background.unigram_side(), ["word"], "left")
-    per_doc = words.groupBy(*keys).agg(
-        F.sum("n").cast("long").alias("n1_fg"),
-        F.count(F.lit(1)).alias("m1"),
-        F.count(F.when(F.col("in_bg1").isNull(), 1)).alias("new1"),
-    )
-    per_doc = background.attach_scalars(per_doc)
-    v1 = (F.col("m1") + F.col("b2")) if options.unigram_vocab_from_bigrams else (F.col("b1") + F.col("new1"))
-    per_doc = per_doc.select(
-        *keys, "n1_fg", "b2", "n2_bg", v1.cast("long").alias("v1")
+    # Rows with a null key belong to no document.
+    texts = documents.select(*keys, content.alias("content")).where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
+    bg_keys = list(background.keys)
+    # Words hold no space, so a term with one is a phrase.
+    terms = background.unigrams.select(*bg_keys, F.col("word").alias("term")).unionByName(
+        background.bigrams.select(*bg_keys, phrase("w1", "w2").alias("term"))
     )
-    doc = Window.partitionBy(*keys)
-    phrases = fg_bi.join(background.bigram_side(), ["w1", "w2"], "left").select(
+    terms = F.broadcast(terms) if background.small else terms
+    used = texts.select(*keys, F.explode(text_vocabulary("content")).alias("term")).join(terms, [*bg_keys, "term"])
+    is_phrase = F.contains("term", F.lit(" "))
+    known = used.groupBy(*keys).agg(F.count_if(~is_phrase).alias("known1"), F.count_if(is_phrase).alias("known2"))
+    # One row of counts per document, so the texts need not be sorted for the join.
+    texts = background.attach_scalars(texts.join(known.hint("shuffle_hash"), keys, "left"))
+    carried = [*keys, "known1", "known2", "b1", "b2", "n2_bg"]
+    found = text_phrases(texts, carried, "content").join(background.bigram_side(), [*bg_keys, "w1", "w2"], "left")
+    v1 = F.col("m1") + (F.col("b2") if options.unigram_vocab_from_bigrams else F.col("b1") - F.coalesce("known1", F.lit(0)))
+    counted = found.select(
         *keys,
         "w1",
         "w2",
-        F.col("n").cast("long").alias("fg_count"),
+        F.col("n").alias("fg_count"),
         F.coalesce("bg_count", F.lit(0)).cast("long").alias("bg_count"),
-        F.sum("n").over(doc).cast("long").alias("n2_fg"),
-        F.count(F.when(F.col("bg_count").isNull(), 1)).over(doc).alias("new2"),
-    )
-    joined = phrases.join(per_doc.hint("shuffle_hash"), keys)
-    for word, count in (("w1", "w1_fg"), ("w2", "w2_fg")):
-        counts = fg_uni.select(*keys, F.col("word").alias(word), F.col("n").alias(count))
-        joined = joined.join(counts, [*keys, word], "left")
-    enriched = joined.select(
-        *keys,
-        "w1",
-        "w2",
-        "fg_count",
-        "bg_count",
-        F.coalesce("w1_fg", F.lit(0)).cast("long").alias("w1_fg"),
-        F.coalesce("w2_fg", F.lit(0)).cast("long").alias("w2_fg"),
-        (F.col("b2") + F.col("new2")).cast("long").alias("v2"),
-        "n2_fg",
+        "w1_fg",
+        "w2_fg",
+        (F.col("b2") + F.col("m2") - F.coalesce("known2", F.lit(0))).alias("v2"),
+        F.col("n2").alias("n2_fg"),
         "n2_bg",
-        "v1",
-        "n1_fg",
+        v1.alias("v1"),
+        F.col("n1").alias("n1_fg"),
     )
-    probs = enriched.select(
+    probs = counted.select(
         *keys,
         "w1",
         "w2",
         "fg_count",
         "bg_count",
-        "w1_fg",
-        "w2_fg",
         smoothed("fg_count", "v2", "n2_fg").alias("p_fg"),
         smoothed("bg_count", "v2", "n2_bg").alias("p_bg"),
-        smoothed("w1_fg", "v1", "n1_fg").alias("p_w1"),
-        smoothed("w2_fg", "v1", "n1_fg").alias("p_w2"),
         independent_pair("w1_fg", "w2_fg", "v1", "n1_fg").alias("p_indep"),
     )
     scored = score(probs, options).select(
         *keys, "phrase", "w1", "w2", "fg_count", "bg_count", "phraseness", "informativeness", "score"
     )
+    # A decimal sum doesn't depend on the order of rows, so equal sets of scores have equal means.
+    total, matched = F.sum(F.col("score").cast("decimal(38,18)")).cast("double"), F.count(F.lit(1))
+    per_doc = scored.groupBy(*keys).agg((total / matched).alias("score"), matched.alias("matched"))
     base = all_keys.select(*keys) if all_keys is not None else documents.select(*keys).distinct()
-    summary = base.join(ordered_mean(scored, keys), keys, "left").select(
+    summary = base.join(per_doc, keys, "left").select(
         *keys,
         F.coalesce("score", F.lit(0.0)).alias("score"),
         F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),

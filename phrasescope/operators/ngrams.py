@@ -13,14 +13,22 @@ the counts need no further shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from phrasescope.functions.text import next_tokens, tokenize
 from phrasescope.sources.stopwords import StopWords
 
+#: Texts whose phrases are counted at a time.
+TEXTS_AT_ONCE = 256
+
 
 def with_tokens(df: DataFrame, text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
     """Add the token array of ``text_col``."""
@@ -76,6 +84,63 @@ def count_bigrams(
     return occ.groupBy(*keys, "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
 
 
+def content_tokens(tokens: Column | str, is_stop: Callable[[Column], Column]) -> Column:
+    """The token array with null in place of every stop word."""
+    return F.transform(tokens, lambda w: F.when(~is_stop(w), w))
+
+
+def text_vocabulary(content: Column | str) -> Column:
+    """The distinct words and phrases of one text's content tokens; a phrase is its two words with a space between."""
+    pairs = F.zip_with(content, next_tokens(content), lambda w1, w2: F.concat(w1, F.lit(" "), w2))
+    return F.array_compact(F.array_distinct(F.concat(content, pairs)))
+
+
+def text_phrases(texts: DataFrame, carried: Sequence[str], content: str) -> DataFrame:
+    """Every distinct phrase of every text, with counts that are taken within the text's row.
+
+    ``content`` is an array of content tokens (null: a stop word). A row has the columns
+    ``carried``, the phrase ``w1, w2``, its count ``n`` and those of its words ``w1_fg, w2_fg``,
+    and the text's totals: ``n1`` words, ``m1`` distinct ones, ``n2`` phrases, ``m2`` distinct ones.
+    Texts are counted a few at a time, so nothing is sorted or moved, however large the table is.
+    """
+    rows = texts.select(*carried, content)
+    counts = [T.StructField(name, T.LongType()) for name in ("n", "w1_fg", "w2_fg", "n1", "m1", "n2", "m2")]
+    words = [T.StructField(name, T.StringType()) for name in ("w1", "w2")]
+    schema = T.StructType([*rows.schema.fields[: len(carried)], *words, *counts])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(begin, TEXTS_AT_ONCE)
+                at, *found = _count_phrases(part.columns[-1])
+                columns = [*(column.take(at) for column in part.columns[:-1]), *found]
+                yield pa.RecordBatch.from_arrays(
+                    [column.cast(field.type) for column, field in zip(columns, arrow, strict=True)], schema=arrow
+                )
+
+    return rows.mapInArrow(run, schema)
+
+
+def _count_phrases(texts: pa.ListArray) -> list[pa.Array]:
+    """The text each phrase is from, and the columns that :func:`text_phrases` adds."""
+    coded = texts.flatten().dictionary_encode()
+    word = coded.indices.fill_null(-1).to_numpy().astype(np.int64)
+    text = pc.list_parent_indices(texts).to_numpy()
+    size, total = max(1, len(coded.dictionary)), len(texts)
+    kept = word >= 0
+    words, word_counts = np.unique(text[kept] * size + word[kept], return_counts=True)
+    paired = np.flatnonzero(kept[:-1] & kept[1:] & (text[:-1] == text[1:]))
+    pairs, n = np.unique((text[paired] * size + word[paired]) * size + word[paired + 1], return_counts=True)
+    first, w2 = pairs // size, pairs % size
+    at, w1 = first // size, first % size
+    second = np.searchsorted(words, at * size + w2)
+    found = [coded.dictionary.take(pa.array(w1)), coded.dictionary.take(pa.array(w2))]
+    found += [pa.array(n), pa.array(word_counts[np.searchsorted(words, first)]), pa.array(word_counts[second])]
+    totals = [np.bincount(of, minlength=total)[at] for of in (text[kept], words // size, text[paired], at)]
+    return [pa.array(at), *found, *map(pa.array, totals)]
+
+
 def merge_counts(counts: DataFrame, keys: Sequence[str], ngram_cols: Sequence[str]) -> DataFrame:
     """Sum per-row counts ``keys..., ngram..., n`` up to ``keys``."""
     return counts.groupBy(*keys, *ngram_cols).agg(F.sum("n").cast("long").alias("n"))

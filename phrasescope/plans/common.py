@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasescope.functions.text import normalize_label, tokenize
+from phrasescope.functions.text import normalize_label, normalize_text, tokenize
 from phrasescope.options import ModelOptions
 from phrasescope.session import fresh_table_path, write_table
 from phrasescope.sources.stopwords import DOCUMENT_STOP_WORDS, StopWords, parse_stop_lines
@@ -51,8 +51,8 @@ def read_pages(
 ) -> DataFrame:
     """Distinct crawl pages (one row per id) with ``tokens`` and the requested columns.
 
-    A table read in many splits is tokenized before the de-duplicating shuffle,
-    so the regexes run once and every later branch reuses the shuffled tokens.
+    A table read in many splits is normalized before the de-duplicating shuffle,
+    so the regexes run once and every later branch only splits the shuffled text.
     A table read in very few splits (a small file of one or two row groups) is
     shuffled by id first, so that tokenizing runs on all cores.
     """
@@ -66,7 +66,9 @@ def read_pages(
     if few_splits(raw):
         spread = raw.select(*dict.fromkeys([*cols, "text"])).repartition("id")
         return spread.select(*cols, tokenize("text").alias("tokens")).distinct()
-    return distinct_by_key(raw.select(*cols, tokenize("text").alias("tokens")), "id")
+    # Plain text is much smaller than an array of its tokens.
+    plain = distinct_by_key(raw.select(*cols, normalize_text("text").alias("_plain")), "id")
+    return plain.select(*cols, F.array_remove(F.split("_plain", " "), "").alias("tokens"))
 
 
 def few_splits(df: DataFrame, ratio: int = 4) -> bool:

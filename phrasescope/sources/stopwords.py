@@ -13,9 +13,9 @@ beyond that an ordinary shuffled anti-join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -85,6 +85,11 @@ class StopWords:
             self._checked = True
         return self._inline
 
+    def test(self) -> Callable[[Column], Column] | None:
+        """A condition that is true for stop words, or None if there are too many to state one."""
+        terms = self._inline_terms()
+        return None if terms is None else lambda word: word.isin(terms) if terms else F.lit(False)
+
     def keep(self, df: DataFrame, *cols: str) -> DataFrame:
         """Rows of ``df`` in which none of ``cols`` is a stop word."""
         terms = self._inline_terms()

@@ -11,7 +11,7 @@ from phrasescope.functions.text import tokenize
 from phrasescope.operators.background import keyword_background, keyword_document, top_words
 from phrasescope.operators.documents import Background, score_documents
 from phrasescope.operators.model import corpus_model
-from phrasescope.operators.ngrams import count_unigrams
+from phrasescope.operators.ngrams import count_unigrams, text_phrases
 from phrasescope.operators.ranking import global_rank
 from phrasescope.options import COMPAT, DEFAULT
 from phrasescope.sources.stopwords import StopWords
@@ -121,3 +121,24 @@ def test_identical_documents_tie_exactly(spark):
     summary = score_documents(docs, ["doc_id"], _background(spark, [BG], stop), stop).summary
     scores = {r["doc_id"]: r["score"] for r in summary.collect()}
     assert len({scores[i] for i in range(6)}) == 1
+
+
+def test_phrases_are_counted_within_the_row(spark):
+    texts = [["a", "b", None, "a", "b", "a"], [], None, ["é"], [None], ["b", "a"]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, content array<string>")
+    found = {(r.id, r.w1, r.w2): tuple(r)[3:] for r in text_phrases(rows.coalesce(1), ["id"], "content").collect()}
+    assert found == {
+        (0, "a", "b"): (2, 3, 2, 5, 2, 3, 2),
+        (0, "b", "a"): (1, 2, 3, 5, 2, 3, 2),
+        (5, "b", "a"): (1, 1, 1, 2, 2, 1, 1),
+    }
+
+
+def test_scoring_pages_does_not_move_their_words(spark):
+    stop = StopWords.of(spark, ["und"])
+    pages = spark.createDataFrame([(1, ["a", "b", "und", "a"])], "id long, tokens array<string>").repartition("id")
+    background = Background.from_corpus(spark.createDataFrame([(["a", "b"],)], "tokens array<string>"), stop)
+    summary = score_documents(pages, ["id"], background, stop, one_row_per_key=True).summary
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line.split("hashpartitioning")[1] for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [keys for keys in shuffles if "id#" in keys and ("w1#" in keys or "w2#" in keys)]
