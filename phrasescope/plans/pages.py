@@ -15,9 +15,10 @@ broadcast of at most 20 words; the global rank adds one range shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasescope.operators.background import keyword_background, single_text_background
@@ -222,6 +223,23 @@ class ListStopWords(StopWords):
         self._lists = lists
         self._list_col = list_col
         self.substring_test = False
+        self.max_inline = 10_000
+
+    def test(self) -> Callable[[Column], Column] | None:
+        rows = self._lists.limit(self.max_inline + 1).collect()
+        if len(rows) > self.max_inline:
+            return None
+        words: dict[str, list[str]] = {}
+        for row in rows:
+            words.setdefault(row.list_name, []).append(row.word)
+
+        def is_stop(word: Column) -> Column:
+            found = F.lit(False)
+            for name, listed in words.items():
+                found = F.when(F.col(self._list_col) == name, word.isin(listed)).otherwise(found)
+            return found
+
+        return is_stop
 
     def keep(self, df: DataFrame, *cols: str) -> DataFrame:
         return keep_by_list(df, self._lists, self._list_col, *cols)
@@ -254,7 +272,7 @@ def score_pages_language_stop_words(
         "id", "tokens", F.when(F.col("_known"), F.col("_lang")).otherwise(F.lit("*")).alias("stop_list")
     )
     stop = ListStopWords(stop_table, "stop_list")
-    scored = score_documents(pages, ["id", "stop_list"], bg, stop, DEFAULT)
+    scored = score_documents(pages, ["id", "stop_list"], bg, stop, DEFAULT, one_row_per_key=True)
     summary = scored.summary.drop("stop_list")
     return publish(rank(summary), "score_pages_language_stop_words", output_dir)
 
