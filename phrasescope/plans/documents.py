@@ -37,9 +37,15 @@ def read_documents(spark: SparkSession, tables_dir: str, columns: tuple[str, ...
     return docs.select("doc_id", *columns, tokenize("text").alias("tokens")).repartition("doc_id")
 
 
+def one_row_per_document(docs: DataFrame) -> DataFrame:
+    """``doc_id, tokens`` with the rows of a repeated id in one; a null between them keeps phrases from spanning two."""
+    ended = F.concat("tokens", F.array(F.lit(None).cast("string")))
+    return docs.groupBy("doc_id").agg(F.flatten(F.collect_list(ended)).alias("tokens"))
+
+
 def _rank_documents(spark: SparkSession, tables_dir: str, background: Background) -> DataFrame:
     stop = document_stop_words(spark, DEFAULT)
-    docs = read_documents(spark, tables_dir)
+    docs = one_row_per_document(read_documents(spark, tables_dir))
     summary = score_documents(docs, ["doc_id"], background, stop, DEFAULT, one_row_per_key=True).summary
     return rank(summary, "doc_id")
 

@@ -14,6 +14,7 @@ from phrasescope.operators.model import corpus_model
 from phrasescope.operators.ngrams import count_unigrams, text_phrases
 from phrasescope.operators.ranking import global_rank
 from phrasescope.options import COMPAT, DEFAULT
+from phrasescope.plans.documents import one_row_per_document
 from phrasescope.sources.stopwords import StopWords
 
 STOP = ["und", "die", "hatte", "dort"]
@@ -142,3 +143,10 @@ def test_scoring_pages_does_not_move_their_words(spark):
     plan = summary._jdf.queryExecution().executedPlan().toString()
     shuffles = [line.split("hashpartitioning")[1] for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not [keys for keys in shuffles if "id#" in keys and ("w1#" in keys or "w2#" in keys)]
+
+
+def test_rows_of_one_document_count_together(spark):
+    rows = [(1, ["a", "b"]), (1, ["a", "b"]), (2, ["b"])]
+    docs = one_row_per_document(spark.createDataFrame(rows, "doc_id long, tokens array<string>"))
+    found = text_phrases(docs, ["doc_id"], "tokens").select("doc_id", "w1", "w2", "n", "n1").collect()
+    assert [tuple(row) for row in found] == [(1, "a", "b", 2, 4)]
