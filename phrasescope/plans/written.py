@@ -55,7 +55,12 @@ def locate_phrases(pieces: DataFrame, phrases: DataFrame, key: str = "id") -> Da
     # The running sum reads a text's pieces in order and spills, however long the text is.
     before = F.sum(F.length("piece")).over(Window.partitionBy(key).orderBy("pos")) - F.length("piece")
     placed = pieces.select(key, "piece", "next_piece", phrase("w1", "w2").alias("phrase"), before.alias("before"))
-    found = placed.where("next_piece IS NOT NULL").join(phrases, [key, "phrase"])
+    # A text's phrases come to it as one list, so that its pieces stay where they are.
+    others = [name for name in phrases.columns if name != key]
+    wanted = phrases.groupBy(key).agg(F.collect_list(F.struct(*others)).alias("wanted"))
+    found = placed.where("next_piece IS NOT NULL").withColumnRenamed("phrase", "here").join(wanted, key)
+    same = F.filter("wanted", lambda one: one["phrase"] == F.col("here"))
+    found = found.select(key, "piece", "next_piece", "before", F.inline(same))
     start = F.col("before") + F.length(F.regexp_extract("piece", LEADING_MARKS, 0))
     snippet = _without_marks(F.concat("piece", "next_piece"))
     found = found.select(*phrases.columns, start.cast("int").alias("start_pos"), snippet.alias("snippet"))

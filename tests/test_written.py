@@ -92,3 +92,12 @@ def test_spellings(spark, data_dir, folder):
     found = written.phrase_spellings(spark, tables).collect()
     assert len(found) == len(expected)
     assert {(r.phrase, r.spelling): (r.joined, r.n, r.pages) for r in found} == expected
+
+
+def test_locating_phrases_does_not_move_the_pieces(spark):
+    texts = spark.createDataFrame([(1, "Knie-Arm, Bein. Arm Bein")], "id long, text string").repartition("id")
+    phrases = spark.createDataFrame([(1, "arm bein", 1), (2, "arm bein", 1)], "id long, phrase string, rank int")
+    found = written.locate_phrases(written.token_pieces(texts, ["id"]), phrases)
+    assert [(r.start_pos, r.end_pos, r.snippet) for r in found.collect()] == [(16, 24, "Arm Bein")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "phrase#" in line.split("ENSURE")[0]]
