@@ -33,6 +33,7 @@ from phrasescope.operators.model import enrich, probabilities, score
 from phrasescope.operators.ngrams import (
     bigram_occurrences,
     content_tokens,
+    substring_phrases,
     text_phrases,
     text_vocabulary,
     token_rows,
@@ -42,6 +43,9 @@ from phrasescope.options import DEFAULT, ModelOptions
 from phrasescope.sources.stopwords import StopWords
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+#: A shared background of at most so many phrases is looked for inside the row of each text.
+MAX_PHRASES_IN_ROW = 50_000
+
 
 def ordered_mean(phrases: DataFrame, keys: Sequence[str], tie_col: str = "phrase", value: str = "score") -> DataFrame:
     """Per key, the mean of ``value`` (as ``score``) and the row count (as ``matched``).
@@ -121,6 +125,18 @@ class Background:
             return b.crossJoin(u)
         return u.join(b, k, "left")
 
+    def listed(self, max_rows: int = MAX_PHRASES_IN_ROW) -> tuple["Background", list[tuple[str, str]]] | None:
+        """The same background as a list of rows, and its phrases; None if it is keyed or longer than ``max_rows``."""
+        if self.keys or not self.small:
+            return None
+        spark = self.bigrams.sparkSession
+        words = self.unigrams.select("word", "n").limit(max_rows + 1).collect()
+        pairs = self.bigrams.select("w1", "w2", "n").limit(max_rows + 1).collect()
+        if max(len(words), len(pairs)) > max_rows:
+            return None
+        listed = spark.createDataFrame(words, "word string, n long"), spark.createDataFrame(pairs, "w1 string, w2 string, n long")
+        return Background(*listed, small=True), [(row.w1, row.w2) for row in pairs]
+
     def attach_scalars(self, per_key: DataFrame) -> DataFrame:
         """Add ``b2, n2_bg, b1`` to per-document rows (zeros for a key without background)."""
         if not self.keys:
@@ -165,12 +181,18 @@ def score_documents(
     keys; default: the distinct keys of ``documents``).
 
     ``one_row_per_key`` says every document is a single row (a page, a typed
-    text), for which the default profile counts phrases within the row.
+    text), for which phrases are counted within the row. Substrings are found
+    there, too, if ``documents`` has the column ``match_text_col``.
     """
     keys = list(keys)
-    is_stop = stop.test() if one_row_per_key and not options.raw_substring_match else None
+    is_stop = stop.test() if one_row_per_key else None
     if is_stop is not None:
-        return _score_single_rows(documents, keys, content_tokens(tokens_col, is_stop), background, options, all_keys)
+        content = content_tokens(tokens_col, is_stop)
+        if not options.raw_substring_match:
+            return _score_single_rows(documents, keys, content, background, options, all_keys)
+        listed = background.listed() if match_text_col in documents.columns else None
+        if listed is not None:
+            return _score_single_rows(documents, keys, content, listed[0], options, all_keys, match_text_col, listed[1])
     rows = token_rows(documents, keys, tokens_col)
     fg_bi = bigram_occurrences(rows, keys, stop).groupBy(*keys, "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
     fg_uni = unigram_occurrences(rows, keys, stop).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
@@ -257,15 +279,20 @@ def _score_single_rows(
     background: Background,
     options: ModelOptions,
     all_keys: DataFrame | None,
+    match_text_col: str | None = None,
+    shared: Sequence[tuple[str, str]] = (),
 ) -> DocumentScores:
-    """The default-profile model for documents of one row each, whose counts are taken within the row.
+    """The model for documents of one row each, whose counts are taken within the row.
 
     ``content`` gives a row's content tokens. The background is asked twice: how much of a
     document's vocabulary it knows, which gives one row per document, and how often it has
     each phrase. Phrases are scored as they are counted; only documents are grouped.
+    With ``match_text_col``, they are those of the document and the ``shared`` ones of the
+    background that are substrings of that text.
     """
     # Rows with a null key belong to no document.
-    texts = documents.select(*keys, content.alias("content")).where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
+    raw = [match_text_col] if match_text_col else []
+    texts = documents.select(*keys, content.alias("content"), *raw).where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
     bg_keys = list(background.keys)
     # Words hold no space, so a term with one is a phrase.
     terms = background.unigrams.select(*bg_keys, F.col("word").alias("term")).unionByName(
@@ -278,7 +305,12 @@ def _score_single_rows(
     # One row of counts per document, so the texts need not be sorted for the join.
     texts = background.attach_scalars(texts.join(known.hint("shuffle_hash"), keys, "left"))
     carried = [*keys, "known1", "known2", "b1", "b2", "n2_bg"]
-    found = text_phrases(texts, carried, "content").join(background.bigram_side(), [*bg_keys, "w1", "w2"], "left")
+    found = (
+        substring_phrases(texts, carried, "content", match_text_col, shared)
+        if match_text_col
+        else text_phrases(texts, carried, "content")
+    )
+    found = found.join(background.bigram_side(), [*bg_keys, "w1", "w2"], "left")
     v1 = F.col("m1") + (F.col("b2") if options.unigram_vocab_from_bigrams else F.col("b1") - F.coalesce("known1", F.lit(0)))
     counted = found.select(
         *keys,

@@ -12,16 +12,54 @@ chunk, the first words it ends with, and another the second words it starts with
 are found by exact equality, as chunks are cut to the lengths that such words have.
 The pairs that two neighbouring chunks allow are then looked up among the phrases, so
 the work grows in step with the text.
+
+Where a text and its phrases are at hand in one row, :class:`PhraseIndex` makes the same
+test there, and nothing is joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
+#: Up to so many characters in all, each phrase is searched for in the text; beyond, words are looked up in an index.
+SEARCHED_AT_MOST = 10_000_000
+
+
+class PhraseIndex:
+    """Phrases that are looked for in texts."""
+
+    def __init__(self, phrases: Collection[tuple[str, str]]) -> None:
+        self.phrases = phrases
+
+    @cached_property
+    def followers(self) -> dict[str, set[str]]:
+        """The second words of every first word."""
+        found: dict[str, set[str]] = {}
+        for w1, w2 in self.phrases:
+            found.setdefault(w1, set()).add(w2)
+        return found
+
+    @cached_property
+    def lengths(self) -> tuple[set[int], set[int]]:
+        """The lengths that first and second words have."""
+        return {len(w1) for w1, _ in self.phrases}, {len(w2) for _, w2 in self.phrases}
+
+    def found_in(self, text: str, searched_at_most: int = SEARCHED_AT_MOST) -> set[tuple[str, str]]:
+        """The phrases ``w1, w2`` for which ``"w1 w2"`` is a substring of the text."""
+        if len(self.phrases) * len(text) <= searched_at_most:
+            return {(w1, w2) for w1, w2 in self.phrases if f"{w1} {w2}" in text}
+        found, chunks, (firsts, seconds) = set(), text.split(" "), self.lengths
+        for left, right in set(zip(chunks, chunks[1:])):
+            for w1 in {left[-n:] for n in firsts} & self.followers.keys():
+                found.update((w1, w2) for w2 in {right[:n] for n in seconds} & self.followers[w1])
+        return found
+
+
 def chunk_pairs(texts: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:
     """Adjacent non-empty chunk pairs ``keys..., l, r`` of each text split at single spaces."""
     keys = list(keys)

@@ -13,6 +13,7 @@ the counts need no further shuffle.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from phrasescope.functions.text import next_tokens, tokenize
+from phrasescope.operators.matching import PhraseIndex
 from phrasescope.sources.stopwords import StopWords
 
 #: Texts whose phrases are counted at a time.
@@ -103,18 +105,50 @@ def text_phrases(texts: DataFrame, carried: Sequence[str], content: str) -> Data
     and the text's totals: ``n1`` words, ``m1`` distinct ones, ``n2`` phrases, ``m2`` distinct ones.
     Texts are counted a few at a time, so nothing is sorted or moved, however large the table is.
     """
-    rows = texts.select(*carried, content)
+    return _phrase_rows(texts, carried, [content], _count_phrases)
+
+
+def substring_phrases(
+    texts: DataFrame, carried: Sequence[str], content: str, raw: str, shared: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """The phrases that are substrings of each raw text, of its own ones and the ``shared`` ones.
+
+    The columns are those of :func:`text_phrases`; counts are 0 for what the tokens don't have.
+    """
+    index = PhraseIndex(shared)
+
+    def count(contents: pa.ListArray, raws: pa.StringArray) -> list[pa.Array]:
+        rows = []
+        for at, (tokens, text) in enumerate(zip(contents.to_pylist(), raws.to_pylist(), strict=True)):
+            if text is None or tokens is None:
+                continue
+            words = Counter(word for word in tokens if word is not None)
+            pairs = Counter((w1, w2) for w1, w2 in zip(tokens, tokens[1:]) if w1 is not None and w2 is not None)
+            totals = words.total(), len(words), pairs.total(), len(pairs)
+            for w1, w2 in PhraseIndex(pairs).found_in(text) | index.found_in(text):
+                rows.append((at, w1, w2, pairs[w1, w2], words[w1], words[w2], *totals))
+        types = [pa.int64(), pa.string(), pa.string(), *[pa.int64()] * 7]
+        return [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * len(types), types)]
+
+    return _phrase_rows(texts, carried, [content, raw], count)
+
+
+def _phrase_rows(
+    texts: DataFrame, carried: Sequence[str], read: Sequence[str], count: Callable[..., list[pa.Array]]
+) -> DataFrame:
+    """Phrases with their counts, as ``count`` finds them in the columns ``read`` of a few texts at a time."""
+    rows = texts.select(*carried, *read)
     counts = [T.StructField(name, T.LongType()) for name in ("n", "w1_fg", "w2_fg", "n1", "m1", "n2", "m2")]
     words = [T.StructField(name, T.StringType()) for name in ("w1", "w2")]
     schema = T.StructType([*rows.schema.fields[: len(carried)], *words, *counts])
-    arrow = to_arrow_schema(schema)
+    arrow, kept = to_arrow_schema(schema), len(carried)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(begin, TEXTS_AT_ONCE)
-                at, *found = _count_phrases(part.columns[-1])
-                columns = [*(column.take(at) for column in part.columns[:-1]), *found]
+                at, *found = count(*part.columns[kept:])
+                columns = [*(column.take(at) for column in part.columns[:kept]), *found]
                 yield pa.RecordBatch.from_arrays(
                     [column.cast(field.type) for column, field in zip(columns, arrow, strict=True)], schema=arrow
                 )

@@ -54,9 +54,12 @@ def _score_pages(
 ) -> DocumentScores:
     if pages is None:
         pages = read_pages(spark, tables_dir, ("text",) if options.raw_substring_match else ())
-    match_texts = pages.select("id", F.col("text").alias("match_text")) if options.raw_substring_match else None
+    keys, match_texts = pages.select("id"), None
+    if options.raw_substring_match:
+        pages = pages.withColumnRenamed("text", "match_text")
+        match_texts = pages.select("id", "match_text")
     return score_documents(
-        pages, ["id"], background, stop, options, all_keys=pages.select("id"), match_texts=match_texts,
+        pages, ["id"], background, stop, options, all_keys=keys, match_texts=match_texts,
         one_row_per_key=True,
     )
 

@@ -150,3 +150,21 @@ def test_rows_of_one_document_count_together(spark):
     docs = one_row_per_document(spark.createDataFrame(rows, "doc_id long, tokens array<string>"))
     found = text_phrases(docs, ["doc_id"], "tokens").select("doc_id", "w1", "w2", "n", "n1").collect()
     assert [tuple(row) for row in found] == [(1, "a", "b", 2, 4)]
+
+
+def test_substrings_are_found_within_the_row(spark):
+    stop = StopWords.of(spark, STOP, substring_test=True)
+    docs = _docs(spark, [*DOCS, (7, None)]).withColumn("match_text", F.col("text")).repartition("doc_id")
+    background = _background(spark, [BG], stop)
+    texts = docs.select("doc_id", "match_text")
+    scored = score_documents(docs, ["doc_id"], background, stop, COMPAT, match_texts=texts, one_row_per_key=True)
+    plan = scored.summary._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in shuffles if "doc_id#" in line and ("w1#" in line or "w2#" in line)]
+    joined = score_documents(docs.drop("match_text"), ["doc_id"], background, stop, COMPAT, match_texts=texts)
+    rows = [
+        {(r.doc_id, r.phrase): tuple(r)[4:] for r in found.phrases.collect()} for found in (scored, joined)
+    ]
+    assert rows[0].keys() == rows[1].keys() and len(rows[0]) == 5
+    for key, values in rows[0].items():
+        assert values == pytest.approx(rows[1][key], rel=1e-12), key

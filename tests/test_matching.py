@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from phrasescope.operators.matching import substring_matches
+from phrasescope.operators.matching import PhraseIndex, substring_matches
 
 PIECES = ["arm", "bruch", "oberarm", "bruchstelle", "Arm", "a", "ab", "b", "knie,", "gelenk", "x", "", "  "]
 
@@ -36,3 +36,13 @@ def test_substring_matches_equal_brute_force(spark):
     assert got == expected
     unshared = substring_matches(df, ["id"], "text", own_phrases=own_df)
     assert {tuple(r) for r in unshared.collect()} == {e for e in expected if e in {(i, w1, w2) for i, w1, w2 in own}}
+
+
+def test_phrases_found_in_a_text_equal_brute_force():
+    rnd = random.Random(4)
+    phrases = [("arm", "bruch"), ("a", "b"), ("ab", "ab"), ("knie", "gelenk"), ("x", "x"), ("rm", "br"), ("oberarm", "b")]
+    for _ in range(200):
+        text = " ".join(rnd.choice(PIECES) for _ in range(rnd.randint(0, 12)))
+        expected = {(w1, w2) for w1, w2 in phrases if f"{w1} {w2}" in text}
+        assert PhraseIndex(phrases).found_in(text) == expected
+        assert PhraseIndex(phrases).found_in(text, searched_at_most=-1) == expected
