@@ -14,11 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phrasescope.functions.text import normalize_label, tokenize
-from phrasescope.operators.ngrams import count_bigrams
+from phrasescope.functions.text import normalize_label, normalize_text, tokenize
+from phrasescope.operators.ngrams import bigram_occurrences, token_rows
 from phrasescope.options import DEFAULT
 from phrasescope.plans import sql_parts as sql
-from phrasescope.plans.common import publish, read_pages, stop_words
+from phrasescope.plans.common import publish, stop_words
 from phrasescope.sources.tables import distinct_by_key, read_table
 
 CLEAN_COLUMNS = ("id", "url", "site", "keyword", "lang", "text", "fetched_at", "ingested_at")
@@ -65,16 +65,22 @@ def ingest_crawl_pages(
 
 def new_phrases_on_refetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per refetched url, the phrases of the newest version that the previous version lacked."""
-    pages = read_pages(spark, tables_dir, ("url", "fetched_at"))
+    rows = read_table(spark, tables_dir, "crawl_pages").where("id IS NOT NULL AND url IS NOT NULL")
+    rows = rows.select("url", "id", "fetched_at", normalize_text("text").alias("plain"))
     order = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("id"))
-    # Only the two newest versions of every url are kept, per partition first.
-    latest_two = pages.withColumn("_v", F.row_number().over(order)).where(F.col("_v") <= 2)
-    refetched = latest_two.where(F.col("_v") == 2).select("url")
-    stop = stop_words(spark, tables_dir, DEFAULT)
-    newest = count_bigrams(latest_two.where(F.col("_v") == 1).join(refetched, "url"), ["url"], stop)
-    previous = count_bigrams(latest_two.where(F.col("_v") == 2), ["url"], stop).select("url", "w1", "w2")
-    added = newest.join(previous, ["url", "w1", "w2"], "left_anti")
-    return added.select("url", "w1", "w2", F.col("n").cast("long").alias("n"))
+    # Only the two newest versions of every url are moved, as plain text; copies of a page share its rank.
+    versions = rows.withColumn("_v", F.dense_rank().over(order)).where(F.col("_v") <= 2)
+    both = versions.groupBy("url").agg(
+        F.max("_v").alias("_versions"),
+        F.max(F.when(F.col("_v") == 1, F.col("plain"))).alias("new"),
+        F.max(F.when(F.col("_v") == 2, F.col("plain"))).alias("old"),
+    )
+    # Both texts of a url stay in its partition, where their phrases are counted side by side.
+    sides = F.array(*[F.struct(F.lit(side == "new").alias("is_new"), F.col(side).alias("plain")) for side in ("new", "old")])
+    texts = both.where("_versions = 2").select("url", F.inline(sides)).select("url", "is_new", tokenize("plain").alias("tokens"))
+    pairs = bigram_occurrences(token_rows(texts, ["url", "is_new"]), ["url", "is_new"], stop_words(spark, tables_dir, DEFAULT))
+    counts = pairs.groupBy("url", "w1", "w2").agg(F.count_if("is_new").alias("n"), F.count_if(~F.col("is_new")).alias("before"))
+    return counts.where("before = 0").select("url", "w1", "w2", "n")
 
 
 # Reference SQL (DuckDB).

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from phrasescope.plans import corpus, pages
+from phrasescope.plans import corpus, ingest, pages
 
 
 def _plan(df) -> str:
@@ -38,3 +38,12 @@ def test_page_background_filter_is_pushed_down(spark, small_tables):
 
     plan = _plan(page_texts(spark, small_tables, 12345))
     assert "PushedFilters: [IsNotNull(id), EqualTo(id,12345)]" in plan
+
+
+def test_refetched_texts_are_shuffled_once(spark, small_tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(ingest.new_phrases_on_refetch(spark, small_tables))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 1
