@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasescope.functions.text import normalize_text
+from phrasescope.functions.text import normalize_text, tokenize
 from phrasescope.operators.background import keyword_document, top_words
 from phrasescope.operators.ngrams import bigram_occurrences, count_bigrams, count_unigrams, token_rows
 from phrasescope.operators.ranking import top_k
@@ -99,14 +99,16 @@ def keyword_string(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
 
 def corpus_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of the text workload: documents, characters, tokens, vocabulary, phrases, longest page."""
-    pages = read_pages(spark, tables_dir, ("text",))
-    per_page = pages.agg(
+    # Sizes are taken where the pages are read, so that their texts move only once, for the phrases.
+    raw = read_table(spark, tables_dir, "crawl_pages").where(F.col("id").isNotNull())
+    sizes = distinct_by_key(raw.select("id", F.length("text").alias("length"), F.size(tokenize("text")).alias("size")), "id")
+    per_page = sizes.agg(
         F.count(F.lit(1)).alias("documents"),
-        F.coalesce(F.sum(F.coalesce(F.length("text"), F.lit(0))), F.lit(0)).cast("long").alias("characters"),
-        F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("long").alias("tokens"),
-        F.coalesce(F.max(F.size("tokens")), F.lit(0)).cast("long").alias("longest"),
+        F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("characters"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("tokens"),
+        F.coalesce(F.max("size"), F.lit(0)).cast("long").alias("longest"),
     )
-    rows = token_rows(pages.select("id", "tokens"), ["id"])
+    rows = token_rows(read_pages(spark, tables_dir), ["id"])
     words = rows.select("word").distinct().agg(F.count(F.lit(1)).alias("distinct_words"))
     pairs = (
         rows.where(F.col("next_word").isNotNull())

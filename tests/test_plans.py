@@ -47,3 +47,7 @@ def test_refetched_texts_are_shuffled_once(spark, small_tables):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_statistics_move_no_raw_texts(spark, small_tables):
+    assert "first(text#" not in _plan(corpus.corpus_statistics(spark, small_tables))
