@@ -26,17 +26,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasescope.functions.scoring import independent_pair, informativeness, phraseness, smoothed, weighted_score
 from phrasescope.functions.text import phrase
 from phrasescope.operators.ngrams import bigram_occurrences, token_rows, unigram_occurrences
+from phrasescope.operators.ranking import top_k_per_group
 from phrasescope.options import DEFAULT, ModelOptions
 from phrasescope.session import durable
 from phrasescope.sources.stopwords import StopWords
 
-
 @dataclass
 class PhraseModel:
     """The stages of one phrase-model run; each is a lazy DataFrame."""
@@ -177,6 +177,8 @@ def split_model(
     stop: StopWords,
     options: ModelOptions = DEFAULT,
     tokens_col: str = "tokens",
+    row_keys: Sequence[str] = (),
+    best: int | None = None,
 ) -> PhraseModel:
     """Score every group of a table against all rows outside the group.
 
@@ -185,26 +187,27 @@ def split_model(
     table totals minus g's counts, and ``v2`` (and, by default, ``v1``) is the
     same for all groups: the table's whole vocabulary. Output rows are the
     phrases with a positive count in their group.
+
+    ``row_keys`` are columns by which the table is partitioned already, so that each row's
+    phrases are counted before they are moved. With ``best``, only phrases that can be among
+    the ``best`` highest scores of their group are enriched and scored.
     """
     g = group_col
-    rows = token_rows(corpus, [g], tokens_col)
-    # The per-group word and pair counts feed every later step (table totals,
-    # alignment, group totals, word lookups). They come from one aggregation,
-    # checkpointed once, so the tokens are not exploded and counted per branch.
-    counts = durable(
-        _ngram_occurrences(rows, [g], stop).groupBy(g, "_kind", "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
+    keys = [*row_keys, g]
+    rows = token_rows(corpus, keys, tokens_col)
+    uni_g = durable(unigram_occurrences(rows, [g], stop).groupBy(g, "word").agg(F.count(F.lit(1)).alias("n")))
+    # All groups' counts of a phrase meet in one partition, which tells its total, too. So phrases move once.
+    in_rows = bigram_occurrences(rows, keys, stop).groupBy(*keys, "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
+    per_group = in_rows.select(g, "w1", "w2", "n").repartition("w1", "w2").groupBy(g, "w1", "w2").agg(F.sum("n").alias("n"))
+    same = Window.partitionBy("w1", "w2")
+    bi_g = durable(
+        per_group.select("*", F.sum("n").over(same).alias("total"), (F.row_number().over(same.orderBy(g)) == 1).alias("first"))
     )
-    bi_g = counts.where(F.col("_kind") == 2).select(g, "w1", "w2", "n")
-    uni_g = counts.where(F.col("_kind") == 1).select(g, F.col("w1").alias("word"), "n")
-
-    bi_all = bi_g.groupBy("w1", "w2").agg(F.sum("n").cast("long").alias("total"))
-    uni_all = uni_g.groupBy("word").agg(F.sum("n").cast("long").alias("total"))
-    scalars = bi_all.agg(
-        F.count(F.lit(1)).alias("all2"), F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("n2_all")
-    ).crossJoin(uni_all.agg(F.count(F.lit(1)).alias("all1")))
+    scalars = bi_g.agg(
+        F.count_if("first").alias("all2"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n2_all")
+    ).crossJoin(uni_g.agg(F.count_distinct("word").alias("all1")))
 
-    grouped_bi = bi_g.where(F.col(g).isNotNull())
-    aligned = grouped_bi.join(bi_all, ["w1", "w2"]).select(
+    aligned = bi_g.where(F.col(g).isNotNull()).select(
         g, "w1", "w2", F.col("n").alias("fg_count"), (F.col("total") - F.col("n")).alias("bg_count")
     )
     fg_unigrams = uni_g.where(F.col(g).isNotNull())
@@ -221,14 +224,41 @@ def split_model(
         v1 = F.col("m1") + F.col("all2") - F.coalesce(F.col("only_here"), F.lit(0))
     else:
         v1 = F.col("all1")
-    totals = per.select(
-        g,
-        F.col("all2").cast("long").alias("v2"),
-        n2_fg.cast("long").alias("n2_fg"),
-        (F.col("n2_all") - n2_fg).cast("long").alias("n2_bg"),
-        v1.cast("long").alias("v1"),
-        "n1_fg",
+    # Stored, so that Spark knows how small it is and leaves the phrases in place when it joins them.
+    totals = durable(
+        per.select(
+            g,
+            F.col("all2").cast("long").alias("v2"),
+            n2_fg.cast("long").alias("n2_fg"),
+            (F.col("n2_all") - n2_fg).cast("long").alias("n2_bg"),
+            v1.cast("long").alias("v1"),
+            "n1_fg",
+        )
     )
-    enriched = enrich(aligned, fg_unigrams, [g])
+    scored = aligned if best is None else _contenders(aligned, fg_unigrams, totals, g, best, options)
+    enriched = enrich(scored, fg_unigrams, [g])
     scores = score(probabilities(enriched, totals, [g]), options)
     return PhraseModel(aligned, uni_g, totals, enriched, scores)
+
+
+def _contenders(
+    aligned: DataFrame, fg_unigrams: DataFrame, totals: DataFrame, g: str, best: int, options: ModelOptions
+) -> DataFrame:
+    """The aligned phrases that can be among the ``best`` highest scores of their group.
+
+    A word is at least as frequent as a phrase that holds it, so a phrase's own count bounds its
+    score. Those with the highest bounds are scored; what can't reach the last of their best is left out.
+    """
+    if options.phrase_weight < 0:
+        return aligned
+    own = aligned.select("*", F.col("fg_count").alias("w1_fg"), F.col("fg_count").alias("w2_fg"))
+    bounded = score(probabilities(own, totals, [g]), options).select(*aligned.columns, F.col("score").alias("at_most"))
+    tried = durable(top_k_per_group(bounded, [g], 5 * best, [F.desc("at_most"), F.asc("w1"), F.asc("w2")]))
+    known = score(probabilities(enrich(tried, fg_unigrams, [g]), totals, [g]), options)
+    reached = top_k_per_group(known, [g], best, [F.desc("score")]).groupBy(g).agg(
+        F.min("score").alias("least"), F.count(F.lit(1)).alias("found")
+    )
+    # Groups with fewer phrases keep them all. The margin is far above any rounding error.
+    reached = durable(reached.where(F.col("found") == best).select(g, (F.col("least") - F.abs("least") * 1e-9).alias("least")))
+    kept = bounded.join(reached, g, "left").where("least IS NULL OR at_most >= least")
+    return kept.select(*aligned.columns)

@@ -145,7 +145,7 @@ def score_pages_by_corpus_phrases(spark: SparkSession, tables_dir: str, keyword:
 def _top_per_group(spark: SparkSession, tables_dir: str, group: F.Column, name: str, k: int) -> DataFrame:
     stop = stop_words(spark, tables_dir, DEFAULT)
     pages = read_pages(spark, tables_dir, ("keyword", "site")).withColumn(name, group)
-    model = split_model(pages.select(name, "tokens"), name, stop)
+    model = split_model(pages.select("id", name, "tokens"), name, stop, row_keys=["id"], best=k)
     top = top_k_per_group(model.scores.where(F.col("fg_count") > 0), [name], k, _score_order())
     return top.select(name, F.col("rank").cast("int").alias("rank"), "phrase", "fg_count", "score")
 

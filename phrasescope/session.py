@@ -59,6 +59,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of ``df`` by storing its rows in the shared folder.
+
+    They are kept as Parquet, which takes a fraction of the space of an RDD checkpoint.
+    """
+    return write_table(df, fresh_table_path(df.sparkSession, "steps"))

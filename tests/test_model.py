@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from phrasescope.functions.text import tokenize
-from phrasescope.operators.model import corpus_model
+from phrasescope.operators.model import corpus_model, split_model
 from phrasescope.options import COMPAT, DEFAULT
 from phrasescope.sources.stopwords import StopWords
 
@@ -84,3 +85,24 @@ def test_repartitioning_changes_nothing(spark):
     b = {r["phrase"]: r["score"] for r in corpus_model(corpus.repartition(7), stop).scores.collect()}
     assert a.keys() == b.keys()
     assert all(a[k] == pytest.approx(b[k], rel=1e-12) for k in a)
+
+
+def test_best_phrases_of_groups_need_few_scores(spark):
+    # Texts made up for the test: terms of two words, some far more frequent than others.
+    draw, terms = random.Random(5), [f"a{n} b{n}" for n in range(60)]
+    often = [1 / (n + 1) for n in range(60)]
+    rows = [(n, draw.choice(["a", "b", None]), " ".join(draw.choices(terms, often, k=100))) for n in range(60)]
+    # A group with fewer phrases than are asked for.
+    rows.append((60, "c", "a1 b1"))
+    corpus = spark.createDataFrame(rows, "id long, g string, text string").withColumn("tokens", tokenize("text"))
+    stop = StopWords.of(spark, STOP)
+    whole, few = split_model(corpus, "g", stop), split_model(corpus, "g", stop, row_keys=["id"], best=5)
+
+    def top(model):
+        scores = {}
+        for row in model.scores.collect():
+            scores.setdefault(row.g, []).append((-row.score, row.phrase, row.fg_count, row.bg_count))
+        return {g: sorted(found)[:5] for g, found in scores.items()}
+
+    assert top(few) == top(whole)
+    assert few.scores.count() < whole.scores.count() / 2
