@@ -37,6 +37,7 @@ from phrasescope.options import DEFAULT, ModelOptions
 from phrasescope.session import durable
 from phrasescope.sources.stopwords import StopWords
 
+
 @dataclass
 class PhraseModel:
     """The stages of one phrase-model run; each is a lazy DataFrame."""
