@@ -16,11 +16,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phrasescope.functions.text import phrase, tokenize
+from phrasescope.functions.text import normalize_text, phrase, tokenize
 from phrasescope.operators.ngrams import count_bigrams
 from phrasescope.options import DEFAULT
 from phrasescope.plans.common import stop_words
-from phrasescope.session import fresh_table_path, write_table
 from phrasescope.sources.tables import distinct_by_key, read_table
 from phrasescope.streaming.pages import utc_day
 
@@ -81,9 +80,9 @@ def find_surges(held: DataFrame, fetched: DataFrame) -> DataFrame:
     before = F.sum("fetched").over(Window.orderBy("day")) - F.col("fetched")
     days = F.broadcast(fetched.select("day", "fetched", before.alias("before")))
     # A run gains at most ln 2 for each page with the phrase; below the price no run is possible.
-    totals = held.groupBy("phrase").agg(F.sum("held").alias("total"))
-    able = totals.where((F.col("total") * math.log(2) > price) & (F.col("total") * 2 < pages))
-    entries = held.join(able, "phrase").join(days, "day")
+    able = (F.col("total") * math.log(2) > price) & (F.col("total") * 2 < pages)
+    totals = held.withColumn("total", F.sum("held").over(Window.partitionBy("phrase")))
+    entries = totals.where(able).join(days, "day")
     by_phrase = entries.groupBy("phrase", "total").agg(
         F.sort_array(F.collect_list(F.struct("day", "held", "fetched", "before"))).alias("days")
     )
@@ -100,7 +99,9 @@ def phrase_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
     stop = stop_words(spark, tables_dir, DEFAULT)
     rows = read_table(spark, tables_dir, "crawl_pages").select("id", utc_day(F.col("fetched_at")).alias("day"), "text")
     fetched = distinct_by_key(rows.select("id", "day"), "id").groupBy("day").agg(F.count(F.lit(1)).alias("fetched"))
-    pages = distinct_by_key(rows.select("id", "day", tokenize("text").alias("tokens")), "id")
-    per_page = count_bigrams(pages, ["id", "day"], stop)
-    held = per_page.groupBy(phrase("w1", "w2").alias("phrase"), "day").agg(F.count(F.lit(1)).alias("held"))
-    return find_surges(write_table(held, fresh_table_path(spark, "phrase_days")), fetched)
+    # Plain text is much smaller than an array of its tokens.
+    pages = distinct_by_key(rows.select("id", "day", normalize_text("text").alias("plain")), "id")
+    per_page = count_bigrams(pages.select("id", "day", tokenize("plain").alias("tokens")), ["id", "day"], stop)
+    # All days of a phrase meet in one partition, where they are counted, summed up and searched for runs.
+    dealt = per_page.select(phrase("w1", "w2").alias("phrase"), "day").repartition("phrase")
+    return find_surges(dealt.groupBy("phrase", "day").agg(F.count(F.lit(1)).alias("held")), fetched)

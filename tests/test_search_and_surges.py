@@ -91,6 +91,11 @@ def test_surges_of_pages(spark, data_dir, folder):
     assert {(r.phrase, r.first_day): (r.last_day, r.pages, r.strength) for r in found} == expected
 
 
+def test_days_of_phrases_are_moved_once(spark, small_tables):
+    plan = surges.phrase_surges(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning(phrase#" in line]) == 1
+
+
 def test_no_pages_have_no_surges(spark):
     held, fetched = (spark.createDataFrame([], schema) for schema in ("phrase string, day date, held long", "day date, fetched long"))
     assert surges.find_surges(held, fetched).collect() == []
