@@ -8,15 +8,22 @@ without the outer marks, and no position has to be searched for.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phrasescope.functions.text import PUNCTUATION, WHITESPACE_RUN, next_tokens, phrase
+from phrasescope.functions.text import PUNCTUATION, WHITESPACE_RUN, next_tokens, phrase, tokenize
+from phrasescope.operators.ngrams import TEXTS_AT_ONCE, content_tokens
 from phrasescope.operators.ranking import top_k_per_group
 from phrasescope.options import DEFAULT
 from phrasescope.plans.common import stop_words
 from phrasescope.plans.pages import explain_page_scores
 from phrasescope.session import fresh_table_path, write_table
+from phrasescope.sources.stopwords import StopWords
 from phrasescope.sources.tables import distinct_by_key, read_table
 
 #: Each match begins where the last one ended, so a long run of marks is read once.
@@ -75,6 +82,81 @@ def highlight_page_phrases(spark: SparkSession, tables_dir: str, k: int = 5) ->
     return found.select("id", "rank", "phrase", "start_pos", "end_pos", "snippet")
 
 
+def spelling_counts(texts: DataFrame, stop: StopWords) -> DataFrame:
+    """How ``texts`` write their words and phrases: ``phrase, spelling``, ``n`` times on so many ``pages``.
+
+    A ``phrase`` without a space is a single word. A spelling reaches from the first to the last
+    character that is no mark, each run of blanks in it being one space. Spellings are counted a
+    few texts at a time, so a row may be one of several to add up.
+    """
+    tokens, is_stop = tokenize("text"), stop.test()
+    marks = F.regexp_replace("text", r"\P{P}+", "")
+    content = content_tokens(tokens, is_stop) if is_stop else tokens
+    cut = texts.where("text IS NOT NULL").select(content.alias("tokens"), "text", marks.alias("marks"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                yield from _count_spellings(*batch.slice(begin, TEXTS_AT_ONCE).columns)
+
+    counts = cut.mapInArrow(run, "phrase string, spelling string, n long, pages long")
+    if is_stop:
+        return counts
+    # Stop words that are too many for a condition are joined.
+    ends = [F.substring_index("phrase", " ", n).alias(name) for name, n in (("w1", 1), ("w2", -1))]
+    return stop.keep(counts.select("*", *ends), "w1", "w2").drop("w1", "w2")
+
+
+def _count_spellings(tokens: pa.ListArray, texts: pa.StringArray, marks: pa.StringArray) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`spelling_counts` for a few texts, single words first."""
+    marks = "".join(set("".join(marks.to_pylist())))
+    # Bytes are split at ASCII blanks alone, as tokens are.
+    split = [text.encode().split() for text in texts.to_pylist()]
+    chunks = pa.array([chunk for text in split for chunk in text], pa.binary()).dictionary_encode()
+    code = chunks.indices.to_numpy().astype(np.int64)
+    plain = [chunk.decode() for chunk in chunks.dictionary.to_pylist()]
+    bare = pa.array([chunk.strip(marks) for chunk in plain], pa.string())
+    # Every chunk that isn't all marks holds one token.
+    place = np.flatnonzero((pc.utf8_length(bare).to_numpy() > 0)[code])
+    code, skipped = code[place], np.diff(place, append=0) != 1
+    text, word = pc.list_parent_indices(tokens).to_numpy(), tokens.flatten()
+    kept = word.is_valid().to_numpy(zero_copy_only=False)
+
+    single, forms = np.flatnonzero(kept), bare.dictionary_encode()
+    form = forms.indices.to_numpy().astype(np.int64)[code[single]]
+    at, n, pages = _count_places(form, text[single], len(texts))
+    yield _spelling_rows(word.take(pa.array(single[at])), forms.dictionary.take(pa.array(form[at])), n, pages)
+
+    paired = np.flatnonzero(kept[:-1] & kept[1:] & (text[:-1] == text[1:]))
+    begun = pa.array([chunk.lstrip(marks) for chunk in plain], pa.string()).dictionary_encode()
+    ended = pa.array([chunk.rstrip(marks) for chunk in plain], pa.string()).dictionary_encode()
+    # What stands between the two chunks: a space, or chunks of marks.
+    between, gap = {" ": 0}, np.zeros(len(paired), np.int64)
+    for n_pair in np.flatnonzero(skipped[paired]):
+        first = place[paired[n_pair]]
+        inner = chunks.indices[first + 1 : place[paired[n_pair] + 1]].to_pylist()
+        gap[n_pair] = between.setdefault(" ".join(["", *(plain[c] for c in inner), ""]), len(between))
+    left = begun.indices.to_numpy().astype(np.int64)[code[paired]]
+    right = ended.indices.to_numpy().astype(np.int64)[code[paired + 1]]
+    _, form = np.unique((left * len(between) + gap) * max(1, len(plain)) + right, return_inverse=True)
+    at, n, pages = _count_places(form, text[paired], len(texts))
+    parts = (begun.dictionary, left), (pa.array(list(between)), gap), (ended.dictionary, right)
+    spelling = pc.binary_join_element_wise(*[values.take(pa.array(codes[at])) for values, codes in parts], "")
+    phrases = pc.binary_join_element_wise(word.take(pa.array(paired[at])), word.take(pa.array(paired[at] + 1)), " ")
+    yield _spelling_rows(phrases, spelling, n, pages)
+
+
+def _count_places(form: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each different form: one of its places, their number, and that of the texts with it."""
+    found, at, n = np.unique(form * texts + text, return_index=True, return_counts=True)
+    first = np.flatnonzero(np.diff(found // max(1, texts), prepend=-1))
+    return at[first], np.add.reduceat(n, first) if len(first) else n, np.diff(first, append=len(found))
+
+
+def _spelling_rows(phrases: pa.Array, spellings: pa.Array, n: np.ndarray, pages: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([phrases, spellings, pa.array(n), pa.array(pages)], ["phrase", "spelling", "n", "pages"])
+
+
 def phrase_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How pages write each phrase: as two words, or ``joined`` into one, as in "Knie-Gelenk".
 
@@ -83,21 +165,15 @@ def phrase_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     words are no phrases.
     """
     stop = stop_words(spark, tables_dir, DEFAULT)
-    # A stop word leaves null, so a pair with one drops out while the other word stays.
-    rows = stop.blank(_page_pieces(spark, tables_dir), "w1", "w2").where("w1 IS NOT NULL")
-    forms = F.array(
-        F.struct(F.lit("").alias("w2"), _without_marks("piece").alias("raw")),
-        F.struct("w2", _without_marks(F.concat("piece", "next_piece")).alias("raw")),
-    )
-    seen = rows.select("id", "w1", F.inline(forms)).where("w2 IS NOT NULL")
-    spelling = F.regexp_replace("raw", WHITESPACE_RUN, " ").alias("spelling")
-    per_page = seen.groupBy("id", "w1", "w2", spelling).agg(F.count(F.lit(1)).alias("n"))
-    counts = per_page.groupBy("w1", "w2", "spelling").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("pages"))
+    pages = distinct_by_key(read_table(spark, tables_dir, "crawl_pages").select("id", "text"), "id")
+    counts = spelling_counts(pages, stop).groupBy("phrase", "spelling").agg(F.sum("n").alias("n"), F.sum("pages").alias("pages"))
     # Split by kind, so that each of the steps below reads its part alone.
-    counts = counts.withColumn("joined", F.col("w2") == "")
+    counts = counts.withColumn("joined", ~F.contains("phrase", F.lit(" ")))
     counts = write_table(counts, fresh_table_path(spark, "phrase_spellings"), ["joined"])
-    apart = counts.where("NOT joined").select(phrase("w1", "w2").alias("phrase"), "spelling", "joined", "n", "pages")
-    pairs = counts.where("NOT joined").select("w1", "w2").distinct()
-    pairs = pairs.select(phrase("w1", "w2").alias("phrase"), F.concat("w1", "w2").alias("w1"))
-    joined = counts.where("joined").join(pairs, "w1").select("phrase", "spelling", "joined", "n", "pages")
+    apart = counts.where("NOT joined").select("phrase", "spelling", "joined", "n", "pages")
+    single = counts.where("joined").withColumnRenamed("phrase", "word")
+    # Few phrases are also written as one word; only these are made distinct.
+    pairs = apart.select("phrase", F.replace("phrase", F.lit(" "), F.lit("")).alias("word"))
+    pairs = pairs.join(single.select("word").distinct(), "word", "left_semi").distinct()
+    joined = single.join(pairs, "word").select("phrase", "spelling", "joined", "n", "pages")
     return apart.unionByName(joined)

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from phrasescope.plans import corpus, pages, written
+from phrasescope.sources.stopwords import StopWords
 
 BLANKS = " \t\n\v\f\r"
 
@@ -101,3 +102,27 @@ def test_locating_phrases_does_not_move_the_pieces(spark):
     assert [(r.start_pos, r.end_pos, r.snippet) for r in found.collect()] == [(16, 24, "Arm Bein")]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "phrase#" in line.split("ENSURE")[0]]
+
+
+@pytest.mark.parametrize("listed", [True, False])
+def test_spellings_are_counted_within_a_few_texts(spark, listed):
+    texts = ["(Knie)  – „Gelenk“, der Arm", "(Knie) – Gelenk! - Knie\t–\nGelenk Knie-Gelenk.", None, " ... ", "Arm", "ΟΔΟΣ, 𝔘nd"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    stop = StopWords(spark.createDataFrame([("der",), ("gelenk knie",)], "word string"), max_inline=10_000 if listed else 1)
+    counts = written.spelling_counts(rows, stop).collect()
+    found = {(r.phrase, r.spelling): (r.n, r.pages) for r in counts}
+    assert len(found) == len(counts)
+    assert found == {
+        ("knie", "Knie"): (3, 2),
+        ("gelenk", "Gelenk"): (3, 2),
+        ("arm", "Arm"): (2, 2),
+        ("kniegelenk", "Knie-Gelenk"): (1, 1),
+        ("οδος", "ΟΔΟΣ"): (1, 1),
+        ("𝔘nd", "𝔘nd"): (1, 1),
+        ("knie gelenk", "Knie) – „Gelenk"): (1, 1),
+        ("knie gelenk", "Knie) – Gelenk"): (1, 1),
+        ("knie gelenk", "Knie – Gelenk"): (1, 1),
+        ("gelenk knie", "Gelenk! - Knie"): (1, 1),
+        ("gelenk kniegelenk", "Gelenk Knie-Gelenk"): (1, 1),
+        ("οδος 𝔘nd", "ΟΔΟΣ, 𝔘nd"): (1, 1),
+    }
